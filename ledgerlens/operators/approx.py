@@ -34,5 +34,5 @@ def distinct_count(df: DataFrame, keys: tuple[str, ...], value: str, name: str)
     shuffled on all of them, so one huge group is spread over many tasks);
     the second counts per group.
     """
-    pairs = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg()
+    pairs = df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..operators import ledger as L
 from ..operators.categorise import daily_flows, load_rules
 from ..sources.sinks import publish, work_path
-from ..sources.tables import between_times, read_table
+from ..sources.tables import DAILY_MEASURES, between_times, read_table
+from .report import feature_report
 
 # Columns of the staged ledger, in order.
 STAGED_COLUMNS = (
@@ -112,3 +113,20 @@ def daily_flows_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorise the period's ledger into daily measures; written for the report job."""
     return publish(daily_flows_frame(spark, base_dir), "ledger_daily_flows",
                    work_path(spark, "ledger", "daily_flows"))
+
+
+def ledger_to_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole chain as one job: banking tables to the published feature report.
+
+    Stages, each written and registered before the next reads it: staged
+    ledger, the three lookup stages of the enriched ledger, the categorised
+    daily flows, and the corrected 215-column report over those flows.
+    """
+    staged = ledger_assembly(spark, base_dir)
+    enrich_ledger(spark, base_dir, staged)
+    daily = publish(daily_flows_frame(spark, base_dir, staged), "ledger_daily_flows",
+                    work_path(spark, "ledger", "daily_flows"))
+    as_double = daily.select("inn", "DT", "cutoff",
+                             *[F.col(m).cast("double").alias(m) for m in DAILY_MEASURES])
+    return publish(feature_report(as_double), "ledger_feature_report",
+                   work_path(spark, "ledger", "feature_report"))
