@@ -69,14 +69,19 @@ def daily_flows(ledger: DataFrame, rules: list[dict],
     for an unknown type).  Each measure is the sum of non-NULL amounts of the
     rows it matches, 0 when none; ``cutoff`` is the last day of the month.
     """
-    side = F.when(F.col("is_debit"), F.lit("D")).otherwise(F.lit("C"))
-    preds = measure_predicates(rules, side, F.col("type_codes"), F.lower(F.col("purpose")), measures)
+    # Side and lower-cased purpose are computed once per row, not once per rule.
+    rows = ledger.select(
+        "inn", "amount", "type_codes",
+        F.to_date("posted_at").alias("DT"),
+        F.when(F.col("is_debit"), F.lit("D")).otherwise(F.lit("C")).alias("_side"),
+        F.lower(F.col("purpose")).alias("_purpose"))
+    preds = measure_predicates(rules, F.col("_side"), F.col("type_codes"), F.col("_purpose"),
+                               measures)
     amount = F.col("amount")
     zero = F.lit(0).cast("decimal(28,2)")
     aggs = [F.coalesce(F.sum(F.when(p, amount)), zero).cast("decimal(28,2)").alias(m)
             for m, p in preds.items()]
-    return (ledger.withColumn("DT", F.to_date("posted_at"))
-            .groupBy("inn", "DT")
+    return (rows.groupBy("inn", "DT")
             .agg(*aggs)
             .withColumn("cutoff", F.last_day("DT"))
             .select("inn", "DT", "cutoff", *measures))
