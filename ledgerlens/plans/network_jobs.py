@@ -1,9 +1,10 @@
 """Counterparty network and approximate distribution jobs.
 
 Customers that pay each other form a network; the jobs here group them into
-connected groups and rank them by the money flowing to them.  The
-approximate jobs give peer benchmarks (percentiles of revenue) and payer
-counts with bounded-size sketches instead of exact, memory-hungry ones.
+connected groups, rank them by the money flowing to them and measure how
+much each depends on its largest payers.  The distribution jobs give peer
+benchmarks (percentiles of revenue, from mergeable quantile sketches) and
+payer counts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import ratio, round_half_up
 from ..operators.approx import approx_quantile, distinct_count
 from ..operators.daily import known_daily
 from ..operators.graph import connected_components, pagerank
@@ -75,3 +77,33 @@ def approx_peer_revenue_percentiles(spark: SparkSession, base_dir: str) -> DataF
                  approx_quantile("sal", 0.1).alias("sal_p10"),
                  approx_quantile("sal", 0.5).alias("sal_p50"),
                  approx_quantile("sal", 0.9).alias("sal_p90")))
+
+
+def payer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How dependent each receiving customer is on its largest payers, month by month.
+
+    Per payee and month over payments with a known payer taxpayer number and
+    a positive amount: ``payers`` (distinct payers), ``received`` (total
+    amount), ``top_payer_share`` (largest single payer's share of the total)
+    and ``hhi`` (Herfindahl index, the sum of squared payer shares, 1 when a
+    single payer pays everything).  The first aggregation is keyed by the
+    payer as well, so a merchant paid by a third of all payers is spread over
+    many tasks; the second works on one row per payer.
+    """
+    payments = (read_table(spark, base_dir, "payments")
+                .where(F.col("payee_client_id").isNotNull() & F.col("payer_inn").isNotNull()
+                       & (F.col("amount") > 0))
+                .withColumn("month", F.trunc(F.col("posted_at").cast("date"), "month")))
+    per_payer = (payments.groupBy("payee_client_id", "month", "payer_inn")
+                 .agg(F.sum("amount").alias("paid")))
+    per_payee = (per_payer.groupBy("payee_client_id", "month")
+                 .agg(F.count(F.lit(1)).alias("payers"),
+                      F.sum("paid").alias("received"),
+                      F.max("paid").alias("top_paid"),
+                      F.sum(F.col("paid").cast("double") * F.col("paid").cast("double"))
+                      .alias("sum_sq")))
+    received = F.col("received").cast("double")
+    return per_payee.select(
+        "payee_client_id", "month", "payers", "received",
+        round_half_up(ratio(F.col("top_paid"), received), 4).alias("top_payer_share"),
+        round_half_up(ratio(F.col("sum_sq"), received * received), 4).alias("hhi"))

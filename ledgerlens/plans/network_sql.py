@@ -83,3 +83,19 @@ SELECT k.inn, CAST(k.booked_at AS DATE) AS day,
 FROM k LEFT JOIN payments pay ON pay.payment_id = k.payment_id
 GROUP BY k.inn, CAST(k.booked_at AS DATE)
 """
+
+PAYER_CONCENTRATION_SQL = """
+WITH p AS (
+  SELECT payee_client_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, payer_inn,
+         sum(amount) AS paid
+  FROM payments
+  WHERE payee_client_id IS NOT NULL AND payer_inn IS NOT NULL AND amount > 0
+  GROUP BY 1, 2, 3
+)
+SELECT payee_client_id, month, count(*) AS payers, CAST(sum(paid) AS DECIMAL(28,2)) AS received,
+       CAST(round(CAST(max(paid) / sum(paid) AS DECIMAL(38,6)), 4) AS DOUBLE) AS top_payer_share,
+       CAST(round(CAST(sum(CAST(paid AS DOUBLE) * CAST(paid AS DOUBLE))
+                       / (CAST(sum(paid) AS DOUBLE) * CAST(sum(paid) AS DOUBLE)) AS DECIMAL(38,6)), 4)
+            AS DOUBLE) AS hhi
+FROM p GROUP BY 1, 2
+"""

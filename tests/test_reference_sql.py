@@ -73,6 +73,7 @@ PAIRS = {
     "approx_peer_revenue_percentiles": (network_jobs.approx_peer_revenue_percentiles,
                                         network_sql.APPROX_PEER_REVENUE_PERCENTILES_SQL),
     "counterparty_groups": (network_jobs.counterparty_groups, network_sql.COUNTERPARTY_GROUPS_SQL),
+    "payer_concentration": (network_jobs.payer_concentration, network_sql.PAYER_CONCENTRATION_SQL),
 }
 
 
