@@ -54,7 +54,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = undirected(edges, src, dst).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so one outer join finds any difference.
+        changed = (nxt.withColumn("_new", F.lit(1))
+                   .join(e.withColumn("_old", F.lit(1)), ["src", "dst"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull())
+                   .limit(1).count())
         e = nxt
         if changed == 0:
             break
@@ -94,8 +98,8 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-4
     # rank is at least (1 - damping) / n, so this keeps every relative error below tol.
     stop = tol * (1 - damping) / n * (1 - damping) / damping / 10
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         received = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1 - damping) / n + damping * dangling / n
@@ -104,7 +108,10 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-4
                        (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("prev"))
                .checkpoint())
-        change = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        # One pass gives both the change and the next round's dangling mass.
+        change, dangling = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
         ranks = nxt.drop("prev")
         if change < stop:
             break

@@ -9,6 +9,7 @@ further back than six calendar months, however sparse the history is.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Window, WindowSpec
 
@@ -36,11 +37,13 @@ class Horizon:
 
     def frame(self, entity: str = "inn", index: str = "idx") -> WindowSpec:
         """RANGE frame over ``index`` inside each ``entity``."""
-        return (
-            Window.partitionBy(entity)
-            .orderBy(index)
-            .rangeBetween(1 - self.last, 1 - self.first)
-        )
+        return _frame(self.first, self.last, entity, index)
+
+
+@lru_cache(maxsize=None)
+def _frame(first: int, last: int, entity: str, index: str) -> WindowSpec:
+    # Window specs are immutable, so one per frame is shared by every feature.
+    return Window.partitionBy(entity).orderBy(index).rangeBetween(1 - last, 1 - first)
 
 
 def horizon(name: str) -> Horizon:

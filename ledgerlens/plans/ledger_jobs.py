@@ -1,9 +1,10 @@
 """Ledger jobs: from the banking tables to the enriched ledger and daily flows.
 
 Every stage that other jobs consume is written as Parquet under the shared
-work folder and registered as a catalog table.  Each stage has its own
-folder, so no write ever replaces files its own plan is still reading, and
-rerunning after a stop simply replaces each stage with the same content.
+work folder and registered as a catalog table.  Each run writes each stage
+to a fresh folder and re-points the table, so no write ever touches files a
+plan is still reading, and rerunning after a stop publishes a complete new
+copy of every stage with the same content.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger as L
 from ..operators.categorise import daily_flows, load_rules
-from ..sources.sinks import publish, work_path
+from ..sources.sinks import publish, run_path
 from ..sources.tables import DAILY_MEASURES, between_times, read_table
 from .report import feature_report
 
@@ -62,7 +63,7 @@ def staged_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the staged ledger as Parquet and register it as ``staged_ledger``."""
     return publish(staged_ledger(spark, base_dir), "staged_ledger",
-                   work_path(spark, "ledger", "staged"))
+                   run_path(spark, "ledger", "staged"))
 
 
 def enrich_ledger(spark: SparkSession, base_dir: str, staged: DataFrame,
@@ -78,13 +79,13 @@ def enrich_ledger(spark: SparkSession, base_dir: str, staged: DataFrame,
     branch_key = "currency_id" if profile == "literal" else "branch_id"
     with_branch = publish(
         L.with_branch(known, read_table(spark, base_dir, "branches"), branch_key),
-        "ledger_with_branch", work_path(spark, "ledger", "with_branch"))
+        "ledger_with_branch", run_path(spark, "ledger", "with_branch"))
     with_type = publish(
         L.with_payment_type(with_branch, read_table(spark, base_dir, "payment_types")),
-        "ledger_with_type", work_path(spark, "ledger", "with_type"))
+        "ledger_with_type", run_path(spark, "ledger", "with_type"))
     enriched = publish(
         L.with_currency(with_type, read_table(spark, base_dir, "currencies")).select(*ENRICHED_COLUMNS),
-        "enriched_ledger", work_path(spark, "ledger", "enriched"))
+        "enriched_ledger", run_path(spark, "ledger", "enriched"))
     return enriched
 
 
@@ -112,7 +113,7 @@ def daily_flows_frame(spark: SparkSession, base_dir: str, staged: DataFrame | No
 def daily_flows_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorise the period's ledger into daily measures; written for the report job."""
     return publish(daily_flows_frame(spark, base_dir), "ledger_daily_flows",
-                   work_path(spark, "ledger", "daily_flows"))
+                   run_path(spark, "ledger", "daily_flows"))
 
 
 def ledger_to_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,8 +126,8 @@ def ledger_to_report(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = ledger_assembly(spark, base_dir)
     enrich_ledger(spark, base_dir, staged)
     daily = publish(daily_flows_frame(spark, base_dir, staged), "ledger_daily_flows",
-                    work_path(spark, "ledger", "daily_flows"))
+                    run_path(spark, "ledger", "daily_flows"))
     as_double = daily.select("inn", "DT", "cutoff",
                              *[F.col(m).cast("double").alias(m) for m in DAILY_MEASURES])
     return publish(feature_report(as_double), "ledger_feature_report",
-                   work_path(spark, "ledger", "feature_report"))
+                   run_path(spark, "ledger", "feature_report"))

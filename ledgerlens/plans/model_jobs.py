@@ -9,6 +9,8 @@ reproduced or reused.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -21,7 +23,7 @@ from ..operators import rolling as R
 from ..operators.daily import known_daily
 from ..operators.horizons import H1_3, H1_6, H1_12, Horizon
 from ..operators.monthly import monthly_sums
-from ..sources.sinks import work_path, write_parquet
+from ..sources.sinks import run_path, write_parquet
 from ..sources.tables import read_table
 from .families import Step, apply_steps
 from .monthly_jobs import load_daily
@@ -108,7 +110,7 @@ def default_risk_scores(applications: DataFrame, daily: DataFrame,
     ]
     model = Pipeline(stages=stages).fit(train.withColumn("label", F.col("defaulted").cast("double")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(feats)
     return scored.select("application_id",
                          vector_to_array("probability").getItem(1).alias("score"))
@@ -117,9 +119,9 @@ def default_risk_scores(applications: DataFrame, daily: DataFrame,
 def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default-risk scores for every loan application; model and scores are stored."""
     apps = read_table(spark, base_dir, "credit_outcomes")
-    scores = default_risk_scores(apps, load_daily(spark, base_dir),
-                                 work_path(spark, "default_risk_model", "model"))
-    path = work_path(spark, "default_risk_model", "scores")
+    run = run_path(spark, "default_risk_model")
+    scores = default_risk_scores(apps, load_daily(spark, base_dir), os.path.join(run, "model"))
+    path = os.path.join(run, "scores")
     write_parquet(scores, path)
     return spark.read.parquet(path)
 

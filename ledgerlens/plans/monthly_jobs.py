@@ -17,7 +17,7 @@ from ..operators import rolling as R
 from ..operators.daily import daily_signals, normalise_daily
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, TREND_PAIRS, TWO
 from ..operators.monthly import monthly_panel, monthly_sums, publishable_panel
-from ..sources.sinks import publish, work_path, write_parquet
+from ..sources.sinks import publish, run_path, write_parquet
 from ..sources.tables import read_table
 from . import families as fam
 from .families import Step, apply_steps
@@ -36,11 +36,11 @@ def daily_flow_normalisation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the daily table's text dates; rows with unusable dates go to quarantine.
 
     The quarantined raw rows are written as Parquet under the shared work
-    folder (``daily_flows_quarantine``) so they can be inspected and fixed;
-    the usable rows are returned.
+    folder (a new ``daily_flows_quarantine/run=...`` folder per run) so they
+    can be inspected and fixed; the usable rows are returned.
     """
     good, bad = normalise_daily(read_table(spark, base_dir, "daily_flows"))
-    write_parquet(bad, work_path(spark, "daily_flows_quarantine"))
+    write_parquet(bad, run_path(spark, "daily_flows_quarantine"))
     return good
 
 
@@ -326,7 +326,7 @@ def latest_company_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def _report(spark: SparkSession, base_dir: str, table: str, profile: str,
             extended: bool) -> DataFrame:
     report = feature_report(load_daily(spark, base_dir), profile, extended)
-    return publish(report, table, work_path(spark, table))
+    return publish(report, table, run_path(spark, table))
 
 
 def feature_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,22 +4,23 @@ A monthly value can depend on days of other months (the gap since the
 previous revenue day crosses month boundaries), so the store keeps the
 daily rows as well as the panel.  A merge:
 
-1. writes the delivery's usable daily rows to their own folder
-   (``daily/delivery=<id>``), replacing an earlier attempt of the same
-   delivery, so a retried merge never duplicates rows;
-2. recomputes, from all stored daily rows of the companies the delivery
-   touches, every month of those companies (a new day changes its own month
-   and, through the gaps, later ones; recomputing the company's whole,
-   bounded history stays right even when a row's month label disagrees
-   with its day);
-3. writes the merged panel - the current panel without the recomputed
-   company-months, plus the recomputed ones - to a new folder, and only
-   then appends a line to the manifest, which is the commit point.
-
-A stop at any step leaves the previous panel current; running the merge
-again (or twice) leaves the same table.  Only companies in the delivery are
-read back, through a semi-join, so a merge costs in proportion to the
-companies it touches, not to the whole history.
+1. writes the delivery's usable daily rows to a fresh folder
+   (``daily/delivery=<id>/attempt=<run>``);
+2. recomputes, from the committed daily rows of the companies the delivery
+   touches plus the new ones, every month of those companies (a new day
+   changes its own month and, through the gaps, later ones; recomputing the
+   company's whole, bounded history stays right even when a row's month
+   label disagrees with its day);
+3. writes the merged panel - the current panel without those companies,
+   plus their recomputed months - to a fresh folder, and only then appends
+   a line to the manifest, which is the commit point.
+
+Only committed attempts count, and for each delivery only its latest
+committed attempt, so a stop at any step leaves the previous panel current
+and running the merge again (or twice) leaves the same table.  Nothing is
+ever overwritten or deleted.  Only companies in the delivery are read back,
+through a semi-join, so a merge costs in proportion to the companies it
+touches, not to the whole history.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..operators.daily import known_daily, normalise_daily
 from ..operators.monthly import PANEL_COLUMNS, monthly_panel, publishable_panel
-from ..sources.sinks import write_parquet
+from ..sources.sinks import run_id, write_parquet
 from ..sources.tables import DAILY_MEASURES
 
 _ID = re.compile(r"^[A-Za-z0-9_-]+$")
@@ -55,48 +56,70 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def current_panel_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest committed panel, or None before the first merge."""
+def _latest_commit(spark: SparkSession, root: str):
     manifest = _manifest(spark, root)
     if manifest is None:
         return None
-    latest = manifest.orderBy(F.col("seq").desc()).select("panel_path").first()
-    return latest[0] if latest else None
+    return manifest.orderBy(F.col("seq").desc()).first()
+
+
+def current_panel_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest committed panel, or None before the first merge."""
+    latest = _latest_commit(spark, root)
+    return latest["panel_path"] if latest else None
+
+
+def _empty_panel(spark: SparkSession) -> DataFrame:
+    empty = spark.createDataFrame([], "inn string, DT date, cutoff date, "
+                                  + ", ".join(f"{m} double" for m in DAILY_MEASURES))
+    return publishable_panel(monthly_panel(empty))
 
 
 def current_panel(spark: SparkSession, root: str) -> DataFrame:
     """The stored monthly panel (empty before the first merge)."""
     path = current_panel_path(spark, root)
     if path is None:
-        empty = spark.createDataFrame([], "inn string, DT date, cutoff date, "
-                                       + ", ".join(f"{m} double" for m in DAILY_MEASURES))
-        return publishable_panel(monthly_panel(empty))
+        return _empty_panel(spark)
     return spark.read.parquet(path).select(*PANEL_COLUMNS)
 
 
+def _committed_daily(spark: SparkSession, root: str, exclude: str) -> DataFrame | None:
+    """Daily rows of the latest committed attempt of every delivery but ``exclude``."""
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return None
+    attempts = (manifest.where(F.col("delivery_id") != exclude)
+                .groupBy("delivery_id").agg(F.max_by("daily_path", "seq").alias("p"))
+                .collect())
+    paths = [r["p"] for r in attempts]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def merge_delivery(spark: SparkSession, root: str, raw_delivery: DataFrame,
                    delivery_id: str) -> DataFrame:
     """Merge one delivery of raw daily rows into the panel stored under ``root``."""
     if not _ID.match(delivery_id):
         raise ValueError(f"invalid delivery id {delivery_id!r}")
     paths = _paths(root)
+    attempt = run_id()
     good, _ = normalise_daily(raw_delivery)
-    write_parquet(good, os.path.join(paths["daily"], f"delivery={delivery_id}"))
-
-    stored = spark.read.parquet(paths["daily"]).drop("delivery")
-    new_rows = known_daily(spark.read.parquet(os.path.join(paths["daily"], f"delivery={delivery_id}")))
-    touched = new_rows.select("inn").distinct()
-    history = stored.join(touched, "inn", "left_semi")
+    daily_path = os.path.join(paths["daily"], f"delivery={delivery_id}", f"attempt={attempt}")
+    write_parquet(good, daily_path)
+
+    new_rows = spark.read.parquet(daily_path)
+    touched = known_daily(new_rows).select("inn").distinct()
+    earlier = _committed_daily(spark, root, exclude=delivery_id)
+    history = new_rows if earlier is None else earlier.unionByName(new_rows)
+    history = history.join(touched, "inn", "left_semi")
     recomputed = publishable_panel(monthly_panel(history))
-    old = current_panel(spark, root)
-    kept = old.join(recomputed.select("inn", "cutoff"), ["inn", "cutoff"], "left_anti")
+    kept = current_panel(spark, root).join(touched, "inn", "left_anti")
     merged = kept.unionByName(recomputed.select(*PANEL_COLUMNS))
 
-    manifest = _manifest(spark, root)
-    seq = 1 if manifest is None else (manifest.agg(F.max("seq")).first()[0] or 0) + 1
-    panel_path = os.path.join(paths["panel"], f"seq={seq}")
+    latest = _latest_commit(spark, root)
+    seq = 1 if latest is None else latest["seq"] + 1
+    panel_path = os.path.join(paths["panel"], f"seq={seq}-{attempt}")
     write_parquet(merged, panel_path)
-    entry = spark.createDataFrame([(seq, delivery_id, panel_path)],
-                                  "seq long, delivery_id string, panel_path string")
+    entry = spark.createDataFrame([(seq, delivery_id, daily_path, panel_path)],
+                                  "seq long, delivery_id string, daily_path string, panel_path string")
     entry.write.mode("append").parquet(paths["manifest"])
     return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)

@@ -3,12 +3,20 @@
 Jobs write intermediate and final tables under the shared folder the cluster
 names in ``spark.checkpoint.dir``, never on a machine-local path, so that any
 executor and a restarted job see the same files.
+
+Every run writes into a fresh folder (``run_path``) and then points the
+catalog table at it.  "Replacing" a table therefore never deletes anything:
+a rerun after a stop simply publishes a complete new copy, readers of the
+table name always see a finished one, and old copies are left for the
+retention policy of the storage to remove.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import time
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +53,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_root(spark), *parts)
 
 
+def run_id() -> str:
+    """A sortable, unique name for one run's output folder."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for this run's copy of a table under the shared work folder."""
+    return work_path(spark, *parts, f"run={run_id()}")
+
+
 def _normalise(path: str) -> str:
     parsed = urlparse(path)
     p = parsed.path if parsed.scheme in ("file", "") else path
@@ -62,14 +80,14 @@ def reads_from(df: DataFrame, path: str) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier copy.
+    """Write ``df`` as Parquet into the new folder ``path``.
 
-    Overwriting a folder that the same plan still reads would delete the
-    input before it is consumed, so that case is refused.
+    The folder must not exist yet: nothing is ever overwritten, and a plan
+    can never replace the files it is still reading.
     """
     if reads_from(df, path):
-        raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
-    writer = df.write.mode("overwrite")
+        raise ValueError(f"refusing to write {path}: the DataFrame reads from it")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -94,6 +112,6 @@ def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 def publish(df: DataFrame, table: str, path: str,
             partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and register it as ``table``; returns the table."""
+    """Write ``df`` to the new folder ``path`` and point ``table`` at it; returns the table."""
     write_parquet(df, path, partition_by)
     return register_table(spark=df.sparkSession, table=table, path=path)

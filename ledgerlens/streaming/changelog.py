@@ -1,12 +1,13 @@
 """An idempotent, keyed result table for streaming aggregations.
 
 Structured Streaming emits, in update mode, the new value of every key a
-micro-batch changed.  ``ChangelogTable`` stores each micro-batch's updates in
-its own folder (``updates/batch=<id>``), replacing that folder if the batch
-is replayed after a failure, so a restart never double-counts.  The current
-table keeps, per key, the row of the latest batch that touched it; this is a
-grouped ``max_by`` over the log, and ``compact`` rewrites it to a fresh
-snapshot folder so readers do not scan the whole log.
+micro-batch changed.  ``ChangelogTable`` stores each attempt of a
+micro-batch in its own folder (``updates/batch=<id>/attempt=<run>``).  A
+batch replayed after a failure recomputes the same values, so a key's
+current value is its row from the latest (batch, attempt) that touched it:
+a restart never double-counts and nothing is ever deleted.  The current
+table is a grouped ``max_by`` over the log; ``compact`` writes it to a
+fresh snapshot folder so readers need not scan the whole log.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.sinks import run_id
+
 
 class ChangelogTable:
     """Keyed table at ``root``, updated in place by streaming micro-batches."""
@@ -27,18 +30,20 @@ class ChangelogTable:
         self.updates = os.path.join(root, "updates")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` sink: store this micro-batch's updated rows."""
-        (batch.write.mode("overwrite")
-         .parquet(os.path.join(self.updates, f"batch={int(batch_id)}")))
+        """``foreachBatch`` sink: store this attempt of the micro-batch's updated rows."""
+        folder = os.path.join(self.updates, f"batch={int(batch_id)}", f"attempt={run_id()}")
+        batch.write.mode("errorifexists").parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current value of every key (the row of the latest batch that changed it)."""
-        log = spark.read.parquet(self.updates)
-        values = [c for c in log.columns if c not in self.keys and c != "batch"]
-        latest = F.max_by(F.struct(*values), F.col("batch")).alias("_row")
+        """Current value of every key (its row from the latest batch attempt that changed it)."""
+        log = spark.read.option("basePath", self.updates).parquet(self.updates)
+        values = [c for c in log.columns if c not in self.keys and c not in ("batch", "attempt")]
+        order = F.struct(F.col("batch"), F.col("attempt"))
+        latest = F.max_by(F.struct(*values), order).alias("_row")
         return log.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*")
 
-    def compact(self, spark: SparkSession, snapshot: str) -> DataFrame:
-        """Write the current table to ``snapshot`` (a new folder) and return it."""
-        self.read(spark).write.mode("overwrite").parquet(os.path.join(self.root, snapshot))
-        return spark.read.parquet(os.path.join(self.root, snapshot))
+    def compact(self, spark: SparkSession) -> DataFrame:
+        """Write the current table to a new snapshot folder and return it."""
+        path = os.path.join(self.root, "snapshots", f"run={run_id()}")
+        self.read(spark).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)

@@ -96,10 +96,14 @@ def daily_turnover_stream(postings: DataFrame, owners: DataFrame, payments: Data
                       "last_loaded_at")
 
 
+# Version of the checkpoint and result layout; a new layout starts new state.
+STATE_LAYOUT = "v2"
+
+
 def _default_root(spark: SparkSession, job: str, base_dir: str) -> str:
     """Per-source state folder: rerunning on the same tables resumes, others start fresh."""
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "streams", job, tag)
+    return work_path(spark, "streams", STATE_LAYOUT, job, tag)
 
 
 def run_to_table(stream: DataFrame, table: ChangelogTable, checkpoint: str,

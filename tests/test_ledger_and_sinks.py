@@ -83,8 +83,11 @@ def test_write_refuses_to_overwrite_its_own_input(spark, scratch):
     assert spark.read.parquet(path).count() == 5
 
 
-def test_publish_registers_and_replaces(spark, scratch):
-    path = os.path.join(scratch, "pub")
-    publish(spark.range(3), "pub_test", path)
-    publish(spark.range(4), "pub_test", path)
+def test_publish_points_the_table_at_each_new_copy(spark, scratch):
+    first, second = os.path.join(scratch, "pub", "run=1"), os.path.join(scratch, "pub", "run=2")
+    publish(spark.range(3), "pub_test", first)
+    publish(spark.range(4), "pub_test", second)
     assert spark.table("pub_test").count() == 4
+    assert spark.read.parquet(first).count() == 3          # the earlier copy is left alone
+    with pytest.raises(Exception):
+        write_parquet(spark.range(1), second)               # nothing is overwritten
