@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.daily import parse_daily_dates
+from ..operators.ledger import bounded_broadcast
 from ..sources.tables import read_table
 
 _DAY_MICROS = 86_400 * 1_000_000
@@ -52,46 +53,75 @@ def late_posting_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _check(name: str, df: DataFrame, bad: Column) -> DataFrame:
-    return df.agg(F.coalesce(bad, F.lit(0)).cast("bigint").alias("bad_rows")).select(
-        F.lit(name).alias("check"), "bad_rows")
+def _unpivot(counts: DataFrame, names: list[str]) -> DataFrame:
+    """One-row DataFrame of named counts -> one ``(check, bad_rows)`` row per name."""
+    pairs = ", ".join(f"'{n}', CAST(coalesce({n}, 0) AS BIGINT)" for n in names)
+    return counts.selectExpr(f"stack({len(names)}, {pairs}) AS (check, bad_rows)")
 
 
-def _count(name: str, df: DataFrame) -> DataFrame:
-    return _check(name, df, F.count(F.lit(1)))
+def _daily_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All daily-table checks from one scan and one grouping by the whole row."""
+    raw = read_table(spark, base_dir, "daily_flows")
+    valid = F.col("DT").isNotNull() & F.col("cutoff").isNotNull()
+    rows = (parse_daily_dates(raw)
+            .groupBy(*raw.columns)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.first("DT").alias("DT"), F.first(valid).alias("valid")))
+    per_day = (rows.where("valid").groupBy("inn", "DT")
+               .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows")))
+    whole = rows.agg(
+        F.sum(F.when(~F.col("valid"), F.col("n"))).alias("daily_bad_date"),
+        F.sum(F.when(F.col("inn").isNull(), F.col("n"))).alias("daily_null_inn"),
+        F.sum(F.col("n") - 1).alias("daily_repeat"))
+    conflict = per_day.agg(F.sum(F.when(F.col("variants") > 1, F.col("rows"))).alias("daily_conflict"))
+    return _unpivot(whole, ["daily_bad_date", "daily_null_inn", "daily_repeat"]).unionByName(
+        _unpivot(conflict, ["daily_conflict"]))
 
 
 def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per named input check with the number of offending rows."""
-    raw = read_table(spark, base_dir, "daily_flows")
-    daily = parse_daily_dates(raw)
-    bad_date = daily.where(F.col("DT").isNull() | F.col("cutoff").isNull())
-    repeats = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    valid = daily.where(F.col("DT").isNotNull() & F.col("cutoff").isNotNull())
-    conflicts = (
-        valid.groupBy("inn", "DT", *raw.columns).agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("inn", "DT").agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
-        .where(F.col("variants") > 1)
-    )
+    """One row per named input check with the number of offending rows.
+
+    Each large table is scanned once: the daily table for its four checks,
+    postings (grouped by posting id, then matched to payment ids) for
+    repeats and orphans, and payments (against the two code tables, which
+    are broadcast after a size check) for unknown types and branches.
+    """
     postings = read_table(spark, base_dir, "postings")
     payments = read_table(spark, base_dir, "payments")
     accounts = read_table(spark, base_dir, "accounts")
     companies = read_table(spark, base_dir, "companies")
-    types = read_table(spark, base_dir, "payment_types")
-    branches = read_table(spark, base_dir, "branches")
-    posting_copies = postings.groupBy("posting_id").agg(F.count(F.lit(1)).alias("n"))
-    checks = [
-        _count("daily_bad_date", bad_date),
-        _count("daily_null_inn", raw.where(F.col("inn").isNull())),
-        _check("daily_repeat", repeats, F.sum(F.col("n") - 1)),
-        _check("daily_conflict", conflicts, F.sum("rows")),
-        _check("posting_repeat", posting_copies, F.sum(F.col("n") - 1)),
-        _count("posting_orphan", postings.join(payments.select("payment_id"), "payment_id", "left_anti")),
-        _count("account_orphan", accounts.join(companies.select("client_id"), "client_id", "left_anti")),
-        _count("payment_unknown_type",
-               payments.join(types.select("payment_type_id"), "payment_type_id", "left_anti")),
-        _count("payment_unknown_branch",
-               payments.join(branches.select("branch_id"), "branch_id", "left_anti")),
-        _count("company_null_inn", companies.where(F.col("inn").isNull())),
-    ]
-    return reduce(DataFrame.unionAll, checks)
+    type_ids = bounded_broadcast(read_table(spark, base_dir, "payment_types")
+                                 .select("payment_type_id").distinct()
+                                 .withColumn("_type_known", F.lit(True)))
+    branch_ids = bounded_broadcast(read_table(spark, base_dir, "branches")
+                                   .select("branch_id").distinct()
+                                   .withColumn("_branch_known", F.lit(True)))
+
+    copies = (postings.groupBy("posting_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.first("payment_id").alias("payment_id")))
+    matched = copies.join(payments.select("payment_id", F.lit(True).alias("_paid")),
+                          "payment_id", "left")
+    posting_counts = matched.agg(
+        F.sum(F.col("n") - 1).alias("posting_repeat"),
+        F.sum(F.when(F.col("_paid").isNull(), F.col("n"))).alias("posting_orphan"))
+
+    coded = (payments.select("payment_type_id", "branch_id")
+             .join(type_ids, "payment_type_id", "left")
+             .join(branch_ids, "branch_id", "left"))
+    payment_counts = coded.agg(
+        F.sum(F.when(F.col("_type_known").isNull(), 1)).alias("payment_unknown_type"),
+        F.sum(F.when(F.col("_branch_known").isNull(), 1)).alias("payment_unknown_branch"))
+
+    owners = accounts.select("client_id").join(
+        companies.select("client_id", F.lit(True).alias("_owned")).distinct(), "client_id", "left")
+    account_counts = owners.agg(F.sum(F.when(F.col("_owned").isNull(), 1)).alias("account_orphan"))
+    company_counts = companies.agg(
+        F.sum(F.when(F.col("inn").isNull(), 1)).alias("company_null_inn"))
+
+    return reduce(DataFrame.unionByName, [
+        _daily_checks(spark, base_dir),
+        _unpivot(posting_counts, ["posting_repeat", "posting_orphan"]),
+        _unpivot(account_counts, ["account_orphan"]),
+        _unpivot(payment_counts, ["payment_unknown_type", "payment_unknown_branch"]),
+        _unpivot(company_counts, ["company_null_inn"]),
+    ])

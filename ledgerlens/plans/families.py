@@ -83,8 +83,18 @@ def count_avg_block(prefix: str, x: str | Column,
 
 
 def variation_steps(name: str, x: str | Column, horizons: Iterable[Horizon],
-                    places: int | None = 2) -> list[Step]:
-    """Two-pass coefficient of variation of ``x`` for each horizon."""
+                    places: int | None = 2, method: str = "two_pass") -> list[Step]:
+    """Coefficient of variation of ``x`` for each horizon.
+
+    ``method="two_pass"`` measures each month against its own rolling mean
+    (the report's definition); ``"sample"`` uses the frame's sample standard
+    deviation instead and gives different values.
+    """
+    if method == "sample":
+        return [Step(f"{name}_{h.name}", maybe_round(R.sample_variation(x, h), places))
+                for h in horizons]
+    if method != "two_pass":
+        raise ValueError(f"unknown variation method {method!r}")
     steps: list[Step] = []
     for h in horizons:
         own_mean = f"_{name}_mean_{h.name}"
