@@ -6,9 +6,14 @@ dates cannot be read, unchanged, so nothing is silently lost.
 
 ``daily_signals`` adds, per daily row, the revenue distribution within the
 company-month and the number of days since the company's previous revenue
-day.  The gap window is partitioned by company alone and is computed first;
-the within-month windows partition by company and month, which the company
-partitioning already satisfies, so the whole daily stage costs one shuffle.
+day.  Exact copies of a row are first collapsed into one row with a copy
+count (``COPIES``), combined map-side before any shuffle, so a delivery in
+which one row is repeated millions of times cannot pile up in one task; the
+distributions and every later sum weight each row by its copies, which
+gives exactly the result of counting every copy.  The gap window is
+partitioned by company alone and is computed first; the within-month
+windows partition by company and month, which the company partitioning
+already satisfies, so the monthly stage needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from ..sources.tables import DAILY_MEASURES
 
 # Revenue kinds that get a day gap and a gap distribution.
 GAP_MEASURES = ("sal", "sal_nonc", "sal_rec")
+# Column holding how many identical copies a collapsed daily row stands for.
+COPIES = "_copies"
 
 
 def parse_daily_dates(raw: DataFrame) -> DataFrame:
@@ -55,13 +62,30 @@ def known_daily(daily: DataFrame) -> DataFrame:
                        & F.col("cutoff").isNotNull())
 
 
-def distribution(x: str, keys: tuple[str, ...] = ("inn", "cutoff")) -> Column:
+def collapse_copies(daily: DataFrame) -> DataFrame:
+    """One row per distinct daily row, with the number of its copies in ``COPIES``."""
+    return daily.groupBy(*daily.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Undo :func:`collapse_copies`: every copy becomes a row again."""
+    return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
+            .drop("_copy", COPIES))
+
+
+def distribution(x: str, keys: tuple[str, ...] = ("inn", "cutoff"),
+                 weight: str | None = None) -> Column:
     """Share of the group's rows whose ``x`` is at most this row's, to 2 places.
 
-    NULLs sort first and count as rows; ties share the higher value.
+    NULLs sort first and count as rows; ties share the higher value.  With
+    ``weight`` each row counts as that many rows.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(x).asc_nulls_first())
-    return round_half_up(F.cume_dist().over(w), 2)
+    ordered = Window.partitionBy(*keys).orderBy(F.col(x).asc_nulls_first())
+    if weight is None:
+        return round_half_up(F.cume_dist().over(ordered), 2)
+    upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    share = F.sum(weight).over(upto) / F.sum(weight).over(Window.partitionBy(*keys))
+    return round_half_up(share, 2)
 
 
 def gap_since(x: str, skip_nulls: bool = True, entity: str = "inn") -> Column:
@@ -84,17 +108,20 @@ def daily_signals(daily: DataFrame, profile: str = "corrected",
 
     ``daily`` holds usable rows (``inn``, ``DT``, ``cutoff`` and measures).
     Rows without a company are dropped first.  ``keep`` limits the carried
-    measure columns (all by default).
+    measure columns (all by default).  The result holds one row per distinct
+    daily row with its number of copies in ``COPIES`` (see
+    :func:`expand_copies`).
     """
     rows = known_daily(daily)
     if keep is not None:
         rows = rows.select("inn", "DT", "cutoff", *keep)
+    rows = collapse_copies(rows)
     skip = profile != "literal"
     rows = rows.withColumn("_day", F.unix_date("DT"))
     rows = rows.withColumns({f"gap_{m}": gap_since(m, skip) for m in GAP_MEASURES})
     rows = rows.withColumns({
-        "sal_dist": distribution("sal"),
-        "sal_nonc_dist": distribution("sal_nonc"),
-        **{f"gap_{m}_dist": distribution(f"gap_{m}") for m in GAP_MEASURES},
+        "sal_dist": distribution("sal", weight=COPIES),
+        "sal_nonc_dist": distribution("sal_nonc", weight=COPIES),
+        **{f"gap_{m}_dist": distribution(f"gap_{m}", weight=COPIES) for m in GAP_MEASURES},
     })
     return rows.drop("_day")

@@ -3,8 +3,10 @@
 One ``groupBy(inn, cutoff).agg(...)`` produces every monthly value: the sum of
 each daily measure, the composite tax totals, the share of revenue earned on
 a month's top days, the shortest long gap between revenue days and a few
-ratios to smoothed revenue.  Spark aggregates partially before the shuffle,
-so a company with many daily rows sends one partial row per task.
+ratios to smoothed revenue.  Daily rows arrive collapsed (one row per
+distinct row with its copy count), so every sum weights a row by its copies.
+``monthly_sums`` aggregates partially before its shuffle, so a company with
+many daily rows sends one partial row per task.
 Unused outputs are pruned by Catalyst, so callers select what they need.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import EPS, month_index, ratio, round_half_up
 from ..sources.tables import DAILY_MEASURES
-from .daily import GAP_MEASURES, daily_signals
+from .daily import COPIES, GAP_MEASURES, daily_signals
 
 # Days substituted for a day outside a month's top decile of gaps.
 GAP_DEFAULT_DAYS = 35
@@ -48,6 +50,11 @@ def _sum_terms(*names: str) -> Column:
     return total
 
 
+def _weighted(x: Column) -> Column:
+    """``x`` counted once per copy of its collapsed daily row."""
+    return x * F.col(COPIES)
+
+
 def monthly_sums(daily: DataFrame, measures: tuple[str, ...] = DAILY_MEASURES) -> DataFrame:
     """Month totals of every measure per company: the input of the rolling operators.
 
@@ -75,12 +82,13 @@ def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
     literal = profile == "literal"
     signals = daily_signals(daily, profile)
     tax_inc_terms = ("tax_unit", "tax_simp", "tax_profit") + (("tax_profit",) if literal else ())
-    aggs: list[Column] = [F.sum(m).alias(m) for m in DAILY_MEASURES]
-    aggs.append(F.sum(_sum_terms("tax_oth", "tax_unit", "tax_simp", "tax_profit")).alias("tax_sum"))
-    aggs.append(F.sum(_sum_terms(*tax_inc_terms)).alias("tax_inc"))
-    smoothed_sal = F.sum(F.col("sal") + EPS)
+    aggs: list[Column] = [F.sum(_weighted(F.col(m))).alias(m) for m in DAILY_MEASURES]
+    aggs.append(F.sum(_weighted(_sum_terms("tax_oth", "tax_unit", "tax_simp", "tax_profit")))
+                .alias("tax_sum"))
+    aggs.append(F.sum(_weighted(_sum_terms(*tax_inc_terms))).alias("tax_inc"))
+    smoothed_sal = F.sum(_weighted(F.col("sal") + EPS))
     for name, q in TOP_SHARES.items():
-        top = F.sum(F.when(F.col("sal_dist") > q, F.col("sal")).otherwise(0.0))
+        top = F.sum(F.when(F.col("sal_dist") > q, _weighted(F.col("sal"))).otherwise(0.0))
         aggs.append(round_half_up(ratio(top, smoothed_sal), 2).alias(name))
     for m in GAP_MEASURES:
         dist = F.col(f"gap_{m}_dist")
@@ -92,7 +100,7 @@ def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
             default = F.lit(GAP_DEFAULT_DAYS)
         aggs.append(F.min(F.when(dist > 0.9, gap).otherwise(default)).alias(f"gap_{m}_90"))
     for m in RATIO_MEASURES:
-        aggs.append(round_half_up(ratio(F.sum(m), smoothed_sal), 2).alias(f"{m}_r"))
+        aggs.append(round_half_up(ratio(F.sum(_weighted(F.col(m))), smoothed_sal), 2).alias(f"{m}_r"))
     return (
         signals.groupBy("inn", "cutoff")
         .agg(*aggs)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
 from ..operators import rolling as R
-from ..operators.daily import daily_signals, normalise_daily
+from ..operators.daily import daily_signals, expand_copies, normalise_daily
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, TREND_PAIRS, TWO
 from ..operators.monthly import monthly_panel, monthly_sums, publishable_panel
 from ..sources.sinks import publish, run_path, write_parquet
@@ -49,7 +49,8 @@ def daily_signals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ("inn", "DT", "cutoff", "sal", "sal_nonc", "sal_rec", "sal_dist", "sal_nonc_dist",
             "gap_sal", "gap_sal_nonc", "gap_sal_rec", "gap_sal_dist", "gap_sal_nonc_dist",
             "gap_sal_rec_dist")
-    return daily_signals(load_daily(spark, base_dir), keep=("sal", "sal_nonc", "sal_rec")).select(*cols)
+    signals = daily_signals(load_daily(spark, base_dir), keep=("sal", "sal_nonc", "sal_rec"))
+    return expand_copies(signals).select(*cols)
 
 
 def monthly_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,10 +35,12 @@ def test_every_step_name_is_unique_in_each_profile():
         assert len(names) == len(set(names))
 
 
-def test_report_plan_is_one_shuffle_and_a_fixed_number_of_windows(spark):
+def test_report_plan_has_two_shuffles_and_a_fixed_number_of_windows(spark):
     plan = feature_report(load_daily(spark, data_dir("sf0.001")))._jdf.queryExecution() \
         .executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # One shuffle collapses exact copies (after a map-side combine), one
+    # clusters by company; every later aggregate and window reuses it.
+    assert plan.count("Exchange") == 2
     assert "Python" not in plan and "BatchEvalPython" not in plan
     # Windows are grouped per ordering and layer, not one per feature.
     assert plan.count("Window [") + plan.count("Window (") <= 12

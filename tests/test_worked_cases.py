@@ -145,3 +145,18 @@ def test_rounded_distribution_at_the_threshold_is_not_top(spark):
     row = monthly_panel(_daily(spark, days)).collect()[0]
     top = 20.0 + 21.0
     assert row.sal_90 == round(top / (sum(range(1, 22)) + 2.1), 2)
+
+
+def test_copies_count_as_rows_in_distributions_and_sums(spark):
+    days = [{"inn": "A", "DT": dt.date(2017, 3, 1), "cutoff": MARCH, "sal": 10.0},
+            {"inn": "A", "DT": dt.date(2017, 3, 2), "cutoff": MARCH, "sal": 20.0}]
+    single = _daily(spark, days)
+    # The first day delivered three times over, as a repeated delivery would.
+    tripled = single.unionByName(single.where(F.col("sal") == 10.0)) \
+        .unionByName(single.where(F.col("sal") == 10.0))
+    signals = {r.DT: r for r in daily_signals(tripled).collect()}
+    assert signals[dt.date(2017, 3, 1)]._copies == 3
+    assert signals[dt.date(2017, 3, 1)].sal_dist == 0.75       # 3 of 4 rows are at most 10
+    row = monthly_panel(tripled).collect()[0]
+    assert row.sal == 50.0
+    assert row.sal_90 == round(20.0 / (50.0 + 0.4), 2)
