@@ -22,6 +22,17 @@ def round_half_up(col: Column, places: int) -> Column:
     return F.round(col.cast("decimal(38,6)"), places).cast("double")
 
 
+def comparable(col: Column) -> Column:
+    """``col`` at six decimal places, for comparing sums with thresholds.
+
+    A sum of doubles that is mathematically 0 (or exactly a threshold) can
+    come out a few units in the last place either side, depending on the
+    order Spark happened to add the rows in; at six places that noise is
+    gone, so a comparison gives the same answer on every plan.
+    """
+    return col.cast("decimal(38,6)")
+
+
 def maybe_round(col: Column, places: int | None) -> Column:
     """``round_half_up`` when ``places`` is given, otherwise ``col`` unchanged."""
     return col if places is None else round_half_up(col, places)

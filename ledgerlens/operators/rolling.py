@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import EPS, ratio
+from ..functions.numeric import EPS, comparable, ratio
 from .horizons import Horizon
 
 
@@ -103,9 +103,9 @@ def count_above(x: str | Column, threshold: float, h: Horizon) -> Column:
     """Months in the horizon whose value is strictly above ``threshold``.
 
     A NULL month counts 0 but keeps the horizon non-empty; an empty horizon
-    gives NULL.
+    gives NULL.  Monthly values are compared at six decimal places.
     """
-    return F.sum(F.when(_c(x) > threshold, 1).otherwise(0)).over(h.frame())
+    return F.sum(F.when(comparable(_c(x)) > threshold, 1).otherwise(0)).over(h.frame())
 
 
 def rolling_ratio(x: str | Column, base: str | Column, h: Horizon, eps: float = EPS) -> Column:
@@ -153,5 +153,9 @@ def deviation_extreme(x: str | Column, baseline: str | Column, scale: str | Colu
 
 
 def count_below(x: str | Column, baseline: str | Column, h: Horizon) -> Column:
-    """Months in the horizon whose value is below their own baseline; NULL counts 0."""
-    return F.sum(F.when(_c(x) - _c(baseline) < 0, 1).otherwise(0)).over(h.frame())
+    """Months in the horizon whose value is below their own baseline; NULL counts 0.
+
+    The difference is compared at six decimal places.
+    """
+    below = comparable(_c(x) - _c(baseline)) < 0
+    return F.sum(F.when(below, 1).otherwise(0)).over(h.frame())

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import EPS, maybe_round, ratio, round_half_up
+from ..functions.numeric import EPS, comparable, maybe_round, ratio, round_half_up
 from ..operators import rolling as R
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, H7_12, H13_24, TREND_PAIRS, TWO, Horizon, trend_name
 
@@ -120,7 +120,7 @@ def tax_regime(profile: str = "corrected") -> list[Step]:
     the future into the row; ``profile="literal"`` keeps that.
     """
     direction = "future" if profile == "literal" else "past"
-    return [Step(f"{t}_fl", R.ever(F.col(t) > 0, direction))
+    return [Step(f"{t}_fl", R.ever(comparable(F.col(t)) > 0, direction))
             for t in ("tax_profit", "tax_simp", "tax_unit")]
 
 

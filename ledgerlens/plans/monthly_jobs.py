@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_half_up
+from ..functions.numeric import comparable, round_half_up
 from ..operators import rolling as R
 from ..operators.daily import daily_signals, expand_copies, normalise_daily
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, TREND_PAIRS, TWO
@@ -89,7 +89,7 @@ def history_extent_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ever_flag_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """1 from the first month with an enforcement order onwards."""
-    return apply_steps(_sums(spark, base_dir), [Step("ispoln_ever", R.ever(F.col("ispoln") > 0))])
+    return apply_steps(_sums(spark, base_dir), [Step("ispoln_ever", R.ever(comparable(F.col("ispoln")) > 0))])
 
 
 def rolling_sum_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ usable AS (
   SELECT * FROM daily WHERE inn IS NOT NULL AND DT IS NOT NULL AND cutoff IS NOT NULL
 )"""
 
+# Monthly values are compared with thresholds at six decimal places, so the
+# last-bit noise of a floating-point sum never flips a comparison.
+
 # Monthly sums of every measure, with the month and the month index.
 _MONTHLY = _DAILY + """,
 m AS (
@@ -143,7 +146,7 @@ FROM m
 EVER_FLAG_SQL = "WITH" + _MONTHLY + """
 SELECT a.inn, a.cutoff,
        CAST(CASE WHEN EXISTS (SELECT 1 FROM m b WHERE b.inn = a.inn AND b.idx <= a.idx
-                               AND b.ispoln > 0) THEN 1 ELSE 0 END AS INTEGER) AS ispoln_ever
+                               AND CAST(b.ispoln AS DECIMAL(38,6)) > 0) THEN 1 ELSE 0 END AS INTEGER) AS ispoln_ever
 FROM m a
 """
 
@@ -176,14 +179,14 @@ FROM m
 
 ROLLING_COUNT_ABOVE_SQL = "WITH" + _MONTHLY + f"""
 SELECT inn, cutoff,
-  CAST(sum(CASE WHEN onacc > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS onacc_cnt_1_6,
-  CAST(sum(CASE WHEN onacc > 0 THEN 1 ELSE 0 END) {F7_12} AS BIGINT) AS onacc_cnt_7_12,
-  CAST(sum(CASE WHEN onacc > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS onacc_cnt_1_12,
-  CAST(sum(CASE WHEN onacc > 0 THEN 1 ELSE 0 END) {F13_24} AS BIGINT) AS onacc_cnt_13_24,
-  CAST(sum(CASE WHEN onacc > 5 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS onacc5_cnt_1_6,
-  CAST(sum(CASE WHEN onacc > 5 THEN 1 ELSE 0 END) {F7_12} AS BIGINT) AS onacc5_cnt_7_12,
-  CAST(sum(CASE WHEN onacc > 5 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS onacc5_cnt_1_12,
-  CAST(sum(CASE WHEN onacc > 5 THEN 1 ELSE 0 END) {F13_24} AS BIGINT) AS onacc5_cnt_13_24
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS onacc_cnt_1_6,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F7_12} AS BIGINT) AS onacc_cnt_7_12,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS onacc_cnt_1_12,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F13_24} AS BIGINT) AS onacc_cnt_13_24,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 5 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS onacc5_cnt_1_6,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 5 THEN 1 ELSE 0 END) {F7_12} AS BIGINT) AS onacc5_cnt_7_12,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 5 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS onacc5_cnt_1_12,
+  CAST(sum(CASE WHEN CAST(onacc AS DECIMAL(38,6)) > 5 THEN 1 ELSE 0 END) {F13_24} AS BIGINT) AS onacc5_cnt_13_24
 FROM m
 """
 
@@ -226,7 +229,7 @@ FROM bb
 BELOW_BASELINE_COUNT_SQL = "WITH" + _MONTHLY + f""",
 bb AS (SELECT *, avg(to_c) {F1_12} AS b FROM m)
 SELECT inn, cutoff,
-  CAST(sum(CASE WHEN to_c - b < 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS to_c_below_cnt
+  CAST(sum(CASE WHEN CAST(to_c - b AS DECIMAL(38,6)) < 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS to_c_below_cnt
 FROM bb
 """
 
@@ -234,9 +237,9 @@ FROM bb
 def _count_sum(prefix: str, five: str, x: str) -> str:
     cols = []
     for name, fr in (("1_6", F1_6), ("7_12", F7_12), ("1_12", F1_12), ("13_24", F13_24)):
-        cols.append(f"CAST(sum(CASE WHEN {x} > 0 THEN 1 ELSE 0 END) {fr} AS BIGINT) AS {prefix}_cnt_{name}")
+        cols.append(f"CAST(sum(CASE WHEN CAST({x} AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {fr} AS BIGINT) AS {prefix}_cnt_{name}")
         if five:
-            cols.append(f"CAST(sum(CASE WHEN {x} > 5 THEN 1 ELSE 0 END) {fr} AS BIGINT) AS {five}_cnt_{name}")
+            cols.append(f"CAST(sum(CASE WHEN CAST({x} AS DECIMAL(38,6)) > 5 THEN 1 ELSE 0 END) {fr} AS BIGINT) AS {five}_cnt_{name}")
         cols.append(f"sum({x}) {fr} AS {prefix}_sum_{name}")
     return "WITH" + _MONTHLY + "\nSELECT inn, cutoff,\n  " + ",\n  ".join(cols) + "\nFROM m\n"
 
@@ -244,7 +247,7 @@ def _count_sum(prefix: str, five: str, x: str) -> str:
 def _count_avg(prefix: str, x: str) -> str:
     cols = []
     for name, fr in (("1_6", F1_6), ("7_12", F7_12), ("1_12", F1_12), ("13_24", F13_24)):
-        cols.append(f"CAST(sum(CASE WHEN {x} > 0 THEN 1 ELSE 0 END) {fr} AS BIGINT) AS {prefix}_cnt_{name}")
+        cols.append(f"CAST(sum(CASE WHEN CAST({x} AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {fr} AS BIGINT) AS {prefix}_cnt_{name}")
         cols.append(f"{_r(f'avg({x}) {fr}', 0)} AS {prefix}_avg_{name}")
     return "WITH" + _MONTHLY + "\nSELECT inn, cutoff,\n  " + ",\n  ".join(cols) + "\nFROM m\n"
 
@@ -277,9 +280,9 @@ FROM m
 
 TAX_REGIME_SQL = "WITH" + _MONTHLY + """
 SELECT inn, cutoff,
-  CAST(max(CASE WHEN tax_profit > 0 THEN 1 ELSE 0 END) OVER w AS INTEGER) AS tax_profit_fl,
-  CAST(max(CASE WHEN tax_simp > 0 THEN 1 ELSE 0 END) OVER w AS INTEGER) AS tax_simp_fl,
-  CAST(max(CASE WHEN tax_unit > 0 THEN 1 ELSE 0 END) OVER w AS INTEGER) AS tax_unit_fl
+  CAST(max(CASE WHEN CAST(tax_profit AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) OVER w AS INTEGER) AS tax_profit_fl,
+  CAST(max(CASE WHEN CAST(tax_simp AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) OVER w AS INTEGER) AS tax_simp_fl,
+  CAST(max(CASE WHEN CAST(tax_unit AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) OVER w AS INTEGER) AS tax_unit_fl
 FROM m
 WINDOW w AS (PARTITION BY inn ORDER BY idx RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
@@ -366,10 +369,10 @@ y AS (SELECT *, {_r(f'avg(ms) {F1_6}', 2)} AS a6, {_r(f'avg(ms) {F1_12}', 2)} AS
 SELECT inn, cutoff,
   {_r(f'max(sal - a6) {F1_6} / NULLIF(sum(a6 + 0.1) {F1_6}, 0)', 2)} AS sal_6m_dev_max,
   {_r(f'min(sal - a6) {F1_6} / NULLIF(sum(a6 + 0.1) {F1_6}, 0)', 2)} AS sal_6m_dev_min,
-  CAST(sum(CASE WHEN sal - a6 < 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS sal_6m_dev_neg_cnt,
+  CAST(sum(CASE WHEN CAST(sal - a6 AS DECIMAL(38,6)) < 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS sal_6m_dev_neg_cnt,
   {_r(f'max(sal - a12) {F1_6} / NULLIF(sum(sal + 0.1) {F1_6}, 0)', 2)} AS sal_12m_dev_max,
   {_r(f'min(sal - a12) {F1_6} / NULLIF(sum(sal + 0.1) {F1_6}, 0)', 2)} AS sal_12m_dev_min,
-  CAST(sum(CASE WHEN sal - a12 < 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS sal_12m_dev_neg_cnt
+  CAST(sum(CASE WHEN CAST(sal - a12 AS DECIMAL(38,6)) < 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS sal_12m_dev_neg_cnt
 FROM y
 """
 
@@ -378,7 +381,7 @@ y AS (SELECT *, avg(wage) {F1_6} AS a6, avg(wage) {F1_12} AS a12 FROM m)
 SELECT inn, cutoff,
   sum(wage) {F1_6} AS wage_sum_1_6,
   {_r(f'avg(wage) {F1_6}', 0)} AS wage_avg_1_6,
-  CAST(sum(CASE WHEN wage > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS wage_cnt_1_6,
+  CAST(sum(CASE WHEN CAST(wage AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS wage_cnt_1_6,
   {_trends("wage_tr", "wage", _ALL_PAIRS[2:])},
   {_cv('wage', 'a6', F1_6)} AS wage_stddev_1_6,
   {_cv('wage', 'a12', F1_12)} AS wage_stddev_1_12
@@ -389,10 +392,10 @@ DEBT_SERVICE_SQL = "WITH" + _MONTHLY + f""",
 y AS (SELECT *, avg(lo_repay) {F1_6} AS a6, avg(lo_repay) {F1_12} AS a12 FROM m)
 SELECT inn, cutoff,
   sum(lo_repay) {F1_6} AS repay_sum_1_6, {_r(f'avg(lo_repay) {F1_6}', 0)} AS repay_avg_1_6,
-  CAST(sum(CASE WHEN lo_repay > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS repay_cnt_1_6,
+  CAST(sum(CASE WHEN CAST(lo_repay AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS repay_cnt_1_6,
   {_cv('lo_repay', 'a6', F1_6)} AS repay_stddev_1_6,
   sum(lo_repay) {F1_12} AS repay_sum_1_12, {_r(f'avg(lo_repay) {F1_12}', 0)} AS repay_avg_1_12,
-  CAST(sum(CASE WHEN lo_repay > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS repay_cnt_1_12,
+  CAST(sum(CASE WHEN CAST(lo_repay AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS repay_cnt_1_12,
   {_cv('lo_repay', 'a12', F1_12)} AS repay_stddev_1_12
 FROM y
 """
@@ -400,9 +403,9 @@ FROM y
 LOANS_RECEIVED_SQL = "WITH" + _MONTHLY + f"""
 SELECT inn, cutoff,
   sum(lo_receiv) {F1_6} AS receiv_sum_1_6, {_r(f'avg(lo_receiv) {F1_6}', 0)} AS receiv_avg_1_6,
-  CAST(sum(CASE WHEN lo_receiv > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS receiv_cnt_1_6,
+  CAST(sum(CASE WHEN CAST(lo_receiv AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_6} AS BIGINT) AS receiv_cnt_1_6,
   sum(lo_receiv) {F1_12} AS receiv_sum_1_12, {_r(f'avg(lo_receiv) {F1_12}', 0)} AS receiv_avg_1_12,
-  CAST(sum(CASE WHEN lo_receiv > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS receiv_cnt_1_12
+  CAST(sum(CASE WHEN CAST(lo_receiv AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS receiv_cnt_1_12
 FROM m
 """
 
@@ -439,9 +442,9 @@ x AS (
     count(*) OVER (PARTITION BY inn) AS months,
     {_r(f'sum(sal) {F1_12}', 2)} AS sal_sum_1_12,
     {_r(f'avg(sal) {F1_3} / NULLIF(avg(sal + 0.1) {F4_6}, 0)', 2)} AS sal_tr_13_46,
-    CAST(sum(CASE WHEN pen_tax > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS pentax_cnt_1_12,
-    CAST(sum(CASE WHEN ispoln > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS ispoln_cnt_1_12,
-    CAST(sum(CASE WHEN lo_del_repay > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS del_repay_cnt_1_12
+    CAST(sum(CASE WHEN CAST(pen_tax AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS pentax_cnt_1_12,
+    CAST(sum(CASE WHEN CAST(ispoln AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS ispoln_cnt_1_12,
+    CAST(sum(CASE WHEN CAST(lo_del_repay AS DECIMAL(38,6)) > 0 THEN 1 ELSE 0 END) {F1_12} AS BIGINT) AS del_repay_cnt_1_12
   FROM m
 )
 SELECT inn, cutoff, months, sal_sum_1_12, sal_tr_13_46, pentax_cnt_1_12, ispoln_cnt_1_12,
