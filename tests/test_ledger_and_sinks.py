@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from decimal import Decimal
 
@@ -91,3 +92,38 @@ def test_publish_points_the_table_at_each_new_copy(spark, scratch):
     assert spark.read.parquet(first).count() == 3          # the earlier copy is left alone
     with pytest.raises(Exception):
         write_parquet(spark.range(1), second)               # nothing is overwritten
+
+
+def test_whole_chain_report_equals_report_over_categorised_flows(spark):
+    from conftest import data_dir
+    from ledgerlens.plans.ledger_jobs import daily_flows_frame, ledger_to_report
+    from ledgerlens.plans.report import feature_report
+    from ledgerlens.sources.tables import DAILY_MEASURES
+    base = data_dir("sf0.001")
+    chain = ledger_to_report(spark, base)
+    flows = daily_flows_frame(spark, base)
+    direct = feature_report(flows.select("inn", "DT", "cutoff",
+                                         *[F.col(m).cast("double") for m in DAILY_MEASURES]))
+    assert chain.columns == direct.columns
+    assert chain.count() == direct.count() > 0
+    key = ["inn", "cutoff_s"]
+    a = chain.select(*key, "sal", "sal_sum_1_6", "n").orderBy(*key).collect()
+    b = direct.select(*key, "sal", "sal_sum_1_6", "n").orderBy(*key).collect()
+    for x, y in zip(a, b):
+        assert (x.inn, x.cutoff_s, x.n, x.sal_sum_1_6) == (y.inn, y.cutoff_s, y.n, y.sal_sum_1_6)
+        assert math.isclose(x.sal, y.sal, rel_tol=1e-12)
+
+
+def test_literal_branch_key_matches_on_the_currency_id(spark):
+    from conftest import data_dir
+    from ledgerlens.plans.ledger_jobs import enrich_ledger, staged_ledger
+    base = data_dir("sf0.001")
+    staged = staged_ledger(spark, base)
+    corrected = enrich_ledger(spark, base, staged)
+    literal = enrich_ledger(spark, base, staged, profile="literal")
+    assert corrected.count() > 0 and literal.count() > 0
+    # Under the literal key a row keeps a branch code only where a branch id equals its currency id.
+    branches = {r.branch_id: r.branch_code
+                for r in spark.read.parquet(os.path.join(base, "branches.parquet")).collect()}
+    for r in literal.select("currency_id", "branch_code").distinct().collect():
+        assert branches[r.currency_id] == r.branch_code
