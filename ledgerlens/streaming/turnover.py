@@ -26,9 +26,10 @@ from ..sources.sinks import work_path
 from ..sources.tables import SCHEMAS, between_times, read_table, table_path
 from .changelog import ChangelogTable
 
-# Postings can reach the warehouse up to 60 days after booking; state is kept
-# a little longer than that before the watermark lets it go.
-LATE_TOLERANCE = "62 days"
+# Postings can reach the warehouse up to 60 days after booking, and a booking
+# can sit up to two days after its payment; state is kept a few days longer
+# than that before the watermark lets it go.
+LATE_TOLERANCE = "65 days"
 
 
 def postings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
