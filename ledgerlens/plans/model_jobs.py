@@ -173,6 +173,30 @@ def revenue_forecast_from(monthly: DataFrame) -> DataFrame:
                        back.alias("sal_forecast"))
 
 
+def forecast_backtest(monthly: DataFrame, first_test_month: str) -> DataFrame:
+    """Held-out accuracy of the forecast against two naive forecasts.
+
+    Trains on company-months before ``first_test_month`` (``yyyy-MM-dd``)
+    and measures, on the later ones with a known next month, the mean
+    absolute error in signed-log revenue of the model, of "same as this
+    month" and of "mean of the last three months".  One row.
+    """
+    frame = (forecast_frame(monthly).where(F.col("next_sal").isNotNull())
+             .withColumn("label", _slog(F.col("next_sal"))))
+    split = F.lit(first_test_month).cast("date")
+    train, test = frame.where(F.col("cutoff") < split), frame.where(F.col("cutoff") >= split)
+    assembler = VectorAssembler(inputCols=_FORECAST_FEATURES, outputCol="features")
+    model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01, maxIter=100)]).fit(train)
+
+    def err(c: str) -> Column:
+        return F.avg(F.abs(F.col(c) - F.col("label")))
+
+    return model.transform(test).agg(F.count(F.lit(1)).alias("rows"),
+                                     err("prediction").alias("mae_model"),
+                                     err("f_sal").alias("mae_last_month"),
+                                     err("f_avg3").alias("mae_mean_3m"))
+
+
 def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-month revenue forecast for every company from its monthly history."""
     return revenue_forecast_from(monthly_sums(load_daily(spark, base_dir), ("sal", "to_c")))

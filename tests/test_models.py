@@ -55,3 +55,12 @@ def test_forecast_one_row_per_company_for_the_next_month(spark):
     for r in out[:50]:
         assert r.forecast_cutoff > r.cutoff
         assert (r.forecast_cutoff - r.cutoff) <= dt.timedelta(days=31)
+
+
+def test_forecast_beats_the_last_month_on_held_out_months(spark):
+    from ledgerlens.operators.monthly import monthly_sums
+    from ledgerlens.plans.model_jobs import forecast_backtest
+    monthly = monthly_sums(load_daily(spark, data_dir("sf0.1")), ("sal", "to_c"))
+    r = forecast_backtest(monthly, "2017-01-01").first()
+    assert r.rows > 100
+    assert r.mae_model < r.mae_last_month
