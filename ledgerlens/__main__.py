@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import audit_jobs, ledger_jobs, model_jobs, monthly_jobs, network_jobs
+from .plans import audit_jobs, ledger_jobs, model_jobs, monthly_jobs, network_jobs, operator_jobs
 from .session import get_session
 from .sources.sinks import write_parquet
 from .streaming import turnover
@@ -55,6 +55,14 @@ JOBS.update({name: getattr(monthly_jobs, f"{name}_job") for name in (
     "owner_withdrawals", "loans_issued")})
 
 
+# And every building block on its own.
+JOBS.update({name: getattr(operator_jobs, name) for name in (
+    "table_scan", "parquet_sink", "external_table", "daily_normalise", "join_accounts",
+    "join_postings", "join_payments", "known_entities", "lookup_branch", "lookup_payment_type",
+    "lookup_currency", "value_distribution", "activity_gap", "gap_distribution",
+    "monthly_totals", "composite_totals", "top_day_share", "tail_gap", "monthly_ratios")})
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))

@@ -9,6 +9,7 @@ import pytest
 from conftest import data_dir
 from ledgerlens.plans import audit_jobs, audit_sql, ledger_jobs, ledger_sql, monthly_jobs as mj
 from ledgerlens.plans import monthly_sql as msql, network_jobs, network_sql
+from ledgerlens.plans import operator_jobs as ops, operator_sql as osql
 from oracle import compare, duckdb_result
 
 PAIRS = {
@@ -74,6 +75,25 @@ PAIRS = {
                                         network_sql.APPROX_PEER_REVENUE_PERCENTILES_SQL),
     "counterparty_groups": (network_jobs.counterparty_groups, network_sql.COUNTERPARTY_GROUPS_SQL),
     "payer_concentration": (network_jobs.payer_concentration, network_sql.PAYER_CONCENTRATION_SQL),
+    "table_scan": (ops.table_scan, osql.TABLE_SCAN_SQL),
+    "parquet_sink": (ops.parquet_sink, osql.PARQUET_SINK_SQL),
+    "external_table": (ops.external_table, osql.EXTERNAL_TABLE_SQL),
+    "daily_normalise": (ops.daily_normalise, osql.DAILY_NORMALISE_SQL),
+    "join_accounts": (ops.join_accounts, osql.JOIN_ACCOUNTS_SQL),
+    "join_postings": (ops.join_postings, osql.JOIN_POSTINGS_SQL),
+    "join_payments": (ops.join_payments, osql.JOIN_PAYMENTS_SQL),
+    "known_entities": (ops.known_entities, osql.KNOWN_ENTITIES_SQL),
+    "lookup_branch": (ops.lookup_branch, osql.LOOKUP_BRANCH_SQL),
+    "lookup_payment_type": (ops.lookup_payment_type, osql.LOOKUP_PAYMENT_TYPE_SQL),
+    "lookup_currency": (ops.lookup_currency, osql.LOOKUP_CURRENCY_SQL),
+    "value_distribution": (ops.value_distribution, osql.VALUE_DISTRIBUTION_SQL),
+    "activity_gap": (ops.activity_gap, osql.ACTIVITY_GAP_SQL),
+    "gap_distribution": (ops.gap_distribution, osql.GAP_DISTRIBUTION_SQL),
+    "monthly_totals": (ops.monthly_totals, osql.MONTHLY_TOTALS_SQL),
+    "composite_totals": (ops.composite_totals, osql.COMPOSITE_TOTALS_SQL),
+    "top_day_share": (ops.top_day_share, osql.TOP_DAY_SHARE_SQL),
+    "tail_gap": (ops.tail_gap, osql.TAIL_GAP_SQL),
+    "monthly_ratios": (ops.monthly_ratios, osql.MONTHLY_RATIOS_SQL),
 }
 
 
