@@ -9,7 +9,7 @@ import pytest
 from conftest import data_dir
 from ledgerlens.plans import audit_jobs, audit_sql, ledger_jobs, ledger_sql, monthly_jobs as mj
 from ledgerlens.plans import monthly_sql as msql, network_jobs, network_sql
-from ledgerlens.plans import operator_jobs as ops, operator_sql as osql
+from ledgerlens.plans import operator_jobs as ops, operator_sql as osql, report_sql
 from oracle import compare, duckdb_result
 
 PAIRS = {
@@ -75,6 +75,8 @@ PAIRS = {
                                         network_sql.APPROX_PEER_REVENUE_PERCENTILES_SQL),
     "counterparty_groups": (network_jobs.counterparty_groups, network_sql.COUNTERPARTY_GROUPS_SQL),
     "payer_concentration": (network_jobs.payer_concentration, network_sql.PAYER_CONCENTRATION_SQL),
+    "feature_report": (mj.feature_report_job, report_sql.FEATURE_REPORT_SQL),
+    "feature_report_extended": (mj.feature_report_extended_job, report_sql.FEATURE_REPORT_EXTENDED_SQL),
     "table_scan": (ops.table_scan, osql.TABLE_SCAN_SQL),
     "parquet_sink": (ops.parquet_sink, osql.PARQUET_SINK_SQL),
     "external_table": (ops.external_table, osql.EXTERNAL_TABLE_SQL),
