@@ -6,7 +6,9 @@ panel and the history extent, and the published columns are picked in order.
 
 from __future__ import annotations
 
+from ..sources.tables import DAILY_MEASURES
 from . import monthly_sql as m
+from .ledger_sql import DAILY_FLOWS_FROM_LEDGER_SQL
 from .report import EXTENDED_COLUMNS, REPORT_COLUMNS
 
 _HISTORY = """
@@ -67,3 +69,11 @@ def _compose(parts: dict[str, str], columns: tuple[str, ...]) -> str:
 FEATURE_REPORT_SQL = _compose(_PARTS, REPORT_COLUMNS)
 FEATURE_REPORT_EXTENDED_SQL = _compose({**_PARTS, **_EXTENDED_PARTS},
                                        REPORT_COLUMNS + EXTENDED_COLUMNS)
+
+# The whole chain: the categorised daily flows stand in for the raw daily table.
+LEDGER_TO_REPORT_SQL = (
+    "WITH daily_flows AS (SELECT inn, CAST(DT AS VARCHAR) AS pre_DT, "
+    "CAST(cutoff AS VARCHAR) AS pre_cutoff, "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in DAILY_MEASURES)
+    + f" FROM ({DAILY_FLOWS_FROM_LEDGER_SQL}) flows)\nSELECT * FROM ({FEATURE_REPORT_SQL}) report\n"
+)

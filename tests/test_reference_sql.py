@@ -77,6 +77,7 @@ PAIRS = {
     "payer_concentration": (network_jobs.payer_concentration, network_sql.PAYER_CONCENTRATION_SQL),
     "feature_report": (mj.feature_report_job, report_sql.FEATURE_REPORT_SQL),
     "feature_report_extended": (mj.feature_report_extended_job, report_sql.FEATURE_REPORT_EXTENDED_SQL),
+    "ledger_to_report": (ledger_jobs.ledger_to_report, report_sql.LEDGER_TO_REPORT_SQL),
     "table_scan": (ops.table_scan, osql.TABLE_SCAN_SQL),
     "parquet_sink": (ops.parquet_sink, osql.PARQUET_SINK_SQL),
     "external_table": (ops.external_table, osql.EXTERNAL_TABLE_SQL),
