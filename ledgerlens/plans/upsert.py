@@ -5,7 +5,8 @@ previous revenue day crosses month boundaries), so the store keeps the
 daily rows as well as the panel.  A merge:
 
 1. writes the delivery's usable daily rows to a fresh folder
-   (``daily/delivery=<id>/attempt=<run>``);
+   (``daily/delivery=<id>/attempt=<run>``), partitioned by a hash bucket of
+   the company;
 2. recomputes, from the committed daily rows of the companies the delivery
    touches plus the new ones, every month of those companies (a new day
    changes its own month and, through the gaps, later ones; recomputing the
@@ -19,8 +20,9 @@ Only committed attempts count, and for each delivery only its latest
 committed attempt, so a stop at any step leaves the previous panel current
 and running the merge again (or twice) leaves the same table.  Nothing is
 ever overwritten or deleted.  Only companies in the delivery are read back,
-through a semi-join, so a merge costs in proportion to the companies it
-touches, not to the whole history.
+after pruning the stored files to the touched buckets, so reading history
+costs in proportion to the companies a delivery touches, not to the whole
+history.
 """
 
 from __future__ import annotations
@@ -37,6 +39,14 @@ from ..sources.sinks import run_id, write_parquet
 from ..sources.tables import DAILY_MEASURES
 
 _ID = re.compile(r"^[A-Za-z0-9_-]+$")
+# Stored daily rows are partitioned by a hash bucket of the company, so a
+# merge reads back only the buckets of the companies it touches.
+BUCKET = "inn_bucket"
+BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(F.col("inn")), F.lit(BUCKETS)).cast("int")
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -104,15 +114,19 @@ def merge_delivery(spark: SparkSession, root: str, raw_delivery: DataFrame,
     attempt = run_id()
     good, _ = normalise_daily(raw_delivery)
     daily_path = os.path.join(paths["daily"], f"delivery={delivery_id}", f"attempt={attempt}")
-    write_parquet(good, daily_path)
+    write_parquet(good.withColumn(BUCKET, _bucket()), daily_path, partition_by=[BUCKET])
 
     new_rows = spark.read.parquet(daily_path)
-    touched = known_daily(new_rows).select("inn").distinct()
+    touched = known_daily(new_rows).select("inn", BUCKET).distinct()
     earlier = _committed_daily(spark, root, exclude=delivery_id)
     history = new_rows if earlier is None else earlier.unionByName(new_rows)
-    history = history.join(touched, "inn", "left_semi")
+    # At most BUCKETS small numbers: the stored buckets the delivery touches.
+    # Filtering on them prunes every other bucket's files at the scan.
+    buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+    history = (history.where(F.col(BUCKET).isin(buckets))
+               .join(touched, ["inn", BUCKET], "left_semi").drop(BUCKET))
     recomputed = publishable_panel(monthly_panel(history))
-    kept = current_panel(spark, root).join(touched, "inn", "left_anti")
+    kept = current_panel(spark, root).join(touched.select("inn"), "inn", "left_anti")
     merged = kept.unionByName(recomputed.select(*PANEL_COLUMNS))
 
     latest = _latest_commit(spark, root)
