@@ -18,8 +18,11 @@ EPS = 0.1
 
 
 def round_half_up(col: Column, places: int) -> Column:
-    """Round half away from zero to ``places`` decimals, returning a double."""
-    return F.round(col.cast("decimal(38,6)"), places).cast("double")
+    """Round half away from zero to ``places`` decimals, returning a double.
+
+    A value no decimal can hold (NaN, infinity, beyond 10^32) gives NULL.
+    """
+    return F.round(col.try_cast("decimal(38,6)"), places).cast("double")
 
 
 def comparable(col: Column) -> Column:
@@ -30,7 +33,7 @@ def comparable(col: Column) -> Column:
     order Spark happened to add the rows in; at six places that noise is
     gone, so a comparison gives the same answer on every plan.
     """
-    return col.cast("decimal(38,6)")
+    return col.try_cast("decimal(38,6)")
 
 
 def maybe_round(col: Column, places: int | None) -> Column:
