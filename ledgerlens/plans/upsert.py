@@ -12,9 +12,11 @@ daily rows as well as the panel.  A merge:
    changes its own month and, through the gaps, later ones; recomputing the
    company's whole, bounded history stays right even when a row's month
    label disagrees with its day);
-3. writes the merged panel - the current panel without those companies,
-   plus their recomputed months - to a fresh folder, and only then appends
-   a line to the manifest, which is the commit point.
+3. rewrites only the panel buckets the delivery touches - their current
+   rows without those companies, plus the companies' recomputed months -
+   into a fresh folder, and only then appends a line to the manifest, which
+   is the commit point.  A bucket's current rows live in the latest merge
+   that wrote it.
 
 Only committed attempts count, and for each delivery only its latest
 committed attempt, so a stop at any step leaves the previous panel current
@@ -73,10 +75,22 @@ def _latest_commit(spark: SparkSession, root: str):
     return manifest.orderBy(F.col("seq").desc()).first()
 
 
-def current_panel_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest committed panel, or None before the first merge."""
-    latest = _latest_commit(spark, root)
-    return latest["panel_path"] if latest else None
+def _bucket_paths(spark: SparkSession, root: str,
+                  buckets: list[int] | None = None) -> list[str]:
+    """Folders holding the current panel rows of ``buckets`` (all buckets by default).
+
+    Each merge writes only the buckets it touched; a bucket's current rows
+    are in the latest committed merge that wrote it.  At most ``BUCKETS``
+    short paths come back to the driver.
+    """
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return []
+    latest = (manifest.select("seq", "panel_path", F.explode("buckets").alias("b"))
+              .groupBy("b").agg(F.max_by("panel_path", "seq").alias("p")))
+    if buckets is not None:
+        latest = latest.where(F.col("b").isin(buckets))
+    return [os.path.join(r["p"], f"{BUCKET}={r['b']}") for r in latest.collect()]
 
 
 def _empty_panel(spark: SparkSession) -> DataFrame:
@@ -85,12 +99,12 @@ def _empty_panel(spark: SparkSession) -> DataFrame:
     return publishable_panel(monthly_panel(empty))
 
 
-def current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The stored monthly panel (empty before the first merge)."""
-    path = current_panel_path(spark, root)
-    if path is None:
+def current_panel(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The stored monthly panel, or the part of it in ``buckets`` (empty before any merge)."""
+    paths = _bucket_paths(spark, root, buckets)
+    if not paths:
         return _empty_panel(spark)
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return spark.read.parquet(*paths).select(*PANEL_COLUMNS)
 
 
 def _committed_daily(spark: SparkSession, root: str, exclude: str) -> DataFrame | None:
@@ -126,14 +140,16 @@ def merge_delivery(spark: SparkSession, root: str, raw_delivery: DataFrame,
     history = (history.where(F.col(BUCKET).isin(buckets))
                .join(touched, ["inn", BUCKET], "left_semi").drop(BUCKET))
     recomputed = publishable_panel(monthly_panel(history))
-    kept = current_panel(spark, root).join(touched.select("inn"), "inn", "left_anti")
-    merged = kept.unionByName(recomputed.select(*PANEL_COLUMNS))
+    # Only the touched buckets are rewritten; the others stay where they are.
+    kept = current_panel(spark, root, buckets).join(touched.select("inn"), "inn", "left_anti")
+    merged = kept.unionByName(recomputed.select(*PANEL_COLUMNS)).withColumn(BUCKET, _bucket())
 
     latest = _latest_commit(spark, root)
     seq = 1 if latest is None else latest["seq"] + 1
     panel_path = os.path.join(paths["panel"], f"seq={seq}-{attempt}")
-    write_parquet(merged, panel_path)
-    entry = spark.createDataFrame([(seq, delivery_id, daily_path, panel_path)],
-                                  "seq long, delivery_id string, daily_path string, panel_path string")
+    write_parquet(merged, panel_path, partition_by=[BUCKET])
+    entry = spark.createDataFrame(
+        [(seq, delivery_id, daily_path, panel_path, sorted(buckets))],
+        "seq long, delivery_id string, daily_path string, panel_path string, buckets array<int>")
     entry.write.mode("append").parquet(paths["manifest"])
-    return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
+    return current_panel(spark, root)

@@ -90,3 +90,16 @@ def test_daily_flow_stream_ends_equal_to_the_batch_job(spark, scratch):
     base = data_dir("sf0.001")
     streamed = ledger_stream_daily_flows(spark, base, os.path.join(scratch, "flows"))
     assert not compare(streamed, daily_flows_frame(spark, base).toPandas())
+
+
+def test_a_small_delivery_rewrites_only_its_bucket(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "daily_flows")
+    one = raw.where(F.col("inn").isNotNull()).select("inn").first()[0]
+    rest, late = raw.where((F.col("inn") != one) | F.col("inn").isNull()), raw.where(F.col("inn") == one)
+    root = os.path.join(scratch, "store")
+    merge_delivery(spark, root, rest, "bulk")
+    merge_delivery(spark, root, late, "one-company")
+    manifest = spark.read.parquet(os.path.join(root, "manifest")).orderBy("seq").collect()
+    assert len(manifest[-1].buckets) == 1
+    expected = publishable_panel(monthly_panel(normalise_daily(raw)[0]))
+    assert not compare(current_panel(spark, root), expected.toPandas())
