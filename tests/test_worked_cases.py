@@ -160,3 +160,22 @@ def test_copies_count_as_rows_in_distributions_and_sums(spark):
     row = monthly_panel(tripled).collect()[0]
     assert row.sal == 50.0
     assert row.sal_90 == round(20.0 / (50.0 + 0.4), 2)
+
+
+def test_literal_profile_keeps_the_original_formulas(spark):
+    from ledgerlens.plans import families as fam
+    days = [{"inn": "A", "DT": dt.date(2017, 3, 1), "cutoff": MARCH, "sal": 100.0,
+             "selfcost": 10.0, "transport": 5.0, "rental": 2.0,
+             "tax_profit": 3.0, "tax_simp": 4.0, "tax_unit": 7.0}]
+    daily = _daily(spark, days)
+    corrected = monthly_panel(daily).collect()[0]
+    literal = monthly_panel(daily, "literal").collect()[0]
+    assert corrected.tax_inc == 14.0                 # unit + simplified + profit
+    assert literal.tax_inc == 17.0                   # profit counted twice
+    panel = monthly_panel(daily)
+    simp = apply_steps(panel, fam.simplified_tax("literal")).collect()[0]
+    assert simp.taxsimp_avg_1_6 == 7.0               # read from the unified tax
+    margin_c = apply_steps(panel, fam.profit_margin("corrected")).collect()[0]
+    margin_l = apply_steps(panel, fam.profit_margin("literal")).collect()[0]
+    assert margin_c.profit_r_1_6 == round((100 - 10 - 5 - 2) / 100.1, 2)
+    assert margin_l.profit_r_1_6 == round((100 - 10 + 5 + 2) / 100.1, 2)
