@@ -127,3 +127,31 @@ def test_literal_branch_key_matches_on_the_currency_id(spark):
                 for r in spark.read.parquet(os.path.join(base, "branches.parquet")).collect()}
     for r in literal.select("currency_id", "branch_code").distinct().collect():
         assert branches[r.currency_id] == r.branch_code
+
+
+def test_late_postings_count_once_and_exactly_a_day_is_not_late(spark, scratch):
+    from ledgerlens.plans.audit_jobs import late_posting_audit
+    base = os.path.join(scratch, "tables")
+    t = TS
+    postings = [  # posting_id, ledger_id, payment_id, is_debit, booked_at, loaded_at
+        (1, 10, 100, True, t(2017, 3, 1, 9), t(2017, 3, 2, 9)),          # exactly 24 h: on time
+        (2, 10, 101, True, t(2017, 3, 1, 9), t(2017, 3, 4, 10)),         # 3 days 1 hour late
+        (2, 10, 101, True, t(2017, 3, 1, 9), t(2017, 3, 4, 10)),         # repeated delivery
+        (3, 11, 102, False, t(2017, 3, 5, 9), t(2017, 3, 5, 9)),         # owner has no inn
+        (4, 12, 103, False, t(2017, 4, 1, 0), t(2017, 4, 1, 1)),         # account unknown
+    ]
+    schema = ("posting_id bigint, ledger_id bigint, payment_id bigint, is_debit boolean, "
+              "booked_at timestamp_ntz, loaded_at timestamp_ntz")
+    spark.createDataFrame(postings, schema).write.parquet(os.path.join(base, "postings.parquet"))
+    spark.createDataFrame([(10, 1, 1, "A1", t(2015, 1, 1), None), (11, 2, 1, "A2", t(2015, 1, 1), None)],
+                          "ledger_id bigint, client_id bigint, currency_id int, account_number string, "
+                          "opened_at timestamp_ntz, closed_at timestamp_ntz") \
+        .write.parquet(os.path.join(base, "accounts.parquet"))
+    spark.createDataFrame([(1, "7700000001", None, "A", dt.date(2010, 1, 1), 1),
+                           (2, None, None, "B", dt.date(2010, 1, 1), 1)],
+                          "client_id bigint, inn string, kpp string, short_name string, "
+                          "registered_on date, branch_id int") \
+        .write.parquet(os.path.join(base, "companies.parquet"))
+    rows = late_posting_audit(spark, base).collect()
+    assert [(r.inn, r.month, r.postings, r.late_postings, r.max_delay_days) for r in rows] == [
+        ("7700000001", dt.date(2017, 3, 1), 2, 1, 3)]
