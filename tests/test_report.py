@@ -91,3 +91,11 @@ def test_odd_tables_run_through_the_report(spark):
     good, bad = normalise_daily(raw)
     assert good.count() + bad.count() == raw.count()
     assert feature_report(good).count() > 0
+
+
+def test_companies_do_not_affect_each_other(spark):
+    daily = load_daily(spark, data_dir("sf0.001"))
+    one = daily.where(F.col("inn").isNotNull()).select("inn").first()[0]
+    alone = feature_report(daily.where(F.col("inn") == one)).orderBy("cutoff_s").collect()
+    within = feature_report(daily).where(F.col("inn") == one).orderBy("cutoff_s").collect()
+    assert alone == within and len(alone) > 0
