@@ -94,11 +94,6 @@ def rolling_min(x: str | Column, h: Horizon) -> Column:
     return F.min(_c(x)).over(h.frame())
 
 
-def rolling_max(x: str | Column, h: Horizon) -> Column:
-    """Largest value over the horizon."""
-    return F.max(_c(x)).over(h.frame())
-
-
 def count_above(x: str | Column, threshold: float, h: Horizon) -> Column:
     """Months in the horizon whose value is strictly above ``threshold``.
 

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import EPS, comparable, maybe_round, ratio, round_half_up
+from ..functions.numeric import comparable, maybe_round, round_half_up
 from ..operators import rolling as R
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, H7_12, H13_24, TREND_PAIRS, TWO, Horizon, trend_name
 
@@ -400,14 +400,5 @@ def history_steps() -> list[Step]:
     ]
 
 
-def smoothed(x: str) -> Column:
-    """``x + EPS`` (the per-row smoothing of divisors)."""
-    return F.col(x) + EPS
-
-
-def plain_ratio(x: str, base: str, h: Horizon) -> Column:
-    """Unrounded ``sum(x) / sum(base + EPS)`` over ``h``."""
-    return ratio(R.rolling_sum(x, h), R.rolling_sum(smoothed(base), h))
-
-
+# Horizons of the rolling-sum job, shortest first.
 SUM_HORIZONS = (H1_3, H4_6, H1_6, H7_12, H1_12, H13_24)

@@ -78,6 +78,7 @@ def test_turnover_stream_drops_repeats_and_keeps_late_rows(spark, scratch):
     b2 = got[("B", dt.date(2017, 3, 2))]
     assert b2.debit_count == 1 and b2.debit_amount == Decimal("0.00")
     assert len(got) == 3
+    assert sorted(map(tuple, table.compact(spark).collect())) == sorted(map(tuple, got.values()))
     # A restart finds nothing new and changes nothing.
     run_to_table(daily_turnover_stream(postings_stream(spark, src, files_per_batch=1), owners,
                                        payments), table, os.path.join(scratch, "ckpt"))
