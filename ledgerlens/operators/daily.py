@@ -73,6 +73,24 @@ def expand_copies(rows: DataFrame) -> DataFrame:
             .drop("_copy", COPIES))
 
 
+def by_company(rows: DataFrame) -> DataFrame:
+    """Cluster rows by company into the session's configured number of partitions.
+
+    Every window and the monthly roll-up that follow need exactly this
+    clustering, so they reuse it without another shuffle.  The stages after
+    it evaluate hundreds of window functions per row - far more work per
+    byte than a typical stage - so the partition count is kept as
+    configured instead of letting adaptive execution merge partitions by
+    their size in bytes.  Size ``spark.sql.shuffle.partitions`` (or the
+    adaptive initial partition number) for the daily table, as for any
+    shuffle.
+    """
+    conf = rows.sparkSession.conf
+    n = (conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+         or conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(int(n), "inn")
+
+
 def distribution(x: str, keys: tuple[str, ...] = ("inn", "cutoff"),
                  weight: str | None = None) -> Column:
     """Share of the group's rows whose ``x`` is at most this row's, to 2 places.
@@ -115,7 +133,7 @@ def daily_signals(daily: DataFrame, profile: str = "corrected",
     rows = known_daily(daily)
     if keep is not None:
         rows = rows.select("inn", "DT", "cutoff", *keep)
-    rows = collapse_copies(rows)
+    rows = by_company(collapse_copies(rows))
     skip = profile != "literal"
     rows = rows.withColumn("_day", F.unix_date("DT"))
     rows = rows.withColumns({f"gap_{m}": gap_since(m, skip) for m in GAP_MEASURES})
