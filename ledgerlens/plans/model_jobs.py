@@ -23,7 +23,7 @@ from ..operators import rolling as R
 from ..operators.daily import known_daily
 from ..operators.horizons import H1_3, H1_6, H1_12, Horizon
 from ..operators.monthly import monthly_sums
-from ..sources.sinks import run_path, write_parquet
+from ..sources.sinks import ensure_checkpoint_dir, run_path, write_parquet
 from ..sources.tables import read_table
 from .families import Step, apply_steps
 from .monthly_jobs import load_daily
@@ -97,7 +97,10 @@ def default_risk_scores(applications: DataFrame, daily: DataFrame,
     ``HOLDOUT_FROM``; later ones are scored but never trained on, so they can
     measure the model honestly.  Returns ``application_id`` and ``score`` in [0, 1].
     """
-    feats = application_features(applications, daily)
+    # Fitting makes several passes (indexer, scaler, optimiser); the features
+    # are computed once and the lineage cut into the checkpoint folder.
+    ensure_checkpoint_dir(applications.sparkSession)
+    feats = application_features(applications, daily).checkpoint()
     train = feats.where(F.col("defaulted").isNotNull()
                         & (F.col("applied_on") < F.lit(HOLDOUT_FROM).cast("date")))
     stages = [
@@ -160,7 +163,8 @@ def revenue_forecast_from(monthly: DataFrame) -> DataFrame:
     Returns one row per company: its newest ``cutoff``, the ``forecast_cutoff``
     (end of the following month) and ``sal_forecast``.
     """
-    frame = forecast_frame(monthly)
+    ensure_checkpoint_dir(monthly.sparkSession)
+    frame = forecast_frame(monthly).checkpoint()
     train = frame.where(F.col("next_sal").isNotNull()).withColumn("label", _slog(F.col("next_sal")))
     assembler = VectorAssembler(inputCols=_FORECAST_FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01, maxIter=100)]).fit(train)
