@@ -2,9 +2,10 @@
 
 ``feature_report`` turns usable daily cash-flow rows into one wide row per
 company and month: the monthly values, the company's history extent and
-every feature family.  The whole report is one Spark plan with a single
-shuffle (daily rows are clustered by company once; the monthly roll-up and
-every window reuse that partitioning).
+every feature family.  The whole report is one Spark plan with two
+shuffles: one collapses exact copies of daily rows (combined map-side), one
+clusters them by company; the monthly roll-up and every window reuse that
+clustering.
 
 Profiles:
 
@@ -24,6 +25,8 @@ feed them to a model that must only see the past.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,11 +103,18 @@ _BASE_FAMILIES = tuple(n for n in fam.FAMILIES if n not in ("unified_tax", "reve
 
 def report_steps(profile: str = "corrected", extended: bool = False) -> list[Step]:
     """Every feature step of the report for the given profile."""
+    return list(_report_steps(profile, extended))
+
+
+@lru_cache(maxsize=None)
+def _report_steps(profile: str, extended: bool) -> tuple[Step, ...]:
+    # Column expressions name their inputs and bind to no DataFrame, so the
+    # few hundred of them are built once per process and shared by every run.
     names = _BASE_FAMILIES + (("unified_tax", "revenue_deviation") if extended else ())
     steps = fam.history_steps()
     for n in names:
         steps += fam.FAMILIES[n](profile)
-    return steps
+    return tuple(steps)
 
 
 def feature_report(daily: DataFrame, profile: str = "corrected",
