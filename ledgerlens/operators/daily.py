@@ -74,21 +74,22 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 
 
 def by_company(rows: DataFrame) -> DataFrame:
-    """Cluster rows by company into the session's configured number of partitions.
+    """Cluster rows by company, about two partitions per core of the cluster.
 
     Every window and the monthly roll-up that follow need exactly this
-    clustering, so they reuse it without another shuffle.  The stages after
-    it evaluate hundreds of window functions per row - far more work per
-    byte than a typical stage - so the partition count is kept as
-    configured instead of letting adaptive execution merge partitions by
-    their size in bytes.  Size ``spark.sql.shuffle.partitions`` (or the
-    adaptive initial partition number) for the daily table, as for any
-    shuffle.
+    clustering, so they reuse it without another shuffle.  Those stages
+    evaluate hundreds of window functions per row - far more work per byte
+    than a typical stage, with a fixed set-up cost per task - so they are
+    sized to the cores that run them: two tasks per core, capped by the
+    configured shuffle partitions (or the adaptive initial partition number
+    when set).  Adaptive execution would otherwise merge them by byte size
+    and leave most cores idle.
     """
-    conf = rows.sparkSession.conf
-    n = (conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-         or conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(int(n), "inn")
+    spark = rows.sparkSession
+    configured = (spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+                  or spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(int(configured), 2 * cores)), "inn")
 
 
 def distribution(x: str, keys: tuple[str, ...] = ("inn", "cutoff"),
