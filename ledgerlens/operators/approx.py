@@ -1,9 +1,12 @@
-"""Approximate aggregates: quantiles and distinct counts with mergeable sketches.
-
-Both use Spark's built-in sketches (Greenwald-Khanna quantile summaries for
-``percentile_approx``, HyperLogLog++ for ``approx_count_distinct``).  The
-sketches are combined map-side before the shuffle, so a single group holding
-a third of all rows still sends one small sketch per task, never its rows.
+"""Distribution aggregates: quantile sketches and distinct counts.
+
+Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
+and ``approx_distinct`` uses HyperLogLog++.  Both sketches are combined
+map-side before the shuffle, so a single group holding a third of all rows
+still sends one small sketch per task, never its rows.  ``distinct_count``
+counts exactly in two stages, keyed by the counted value as well, which
+suits many small groups, where a sketch's fixed register array would cost
+more than the values themselves.
 """
 
 from __future__ import annotations
