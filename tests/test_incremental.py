@@ -104,3 +104,24 @@ def test_a_small_delivery_rewrites_only_its_bucket(spark, scratch):
     assert len(manifest[-1].buckets) == 1
     expected = publishable_panel(monthly_panel(normalise_daily(raw)[0]))
     assert not compare(current_panel(spark, root), expected.toPandas())
+
+
+def test_daily_flow_stream_over_several_deliveries_matches_batch(spark, scratch):
+    from ledgerlens.plans.ledger_jobs import daily_flows_frame
+    from ledgerlens.streaming.turnover import daily_flows_stream
+    base = data_dir("sf0.001")
+    # The postings table cut into three deliveries in arrival order.
+    table = pq.read_table(os.path.join(base, "postings.parquet")).sort_by("loaded_at")
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    step = (table.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(src, f"delivery-{i}.parquet"))
+    out = ChangelogTable(os.path.join(scratch, "flows"), ["inn", "DT"])
+    stream = daily_flows_stream(spark, base, postings_stream(spark, src, files_per_batch=1))
+    run_to_table(stream, out, os.path.join(scratch, "ckpt"))
+    # One micro-batch per delivery (the last holds only postings after the period).
+    batches = [d for d in os.listdir(out.updates) if d.startswith("batch=")]
+    assert len(batches) == 3
+    got = out.read(spark).select(*stream.columns)
+    assert not compare(got, daily_flows_frame(spark, base).toPandas())
