@@ -99,3 +99,11 @@ def test_companies_do_not_affect_each_other(spark):
     alone = feature_report(daily.where(F.col("inn") == one)).orderBy("cutoff_s").collect()
     within = feature_report(daily).where(F.col("inn") == one).orderBy("cutoff_s").collect()
     assert alone == within and len(alone) > 0
+
+
+def test_literal_flags_look_only_forward(spark):
+    literal = feature_report(load_daily(spark, data_dir("sf0.001")), "literal")
+    rows = literal.select("n", "tax_profit_fl", "gap_sal_90").collect()
+    assert all((r.tax_profit_fl is None) == (r.n == 1) for r in rows)
+    # The literal long-gap default is 35/86400 of a day, never 35.
+    assert all(r.gap_sal_90 is None or r.gap_sal_90 != 35 for r in rows)
