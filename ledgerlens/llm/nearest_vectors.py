@@ -118,7 +118,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     parts = max(1, -(-n // (ranges * GROUP_ROWS)))
     candidates = placed.join(bounds, "curve").select("curve", number.cast("int").alias("range"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), "id", "embedding")
     near = F.explode(F.sequence(F.greatest(number - 1, F.lit(0)), F.least(number + 1, F.lit(ranges - 1))))
-    seeking = (seeking.join(bounds, "curve").select("curve", near.cast("int").alias("range"), "id", "embedding")
+    seeking = (seeking.join(bounds, "curve").select("curve", near.alias("range"), "id", "embedding")
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
 
     def compare(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
