@@ -146,6 +146,21 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(apply, "a long, b long")
 
 
+def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_key`` and the packed ``shingles`` of the ``wanted`` sets, each found in the text of its ``doc_id``."""
+    few = wanted.count() <= BROADCAST_IDS
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id").select("set_key", "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, shingles, first in _sets(batches):
+            own = pa.array([shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+            # An id may be repeated with another text.
+            same = pa.array(keys.to_numpy() == set_keys(shingles, first))
+            yield pa.RecordBatch.from_arrays([keys, own], ["set_key", "shingles"]).filter(same)
+
+    return stored(texts.mapInArrow(pack, "set_key long, shingles binary"), "candidate-shingles")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -167,33 +182,36 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .where("low < high").select("shingle", "set_key", "n", "step").distinct())
     postings = stored(postings, "shared-prefixes")
     first = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(postings.select("set_key").distinct().join(first, "set_key"), "candidate-sets")
-    texts = docs.select("doc_id", "text").join(
-        F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "doc_id").select("set_key", "text")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, shingles, at in _sets(batches):
-            own = pa.array([shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([keys, own], ["set_key", "shingles"])
 
-    sets = stored(texts.mapInArrow(pack, "set_key long, shingles binary").dropDuplicates(["set_key"]), "candidate-shingles")
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones of ``pairs``; only the sets that stand in a pair are made again from their texts."""
+        pairs = stored(pairs, f"{name}-pairs")
+        keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+        return stored(similar(pairs, shingles_of(docs, stored(keys.join(first, "set_key"), f"{name}-keys"))), f"{name}-links")
 
     def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs in different groups with ``met``, the prefix shingles they share, and ``needed``.
+
+        All shingles that both sets hold up to the end of the earlier prefix are
+        counted; the rest of that set must make up for what the overlap lacks.
+        """
         a = left.select("shingle", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("step").alias("step_a"), F.col("grp").alias("g_a"))
         b = right.select("shingle", F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("step").alias("step_b"), F.col("grp").alias("g_b"))
         close = f"100 * least(n_a, n_b) >= {THRESHOLD_PERCENT} * greatest(n_a, n_b)"
+        rest = "ceil({0} * n_{1} / 100) - step_{1}"
+        overlap = f"ceil({THRESHOLD_PERCENT} * (n_a + n_b) / {100 + THRESHOLD_PERCENT})"
+        needed = f"{overlap} - greatest({rest.format(THRESHOLD_PERCENT, 'a')}, {rest.format(THRESHOLD_PERCENT, 'b')})"
         return (a.join(b, "shingle").where(f"g_a < g_b and {close}").groupBy("a", "b")
-                .agg(F.count("*").alias("met"), F.min(F.least("step_a", "step_b")).alias("needed"))
-                .where("met >= needed").select("a", "b"))
+                .agg(F.count("*").alias("met"), F.min(F.expr(f"greatest(least(step_a, step_b), {needed})")).alias("needed")))
 
     alone = postings.withColumn("grp", F.col("set_key"))
     leaders = alone.groupBy("shingle").agg(F.min(F.struct("set_key", "n", "step", "grp")).alias("l")).select("shingle", "l.*")
-    links = stored(similar(candidates(leaders, alone), sets), "leader-links")
+    links = linked(candidates(leaders, alone).where("2 * met >= needed").groupBy("b").agg(F.max_by("a", "met").alias("a")).select("a", "b"), "leader")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     grouped = postings.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
     split = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
     grouped = stored(grouped.join(split, "shingle").select("shingle", "set_key", "n", "step", "grp"), "open-prefixes")
-    more = stored(similar(candidates(grouped, grouped), sets), "further-links")
+    more = linked(candidates(grouped, grouped).where("met >= needed").select("a", "b"), "further")
     groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "set_key")
     named = rows.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
     names = named.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least_id"))
