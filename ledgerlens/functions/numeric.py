@@ -1,6 +1,6 @@
 """Scalar helpers shared by every feature: rounding, safe division, dates.
 
-Rounding goes through a decimal with six places before the final half-up
+Rounding of sums and means goes through a decimal with six places before the final half-up
 rounding.  Sums of doubles carry noise in the last bits (and their order of
 summation differs between plans), so a value meant to be exactly x.xx5 may
 arrive as x.xx4999999999; the six-place step absorbs that noise and the
@@ -25,6 +25,15 @@ def round_half_up(col: Column, places: int) -> Column:
     return F.round(col.try_cast("decimal(38,6)"), places).cast("double")
 
 
+def round_ratio(col: Column, places: int) -> Column:
+    """Round a quotient half away from zero, without rounding it to six places first.
+
+    A quotient just below a half, such as 0.2349996, must stay below it.
+    Nine places still absorb the noise of the sums it was made from.
+    """
+    return F.round(col.try_cast("decimal(38,9)"), places).cast("double")
+
+
 def comparable(col: Column) -> Column:
     """``col`` at six decimal places, for comparing sums with thresholds.
 
@@ -37,8 +46,8 @@ def comparable(col: Column) -> Column:
 
 
 def maybe_round(col: Column, places: int | None) -> Column:
-    """``round_half_up`` when ``places`` is given, otherwise ``col`` unchanged."""
-    return col if places is None else round_half_up(col, places)
+    """``round_ratio`` when ``places`` is given, otherwise ``col`` unchanged."""
+    return col if places is None else round_ratio(col, places)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -74,22 +74,12 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 
 
 def by_company(rows: DataFrame) -> DataFrame:
-    """Cluster rows by company, about two partitions per core of the cluster.
+    """Cluster rows by company, in as many partitions as the session is configured for.
 
     Every window and the monthly roll-up that follow need exactly this
-    clustering, so they reuse it without another shuffle.  Those stages
-    evaluate hundreds of window functions per row - far more work per byte
-    than a typical stage, with a fixed set-up cost per task - so they are
-    sized to the cores that run them: two tasks per core, capped by the
-    configured shuffle partitions (or the adaptive initial partition number
-    when set).  Adaptive execution would otherwise merge them by byte size
-    and leave most cores idle.
+    clustering, so they reuse it without another shuffle.
     """
-    spark = rows.sparkSession
-    configured = (spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-                  or spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(1, min(int(configured), 2 * cores)), "inn")
+    return rows.repartition("inn")
 
 
 def distribution(x: str, keys: tuple[str, ...] = ("inn", "cutoff"),
@@ -111,13 +101,14 @@ def gap_since(x: str, skip_nulls: bool = True, entity: str = "inn") -> Column:
     """Days since the entity's latest earlier day with ``x > 0``, across months.
 
     Rows on the same day are not earlier.  With ``skip_nulls=False`` only the
-    immediately preceding day is looked at, so the gap is NULL unless that day
-    had ``x > 0`` (the behaviour of an unguarded ``last``).
+    immediately preceding day is looked at, so the gap is NULL unless a row of
+    that day had ``x > 0`` (the behaviour of an unguarded ``last``).
     """
     w = (Window.partitionBy(entity).orderBy("_day")
          .rangeBetween(Window.unboundedPreceding, -1))
-    positive_day = F.when(F.col(x) > 0, F.col("DT"))
-    prev = F.max(positive_day).over(w) if skip_nulls else F.last(positive_day).over(w)
+    positive_day = F.max(F.when(F.col(x) > 0, F.col("DT"))).over(w)
+    previous_day = F.max("DT").over(w)
+    prev = positive_day if skip_nulls else F.when(positive_day == previous_day, previous_day)
     return F.datediff(F.col("DT"), prev)
 
 

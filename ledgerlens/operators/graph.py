@@ -46,21 +46,25 @@ def _small_star(e: DataFrame) -> DataFrame:
     return undirected(to_min.unionByName(self_to_min), "a", "b")
 
 
+def _digest(e: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes, whatever their order."""
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "src", "dst").cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(e.agg(F.count("*"), *hashes).first())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node on an edge; the component is its smallest node."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = undirected(edges, src, dst).checkpoint()
+    before = _digest(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        # Both edge sets are distinct, so one outer join finds any difference.
-        changed = (nxt.withColumn("_new", F.lit(1))
-                   .join(e.withColumn("_old", F.lit(1)), ["src", "dst"], "full_outer")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull())
-                   .limit(1).count())
-        e = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so they are equal if their size and two sums of hashes are.
+        now = _digest(nxt)
+        e, before, changed = nxt, now, now != before
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -115,5 +119,7 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-4
         ranks = nxt.drop("prev")
         if change < stop:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -3,11 +3,9 @@
 All matches are inner equi-joins on one key: a NULL or unmatched key drops the
 row, a repeated key multiplies it, and nothing is de-duplicated afterwards.
 
-Join strategy.  The code tables (branches, payment types, currencies) are
-small by nature; they are broadcast, but only after a cheap bounded count
-proves they are (``bounded_broadcast``), and joined by a shuffle otherwise.
-Customers and accounts are dimensions that can be large, so no hint is
-given: Spark broadcasts them when its size estimate, or adaptive execution's
+Join strategy.  No hints are given.  The code tables (branches, payment types,
+currencies) are small by nature, and Spark broadcasts them by their size.
+Customers and accounts are dimensions that can be large: Spark broadcasts them when its size estimate, or adaptive execution's
 measured size, is under the broadcast threshold, and otherwise uses a
 sort-merge join whose skewed partitions (one merchant's ledger can hold a
 tenth of all postings) adaptive execution splits.  Postings and payments are
@@ -19,21 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest code table that is broadcast; larger ones are joined by a shuffle.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it provably has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_accounts(companies: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each customer with each of its accounts (customer id = account owner)."""
     return companies.join(accounts, "client_id", "inner")
@@ -51,19 +34,19 @@ def with_payments(df: DataFrame, payments: DataFrame) -> DataFrame:
 
 def with_branch(df: DataFrame, branches: DataFrame, key: str = "branch_id") -> DataFrame:
     """Add ``branch_code``, matching ``df[key]`` to the branch id."""
-    b = bounded_broadcast(branches.select(F.col("branch_id").alias("_branch_key"), "branch_code"))
+    b = branches.select(F.col("branch_id").alias("_branch_key"), "branch_code")
     return df.join(b, F.col(key) == F.col("_branch_key"), "inner").drop("_branch_key")
 
 
 def with_payment_type(df: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Add ``type_code`` (as stored) by the payment-type id."""
-    t = bounded_broadcast(payment_types.select("payment_type_id", "type_code"))
+    t = payment_types.select("payment_type_id", "type_code")
     return df.join(t, "payment_type_id", "inner")
 
 
 def with_currency(df: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add the ISO currency code by the account's currency id; amounts are not converted."""
-    c = bounded_broadcast(currencies.select("currency_id", "iso_code"))
+    c = currencies.select("currency_id", "iso_code")
     return df.join(c, "currency_id", "inner")
 
 

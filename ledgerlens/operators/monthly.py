@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import EPS, month_index, ratio, round_half_up
+from ..functions.numeric import EPS, month_index, ratio, round_half_up, round_ratio
 from ..sources.tables import DAILY_MEASURES
 from .daily import COPIES, GAP_MEASURES, daily_signals
 
@@ -69,6 +69,13 @@ def monthly_sums(daily: DataFrame, measures: tuple[str, ...] = DAILY_MEASURES) -
     )
 
 
+def monthly_sums_with_taxes(daily: DataFrame) -> DataFrame:
+    """:func:`monthly_sums` with the totals of all taxes and of taxes on income."""
+    taxes = {"tax_sum": _sum_terms("tax_oth", "tax_unit", "tax_simp", "tax_profit"),
+             "tax_inc": _sum_terms("tax_unit", "tax_simp", "tax_profit")}
+    return monthly_sums(daily.withColumns(taxes), (*DAILY_MEASURES, *taxes))
+
+
 def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
     """Roll usable daily rows up to one row per company and month.
 
@@ -89,7 +96,7 @@ def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
     smoothed_sal = F.sum(_weighted(F.col("sal") + EPS))
     for name, q in TOP_SHARES.items():
         top = F.sum(F.when(F.col("sal_dist") > q, _weighted(F.col("sal"))).otherwise(0.0))
-        aggs.append(round_half_up(ratio(top, smoothed_sal), 2).alias(name))
+        aggs.append(round_ratio(ratio(top, smoothed_sal), 2).alias(name))
     for m in GAP_MEASURES:
         dist = F.col(f"gap_{m}_dist")
         if literal:
@@ -100,7 +107,7 @@ def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
             default = F.lit(GAP_DEFAULT_DAYS)
         aggs.append(F.min(F.when(dist > 0.9, gap).otherwise(default)).alias(f"gap_{m}_90"))
     for m in RATIO_MEASURES:
-        aggs.append(round_half_up(ratio(F.sum(_weighted(F.col(m))), smoothed_sal), 2).alias(f"{m}_r"))
+        aggs.append(round_ratio(ratio(F.sum(_weighted(F.col(m))), smoothed_sal), 2).alias(f"{m}_r"))
     return (
         signals.groupBy("inn", "cutoff")
         .agg(*aggs)

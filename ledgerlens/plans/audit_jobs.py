@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.daily import parse_daily_dates
-from ..operators.ledger import bounded_broadcast
 from ..sources.tables import read_table
 
 _DAY_MICROS = 86_400 * 1_000_000
@@ -90,12 +89,10 @@ def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     payments = read_table(spark, base_dir, "payments")
     accounts = read_table(spark, base_dir, "accounts")
     companies = read_table(spark, base_dir, "companies")
-    type_ids = bounded_broadcast(read_table(spark, base_dir, "payment_types")
-                                 .select("payment_type_id").distinct()
-                                 .withColumn("_type_known", F.lit(True)))
-    branch_ids = bounded_broadcast(read_table(spark, base_dir, "branches")
-                                   .select("branch_id").distinct()
-                                   .withColumn("_branch_known", F.lit(True)))
+    type_ids = (read_table(spark, base_dir, "payment_types").select("payment_type_id").distinct()
+                .withColumn("_type_known", F.lit(True)))
+    branch_ids = (read_table(spark, base_dir, "branches").select("branch_id").distinct()
+                  .withColumn("_branch_known", F.lit(True)))
 
     copies = (postings.groupBy("posting_id")
               .agg(F.count(F.lit(1)).alias("n"), F.first("payment_id").alias("payment_id")))

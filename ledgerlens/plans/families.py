@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import comparable, maybe_round, round_half_up
+from ..functions.numeric import comparable, maybe_round, round_half_up, round_ratio
 from ..operators import rolling as R
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, H7_12, H13_24, TREND_PAIRS, TWO, Horizon, trend_name
 
@@ -164,7 +164,7 @@ REVENUE_CHANNELS = (("cashin", "cash_in"), ("acq", "acq"), ("merch", "merch"),
 
 def revenue_mix(profile: str = "corrected") -> list[Step]:
     """Six-month share of each revenue channel in smoothed revenue."""
-    return [Step(f"{name}_r_1_6", round_half_up(R.rolling_ratio(src, "sal", H1_6), 2))
+    return [Step(f"{name}_r_1_6", round_ratio(R.rolling_ratio(src, "sal", H1_6), 2))
             for name, src in REVENUE_CHANNELS]
 
 
@@ -192,9 +192,9 @@ def revenue_deviation(profile: str = "corrected") -> list[Step]:
     for tag, base, scale in (("6m", "_a6", "_a6"), ("12m", "_a12", "sal")):
         steps += [
             Step(f"sal_{tag}_dev_max",
-                 round_half_up(R.deviation_extreme("sal", base, scale, H1_6, "max"), 2), 2),
+                 round_ratio(R.deviation_extreme("sal", base, scale, H1_6, "max"), 2), 2),
             Step(f"sal_{tag}_dev_min",
-                 round_half_up(R.deviation_extreme("sal", base, scale, H1_6, "min"), 2), 2),
+                 round_ratio(R.deviation_extreme("sal", base, scale, H1_6, "min"), 2), 2),
             Step(f"sal_{tag}_dev_neg_cnt", R.count_below("sal", base, H1_6), 2),
         ]
     return steps
@@ -337,7 +337,7 @@ def profit_margin(profile: str = "corrected") -> list[Step]:
     extra = F.col("transport") + F.col("rental")
     margin = sal - cost + extra if profile == "literal" else sal - cost - extra
     steps = [_hidden("margin", margin, 0)]
-    steps += [Step(f"profit_r_{h.name}", round_half_up(R.rolling_ratio("_margin", "sal", h), 2))
+    steps += [Step(f"profit_r_{h.name}", round_ratio(R.rolling_ratio("_margin", "sal", h), 2))
               for h in TWO]
     return steps
 

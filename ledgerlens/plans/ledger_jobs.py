@@ -98,7 +98,7 @@ def categorised_ledger(spark: SparkSession, base_dir: str, staged: DataFrame | N
     """Ledger rows of known taxpayers with their payment type's trimmed codes."""
     if staged is None:
         staged = staged_ledger(spark, base_dir)
-    codes = L.bounded_broadcast(L.payment_type_codes(read_table(spark, base_dir, "payment_types")))
+    codes = L.payment_type_codes(read_table(spark, base_dir, "payment_types"))
     return (L.known_entities(staged)
             .select("inn", "is_debit", "purpose", "amount", "posted_at", "payment_type_id")
             .join(codes, "payment_type_id", "left"))

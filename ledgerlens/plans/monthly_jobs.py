@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import comparable, round_half_up
+from ..functions.numeric import comparable, round_half_up, round_ratio
 from ..operators import rolling as R
 from ..operators.daily import daily_signals, expand_copies, normalise_daily
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, TREND_PAIRS, TWO
-from ..operators.monthly import monthly_panel, monthly_sums, publishable_panel
+from ..operators.monthly import monthly_panel, monthly_sums, monthly_sums_with_taxes, publishable_panel
 from ..sources.sinks import publish, run_path, write_parquet
 from ..sources.tables import read_table
 from . import families as fam
@@ -67,7 +67,11 @@ def _sums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _family(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return apply_steps(_monthly(spark, base_dir), fam.FAMILIES[name]("corrected"))
+    """One family's columns; only the two that describe days within a month need the whole panel."""
+    daily = load_daily(spark, base_dir)
+    by_day = name in ("revenue_concentration", "revenue_regularity")
+    months = monthly_panel(daily) if by_day else monthly_sums_with_taxes(daily)
+    return apply_steps(months, fam.FAMILIES[name]("corrected"))
 
 
 # ------------------------------------------------------------------ generic operators
@@ -315,7 +319,7 @@ def latest_company_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
         Step("n", R.recency_rank()),
         Step("months", R.history_count()),
         Step("sal_sum_1_12", round_half_up(R.rolling_sum("sal", H1_12), 2)),
-        Step("sal_tr_13_46", round_half_up(R.trend("sal", H1_3, H4_6), 2)),
+        Step("sal_tr_13_46", round_ratio(R.trend("sal", H1_3, H4_6), 2)),
         Step("pentax_cnt_1_12", R.count_above("pen_tax", 0, H1_12)),
         Step("ispoln_cnt_1_12", R.count_above("ispoln", 0, H1_12)),
         Step("del_repay_cnt_1_12", R.count_above("lo_del_repay", 0, H1_12)),

@@ -101,17 +101,17 @@ SELECT inn, cutoff, CAST(month(cutoff) AS INTEGER) AS mth,
   sum(tax_oth + tax_unit + tax_simp + tax_profit) AS tax_sum,
   sum(tax_unit + tax_simp + tax_profit) AS tax_inc,
   CAST(round(CAST(sum(CASE WHEN sal_dist > 0.9 THEN sal ELSE 0 END)
-        / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS sal_90,
+        / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS sal_90,
   CAST(round(CAST(sum(CASE WHEN sal_dist > 0.95 THEN sal ELSE 0 END)
-        / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS sal_95,
+        / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS sal_95,
   CAST(min(CASE WHEN gap_sal_dist > 0.9 THEN gap_sal ELSE 35 END) AS INTEGER) AS gap_sal_90,
   CAST(min(CASE WHEN gap_sal_nonc_dist > 0.9 THEN gap_sal_nonc ELSE 35 END) AS INTEGER) AS gap_sal_nonc_90,
   CAST(min(CASE WHEN gap_sal_rec_dist > 0.9 THEN gap_sal_rec ELSE 35 END) AS INTEGER) AS gap_sal_rec_90,
-  CAST(round(CAST(sum(cashout) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS cashout_r,
-  CAST(round(CAST(sum(lo_adv_cash) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS lo_adv_cash_r,
-  CAST(round(CAST(sum(onacc_cash) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS onacc_cash_r,
-  CAST(round(CAST(sum(onacc) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS onacc_r,
-  CAST(round(CAST(sum(onacc_back) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,6)), 2) AS DOUBLE) AS onacc_back_r
+  CAST(round(CAST(sum(cashout) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS cashout_r,
+  CAST(round(CAST(sum(lo_adv_cash) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS lo_adv_cash_r,
+  CAST(round(CAST(sum(onacc_cash) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS onacc_cash_r,
+  CAST(round(CAST(sum(onacc) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS onacc_r,
+  CAST(round(CAST(sum(onacc_back) / NULLIF(sum(sal + 0.1), 0) AS DECIMAL(38,9)), 2) AS DOUBLE) AS onacc_back_r
 FROM sig GROUP BY inn, cutoff
 """
 
@@ -128,7 +128,8 @@ F7_12, F1_12, F13_24 = _frame(7, 12), _frame(1, 12), _frame(13, 24)
 
 
 def _r(expr: str, places: int) -> str:
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,6)), {places}) AS DOUBLE)"
+    digits = 9 if "/" in expr else 6  # quotients must not be rounded twice
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,{digits})), {places}) AS DOUBLE)"
 
 
 RECENCY_RANK_SQL = "WITH" + _MONTHLY + """

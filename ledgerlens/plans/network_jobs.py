@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import ratio, round_half_up
+from ..functions.numeric import ratio, round_half_up, round_ratio
 from ..operators.approx import approx_quantile, distinct_count
 from ..operators.daily import known_daily
 from ..operators.graph import connected_components, pagerank
@@ -105,5 +105,5 @@ def payer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     received = F.col("received").cast("double")
     return per_payee.select(
         "payee_client_id", "month", "payers", "received",
-        round_half_up(ratio(F.col("top_paid"), received), 4).alias("top_payer_share"),
-        round_half_up(ratio(F.col("sum_sq"), received * received), 4).alias("hhi"))
+        round_ratio(ratio(F.col("top_paid"), received), 4).alias("top_payer_share"),
+        round_ratio(ratio(F.col("sum_sq"), received * received), 4).alias("hhi"))

@@ -6,10 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (partition coalescing and
 # skew-join splitting at run time), UTC as the session zone so dates never
-# shift, and no web UI.
+# shift, and no web UI.  The report's window stages do far more work per byte
+# than a typical stage, so small partitions are worth a task of their own.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

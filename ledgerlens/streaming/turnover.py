@@ -14,15 +14,14 @@ restart from the checkpoint neither loses nor double-counts postings.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.categorise import daily_flows, load_rules
-from ..operators.ledger import bounded_broadcast, payment_type_codes
-from ..sources.sinks import work_path
+from ..operators.ledger import payment_type_codes
+from ..sources.sinks import run_path
 from ..sources.tables import SCHEMAS, between_times, read_table, table_path
 from .changelog import ChangelogTable
 
@@ -97,16 +96,6 @@ def daily_turnover_stream(postings: DataFrame, owners: DataFrame, payments: Data
                       "last_loaded_at")
 
 
-# Version of the checkpoint and result layout; a new layout starts new state.
-STATE_LAYOUT = "v2"
-
-
-def _default_root(spark: SparkSession, job: str, base_dir: str) -> str:
-    """Per-source state folder: rerunning on the same tables resumes, others start fresh."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "streams", STATE_LAYOUT, job, tag)
-
-
 def run_to_table(stream: DataFrame, table: ChangelogTable, checkpoint: str,
                  available_now: bool = True):
     """Run ``stream`` in update mode into ``table``; waits when ``available_now``."""
@@ -125,9 +114,9 @@ def postings_stream_turnover(spark: SparkSession, base_dir: str, root: str | Non
     """Run the turnover stream over the postings table and return the current result.
 
     ``root`` holds the checkpoint and the result table; a second run with the
-    same ``root`` resumes where the first stopped.
+    same ``root`` resumes where the first stopped.  Without it every run starts afresh.
     """
-    root = root or _default_root(spark, "postings_turnover", base_dir)
+    root = root or run_path(spark, "streams", "postings_turnover")
     table = ChangelogTable(os.path.join(root, "table"), ["inn", "day"])
     stream = daily_turnover_stream(
         postings_stream(spark, table_path(base_dir, "postings"), files_per_batch),
@@ -146,7 +135,7 @@ def daily_flows_stream(spark: SparkSession, base_dir: str, postings: DataFrame)
               .join(_owners(spark, base_dir), "ledger_id")
               .join(read_table(spark, base_dir, "payments").select(
                   "payment_id", "purpose", "amount", "payment_type_id", "posted_at"), "payment_id")
-              .join(bounded_broadcast(payment_type_codes(read_table(spark, base_dir, "payment_types"))),
+              .join(payment_type_codes(read_table(spark, base_dir, "payment_types")),
                     "payment_type_id", "left"))
     return daily_flows(ledger, load_rules(read_table(spark, base_dir, "flow_rules")))
 
@@ -154,7 +143,7 @@ def daily_flows_stream(spark: SparkSession, base_dir: str, postings: DataFrame)
 def ledger_stream_daily_flows(spark: SparkSession, base_dir: str, root: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     """Run the categorised daily-flow stream over the postings table; return the result."""
-    root = root or _default_root(spark, "ledger_daily_flows", base_dir)
+    root = root or run_path(spark, "streams", "ledger_daily_flows")
     table = ChangelogTable(os.path.join(root, "table"), ["inn", "DT"])
     stream = daily_flows_stream(
         spark, base_dir, postings_stream(spark, table_path(base_dir, "postings"), files_per_batch))

@@ -13,16 +13,10 @@ import pytest
 from ledgerlens.session import get_session
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ledgerlens-tests-")}
     session = get_session("local[4]", "ledgerlens-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from sample_tables import data_dir
 from ledgerlens.__main__ import JOBS, main
 
 

@@ -10,13 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_tables import data_dir
 from ledgerlens.operators.monthly import monthly_panel, publishable_panel
 from ledgerlens.operators.daily import normalise_daily
 from ledgerlens.plans.upsert import current_panel, merge_delivery
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.changelog import ChangelogTable
-from ledgerlens.streaming.turnover import daily_turnover_stream, postings_stream, run_to_table
+from ledgerlens.streaming.turnover import (
+    daily_turnover_stream, postings_stream, postings_stream_turnover, run_to_table,
+)
 from oracle import compare
 
 
@@ -146,3 +148,22 @@ def test_turnover_stream_over_arrival_ordered_deliveries_keeps_late_rows(spark,
     run_to_table(stream, out, os.path.join(scratch, "ckpt"))
     assert not compare(out.read(spark).select(*stream.columns),
                        duckdb_result(POSTINGS_STREAM_TURNOVER_SQL, base))
+
+
+def test_a_new_run_sees_a_replaced_postings_table(spark, scratch):
+    base = data_dir("sf0.001")
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in ("companies", "accounts", "payments"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    postings = os.path.join(folder, "postings.parquet")
+    counts = []
+    for share in (base, None):
+        if share:
+            os.symlink(os.path.join(base, "postings.parquet"), postings)
+        else:
+            os.unlink(postings)
+            read_table(spark, base, "postings").where("posting_id % 4 = 0").write.parquet(postings)
+        result = postings_stream_turnover(spark, folder)
+        counts.append(sum(r.debit_count + r.credit_count for r in result.collect()))
+    assert 0 < counts[1] < counts[0] / 2

@@ -38,14 +38,6 @@ def test_lookups_are_inner_and_repeat_listed_codes(spark):
         (1, "05", "0001"), (1, "05", "0001")]
 
 
-def test_bounded_broadcast_only_hints_small_tables(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in small.join(L.bounded_broadcast(small, 100), "id")._jdf.queryExecution() \
-        .analyzed().toString().lower()
-    assert L.bounded_broadcast(big, 100) is big
-
-
 def _rules(spark):
     rows = [(1, "to_c", "C", None, None), (3, "sal", "C", None, "оплат"),
             (4, "sal", "C", None, "выручк"), (6, "cash_in", "C", "04", None),
@@ -95,7 +87,7 @@ def test_publish_points_the_table_at_each_new_copy(spark, scratch):
 
 
 def test_whole_chain_report_equals_report_over_categorised_flows(spark):
-    from conftest import data_dir
+    from sample_tables import data_dir
     from ledgerlens.plans.ledger_jobs import daily_flows_frame, ledger_to_report
     from ledgerlens.plans.report import feature_report
     from ledgerlens.sources.tables import DAILY_MEASURES
@@ -115,7 +107,7 @@ def test_whole_chain_report_equals_report_over_categorised_flows(spark):
 
 
 def test_literal_branch_key_matches_on_the_currency_id(spark):
-    from conftest import data_dir
+    from sample_tables import data_dir
     from ledgerlens.plans.ledger_jobs import enrich_ledger, staged_ledger
     base = data_dir("sf0.001")
     staged = staged_ledger(spark, base)

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_tables import data_dir
 from ledgerlens.plans.model_jobs import application_features, default_risk_scores, revenue_forecast
 from ledgerlens.plans.monthly_jobs import load_daily
 from ledgerlens.sources.tables import read_table

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from sample_tables import data_dir
 from ledgerlens.plans import audit_jobs, audit_sql, ledger_jobs, ledger_sql, monthly_jobs as mj
 from ledgerlens.plans import monthly_sql as msql, network_jobs, network_sql
 from ledgerlens.plans import operator_jobs as ops, operator_sql as osql, report_sql

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_tables import data_dir
 from ledgerlens.operators.daily import normalise_daily
 from ledgerlens.plans.families import Step, apply_steps
 from ledgerlens.plans.monthly_jobs import load_daily, rolling_sum_job

@@ -179,3 +179,23 @@ def test_literal_profile_keeps_the_original_formulas(spark):
     margin_l = apply_steps(panel, fam.profit_margin("literal")).collect()[0]
     assert margin_c.profit_r_1_6 == round((100 - 10 - 5 - 2) / 100.1, 2)
     assert margin_l.profit_r_1_6 == round((100 - 10 + 5 + 2) / 100.1, 2)
+
+
+def test_quotients_are_rounded_once_and_sums_absorb_noise(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions.numeric import round_half_up, round_ratio
+    row = spark.range(1).select(round_ratio(F.lit(0.2349996), 2).alias("ratio"), round_half_up(F.lit(2.67499999999), 2).alias("mean")).first()
+    assert (row.ratio, row.mean) == (0.23, 2.68)
+
+
+def test_gap_looks_at_all_rows_of_the_day_before(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.daily import gap_since
+    rows = [("a", "2016-06-01", 5.0), ("a", "2016-06-01", 0.0), ("a", "2016-06-03", 1.0)]
+    for order in (rows, rows[::-1]):
+        days = spark.createDataFrame(order, "inn string, day string, sal double").select(
+            "inn", F.to_date("day").alias("DT"), "sal").withColumn("_day", F.datediff("DT", F.lit("2016-01-01")))
+        gaps = days.select("DT", gap_since("sal", skip_nulls=False).alias("gap")).where("gap is not null").collect()
+        assert [r.gap for r in gaps] == [2]
