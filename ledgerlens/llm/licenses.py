@@ -80,7 +80,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, passages: dict[
              .select("doc_id", "text_key", F.posexplode(F.arrays_zip("w0", "w1", "w2")).alias("at", "gram"))
              .select("doc_id", "text_key", "at", "gram.*").withColumn("hash", F.xxhash64("w0", "w1", "w2")))
     places = templates.withColumn("hash", F.xxhash64("w0", "w1", "w2"))
-    hits = (grams.join(places, ["hash", "w0", "w1", "w2"])
+    # The templates come from this process, a few hundred rows, so documents stay where they are read.
+    hits = (grams.join(F.broadcast(places), ["hash", "w0", "w1", "w2"])
             .select("doc_id", "text_key", "template", "label", "exact", "n_grams", "place", (F.col("at") - F.col("place")).alias("diagonal")).distinct())
     document = ["doc_id", "text_key", "template", "label", "exact", "n_grams"]
     votes = hits.groupBy(*document, "diagonal").agg(F.collect_set("place").alias("places"))
