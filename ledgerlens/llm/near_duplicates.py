@@ -6,9 +6,10 @@ and at least l of them when both prefixes are l - 1 longer.  Documents whose
 prefix would meet many others get a longer one and must share more of it
 before their sets are compared.
 
-Copies are joined as one set.  Every candidate is first compared with one
-leader per shingle, which ties large groups together with few comparisons;
-afterwards only pairs in different groups are left to compare.
+Copies are joined as one set.  Every candidate is first compared with a few
+leaders per shingle, in rounds with other leaders each, which ties large
+groups together with few comparisons; afterwards only pairs in different
+groups are left to compare.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ COMMON_SHINGLES = 1 << 18
 CANDIDATES_PER_STEP, LONGEST_STEP = 100, 4
 CHUNK_SHINGLES = 1 << 21
 BROADCAST_IDS = 1 << 20
+LEADERS, LEADER_ROUNDS = 4, 2
 
 
 def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
         return stored(similar(pairs, shingles_of(docs, stored(keys.join(first, "set_key"), f"{name}-keys"))), f"{name}-links")
 
-    def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    def candidates(left: DataFrame, right: DataFrame, apart: str = "g_a < g_b") -> DataFrame:
         """Pairs in different groups with ``met``, the prefix shingles they share, and ``needed``.
 
         All shingles that both sets hold up to the end of the earlier prefix are
@@ -201,16 +203,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         rest = "ceil({0} * n_{1} / 100) - step_{1}"
         overlap = f"ceil({THRESHOLD_PERCENT} * (n_a + n_b) / {100 + THRESHOLD_PERCENT})"
         needed = f"{overlap} - greatest({rest.format(THRESHOLD_PERCENT, 'a')}, {rest.format(THRESHOLD_PERCENT, 'b')})"
-        return (a.join(b, "shingle").where(f"g_a < g_b and {close}").groupBy("a", "b")
+        return (a.join(b, "shingle").where(f"{apart} and {close}").groupBy("a", "b")
                 .agg(F.count("*").alias("met"), F.min(F.expr(f"greatest(least(step_a, step_b), {needed})")).alias("needed")))
 
-    alone = postings.withColumn("grp", F.col("set_key"))
-    leaders = alone.groupBy("shingle").agg(F.min(F.struct("set_key", "n", "step", "grp")).alias("l")).select("shingle", "l.*")
-    links = linked(candidates(leaders, alone).where("2 * met >= needed").groupBy("b").agg(F.max_by("a", "met").alias("a")).select("a", "b"), "leader")
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
-    grouped = postings.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
-    split = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
-    grouped = stored(grouped.join(split, "shingle").select("shingle", "set_key", "n", "step", "grp"), "open-prefixes")
+    def regrouped(links: DataFrame, turn: int) -> DataFrame:
+        """Prefixes with the group of their set, without the shingles that only one group holds."""
+        groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+        grouped = postings.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
+        split = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
+        return stored(grouped.join(split, "shingle").select("shingle", "set_key", "n", "step", "grp"), f"open-prefixes-{turn}")
+
+    grouped, links = postings.withColumn("grp", F.col("set_key")), None
+    for turn in range(LEADER_ROUNDS):
+        # Every round draws other leaders, so a set that its first ones missed meets new ones.
+        firsts = [F.min_by(F.struct("set_key", "n", "step", "grp"), F.xxhash64(F.lit(turn * LEADERS + k), "set_key")) for k in range(LEADERS)]
+        leaders = grouped.groupBy("shingle").agg(F.array_distinct(F.array(*firsts)).alias("l")).select("shingle", F.explode("l").alias("l")).select("shingle", "l.*")
+        best = (candidates(leaders, grouped, "g_a <> g_b").where("2 * met >= needed")
+                .groupBy("b", F.pmod(F.xxhash64("a"), F.lit(LEADERS)).alias("k")).agg(F.max_by("a", "met").alias("a"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        found = linked(best, f"leader-{turn}")
+        links = found if links is None else links.unionByName(found)
+        grouped = regrouped(links, turn)
     more = linked(candidates(grouped, grouped).where("met >= needed").select("a", "b"), "further")
     groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "set_key")
     named = rows.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
