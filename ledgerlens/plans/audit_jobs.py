@@ -66,15 +66,14 @@ def _daily_checks(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy(*raw.columns)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.first("DT").alias("DT"), F.first(valid).alias("valid")))
-    per_day = (rows.where("valid").groupBy("inn", "DT")
+    per_day = (rows.groupBy("inn", "DT", "valid")
                .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows")))
-    whole = rows.agg(
-        F.sum(F.when(~F.col("valid"), F.col("n"))).alias("daily_bad_date"),
-        F.sum(F.when(F.col("inn").isNull(), F.col("n"))).alias("daily_null_inn"),
-        F.sum(F.col("n") - 1).alias("daily_repeat"))
-    conflict = per_day.agg(F.sum(F.when(F.col("variants") > 1, F.col("rows"))).alias("daily_conflict"))
-    return _unpivot(whole, ["daily_bad_date", "daily_null_inn", "daily_repeat"]).unionByName(
-        _unpivot(conflict, ["daily_conflict"]))
+    counts = per_day.agg(
+        F.sum(F.when(~F.col("valid"), F.col("rows"))).alias("daily_bad_date"),
+        F.sum(F.when(F.col("inn").isNull(), F.col("rows"))).alias("daily_null_inn"),
+        F.sum(F.col("rows") - F.col("variants")).alias("daily_repeat"),
+        F.sum(F.when(F.col("valid") & (F.col("variants") > 1), F.col("rows"))).alias("daily_conflict"))
+    return _unpivot(counts, ["daily_bad_date", "daily_null_inn", "daily_repeat", "daily_conflict"])
 
 
 def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:

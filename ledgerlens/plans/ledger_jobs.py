@@ -9,6 +9,8 @@ copy of every stage with the same content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,27 +68,30 @@ def ledger_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
                    run_path(spark, "ledger", "staged"))
 
 
-def enrich_ledger(spark: SparkSession, base_dir: str, staged: DataFrame,
-                  profile: str = "corrected") -> DataFrame:
-    """Known taxpayers only, then branch, payment-type and currency codes.
+def enriched_rows(spark: SparkSession, base_dir: str, staged: DataFrame, profile: str = "corrected",
+                  stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
+    """Known taxpayers only, with branch, payment-type and currency codes.
 
-    Each lookup stage is written and registered before the next one reads
-    it.  ``profile="literal"`` matches the branch on the account's currency
-    id, as the original job did.
+    ``stage`` receives the rows after the first and the second lookup with a
+    name, and returns what the next lookup reads.  ``profile="literal"``
+    matches the branch on the account's currency id, as the original job did.
     """
     known = L.known_entities(staged).select(
         "inn", "currency_id", "is_debit", *PAYMENT_COLUMNS[1:])
     branch_key = "currency_id" if profile == "literal" else "branch_id"
-    with_branch = publish(
-        L.with_branch(known, read_table(spark, base_dir, "branches"), branch_key),
-        "ledger_with_branch", run_path(spark, "ledger", "with_branch"))
-    with_type = publish(
-        L.with_payment_type(with_branch, read_table(spark, base_dir, "payment_types")),
-        "ledger_with_type", run_path(spark, "ledger", "with_type"))
-    enriched = publish(
-        L.with_currency(with_type, read_table(spark, base_dir, "currencies")).select(*ENRICHED_COLUMNS),
-        "enriched_ledger", run_path(spark, "ledger", "enriched"))
-    return enriched
+    with_branch = stage(L.with_branch(known, read_table(spark, base_dir, "branches"), branch_key), "with_branch")
+    with_type = stage(L.with_payment_type(with_branch, read_table(spark, base_dir, "payment_types")), "with_type")
+    return L.with_currency(with_type, read_table(spark, base_dir, "currencies")).select(*ENRICHED_COLUMNS)
+
+
+def enrich_ledger(spark: SparkSession, base_dir: str, staged: DataFrame,
+                  profile: str = "corrected") -> DataFrame:
+    """:func:`enriched_rows`, each lookup written and registered before the next one reads it."""
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return publish(df, f"ledger_{name}", run_path(spark, "ledger", name))
+
+    return publish(enriched_rows(spark, base_dir, staged, profile, written), "enriched_ledger",
+                   run_path(spark, "ledger", "enriched"))
 
 
 def enriched_ledger_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,12 +124,12 @@ def daily_flows_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_to_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole chain as one job: banking tables to the published feature report.
 
-    Stages, each written and registered before the next reads it: staged
-    ledger, the three lookup stages of the enriched ledger, the categorised
-    daily flows, and the corrected 215-column report over those flows.
+    Written and registered on the way: the staged ledger, the enriched ledger
+    (its three lookups in one pass), the categorised daily flows of the staged
+    ledger, and the corrected 215-column report over those flows.
     """
     staged = ledger_assembly(spark, base_dir)
-    enrich_ledger(spark, base_dir, staged)
+    publish(enriched_rows(spark, base_dir, staged), "enriched_ledger", run_path(spark, "ledger", "enriched"))
     daily = publish(daily_flows_frame(spark, base_dir, staged), "ledger_daily_flows",
                     run_path(spark, "ledger", "daily_flows"))
     as_double = daily.select("inn", "DT", "cutoff",

@@ -8,7 +8,9 @@ daily rows as well as the panel.  A merge:
    (``daily/delivery=<id>/attempt=<run>``), partitioned by a hash bucket of
    the company;
 2. recomputes, from the committed daily rows of the companies the delivery
-   touches plus the new ones, every month of those companies (a new day
+   touches plus the new ones, every month of those companies.  A delivery
+   sent again with corrections also touches the companies of the attempt it
+   replaces, so those it leaves out lose the old rows (a new day
    changes its own month and, through the gaps, later ones; recomputing the
    company's whole, bounded history stays right even when a row's month
    label disagrees with its day);
@@ -18,6 +20,11 @@ daily rows as well as the panel.  A merge:
    is the commit point.  A bucket's current rows live in the latest merge
    that wrote it.
 
+A merge that finds another one committed since it started stops with
+:class:`ConcurrentMergeError` and leaves the panel as the other made it; run
+it again.  The check comes right before the commit and is no lock, so a
+scheduler should still start one merge of a store at a time.
+
 Only committed attempts count, and for each delivery only its latest
 committed attempt, so a stop at any step leaves the previous panel current
 and running the merge again (or twice) leaves the same table.  Nothing is
@@ -31,9 +38,11 @@ from __future__ import annotations
 
 import os
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from ..operators.daily import known_daily, normalise_daily
 from ..operators.monthly import PANEL_COLUMNS, monthly_panel, publishable_panel
@@ -42,13 +51,33 @@ from ..sources.tables import DAILY_MEASURES
 
 _ID = re.compile(r"^[A-Za-z0-9_-]+$")
 # Stored daily rows are partitioned by a hash bucket of the company, so a
-# merge reads back only the buckets of the companies it touches.
+# merge reads back only the buckets of the companies it touches.  A store
+# keeps the number of buckets it was started with.
 BUCKET = "inn_bucket"
 BUCKETS = 64
+MANIFEST_SCHEMA = ("seq long, delivery_id string, attempt string, panel_path string, "
+                   "n_buckets int, buckets array<int>, filled array<int>")
+
+
+class ConcurrentMergeError(RuntimeError):
+    """Another merge was committed after this one read the store."""
+
+
+@dataclass(frozen=True)
+class PreparedMerge:
+    """A merge whose files are written but not yet part of the panel."""
+
+    seq: int
+    delivery_id: str
+    attempt: str
+    panel_path: str
+    n_buckets: int
+    buckets: list[int]
+    filled: list[int]
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("inn")), F.lit(BUCKETS)).cast("int")
+def _bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(F.col("inn")), F.lit(n_buckets)).cast("int")
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -80,14 +109,15 @@ def _bucket_paths(spark: SparkSession, root: str,
     """Folders holding the current panel rows of ``buckets`` (all buckets by default).
 
     Each merge writes only the buckets it touched; a bucket's current rows
-    are in the latest committed merge that wrote it.  At most ``BUCKETS``
-    short paths come back to the driver.
+    are in the latest committed merge that wrote it, unless that left it
+    empty.  At most one short path per bucket comes back to the driver.
     """
     manifest = _manifest(spark, root)
     if manifest is None:
         return []
-    latest = (manifest.select("seq", "panel_path", F.explode("buckets").alias("b"))
-              .groupBy("b").agg(F.max_by("panel_path", "seq").alias("p")))
+    latest = (manifest.select("seq", "panel_path", "filled", F.explode("buckets").alias("b"))
+              .withColumn("p", F.when(F.array_contains("filled", F.col("b")), F.col("panel_path")))
+              .groupBy("b").agg(F.max_by("p", "seq").alias("p")).where("p IS NOT NULL"))
     if buckets is not None:
         latest = latest.where(F.col("b").isin(buckets))
     return [os.path.join(r["p"], f"{BUCKET}={r['b']}") for r in latest.collect()]
@@ -107,49 +137,73 @@ def current_panel(spark: SparkSession, root: str, buckets: list[int] | None = No
     return spark.read.parquet(*paths).select(*PANEL_COLUMNS)
 
 
-def _committed_daily(spark: SparkSession, root: str, exclude: str) -> DataFrame | None:
-    """Daily rows of the latest committed attempt of every delivery but ``exclude``."""
+def _committed_daily(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Daily rows of the latest committed attempt of every delivery, with their ``delivery``."""
     manifest = _manifest(spark, root)
     if manifest is None:
-        return None
-    attempts = (manifest.where(F.col("delivery_id") != exclude)
-                .groupBy("delivery_id").agg(F.max_by("daily_path", "seq").alias("p"))
-                .collect())
-    paths = [r["p"] for r in attempts]
-    return spark.read.parquet(*paths) if paths else None
+        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
+    current = (manifest.groupBy(F.col("delivery_id").alias("delivery"))
+               .agg(F.max_by("attempt", "seq").alias("attempt")))
+    stored = spark.read.schema(StructType(schema.fields).add("delivery", StringType()).add("attempt", StringType())
+                               ).parquet(_paths(root)["daily"])
+    return stored.join(current, ["delivery", "attempt"], "left_semi").drop("attempt")
 
 
-def merge_delivery(spark: SparkSession, root: str, raw_delivery: DataFrame,
-                   delivery_id: str) -> DataFrame:
-    """Merge one delivery of raw daily rows into the panel stored under ``root``."""
+def prepare_merge(spark: SparkSession, root: str, raw_delivery: DataFrame, delivery_id: str,
+                  n_buckets: int = BUCKETS) -> PreparedMerge:
+    """Write everything a merge needs; the panel changes only with :func:`commit_merge`.
+
+    ``n_buckets`` applies to a new store; give a larger one to a store that
+    will hold more companies.
+    """
     if not _ID.match(delivery_id):
         raise ValueError(f"invalid delivery id {delivery_id!r}")
+    latest = _latest_commit(spark, root)
+    seq = 1 if latest is None else latest["seq"] + 1
+    n_buckets = n_buckets if latest is None else latest["n_buckets"]
     paths = _paths(root)
     attempt = run_id()
     good, _ = normalise_daily(raw_delivery)
     daily_path = os.path.join(paths["daily"], f"delivery={delivery_id}", f"attempt={attempt}")
-    write_parquet(good.withColumn(BUCKET, _bucket()), daily_path, partition_by=[BUCKET])
-
-    new_rows = spark.read.parquet(daily_path)
-    touched = known_daily(new_rows).select("inn", BUCKET).distinct()
-    earlier = _committed_daily(spark, root, exclude=delivery_id)
-    history = new_rows if earlier is None else earlier.unionByName(new_rows)
-    # At most BUCKETS small numbers: the stored buckets the delivery touches.
+    write_parquet(good.withColumn(BUCKET, _bucket(n_buckets)), daily_path, partition_by=[BUCKET])
+
+    schema = StructType(good.schema.fields).add(BUCKET, IntegerType())
+    new_rows = spark.read.schema(schema).parquet(daily_path)
+    committed = _committed_daily(spark, root, schema)
+    own = F.col("delivery") == delivery_id
+    replaced = committed.where(own).drop("delivery")
+    touched = known_daily(new_rows.unionByName(replaced)).select("inn", BUCKET).distinct()
+    # At most n_buckets small numbers: the stored buckets the delivery touches.
     # Filtering on them prunes every other bucket's files at the scan.
-    buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-    history = (history.where(F.col(BUCKET).isin(buckets))
+    buckets = sorted(r[0] for r in touched.select(BUCKET).distinct().collect())
+    history = (committed.where(~own).drop("delivery").unionByName(new_rows)
+               .where(F.col(BUCKET).isin(buckets))
                .join(touched, ["inn", BUCKET], "left_semi").drop(BUCKET))
     recomputed = publishable_panel(monthly_panel(history))
     # Only the touched buckets are rewritten; the others stay where they are.
     kept = current_panel(spark, root, buckets).join(touched.select("inn"), "inn", "left_anti")
-    merged = kept.unionByName(recomputed.select(*PANEL_COLUMNS)).withColumn(BUCKET, _bucket())
+    merged = kept.unionByName(recomputed.select(*PANEL_COLUMNS)).withColumn(BUCKET, _bucket(n_buckets))
 
-    latest = _latest_commit(spark, root)
-    seq = 1 if latest is None else latest["seq"] + 1
     panel_path = os.path.join(paths["panel"], f"seq={seq}-{attempt}")
     write_parquet(merged, panel_path, partition_by=[BUCKET])
+    written = spark.read.schema(StructType(merged.schema.fields)).parquet(panel_path)
+    filled = sorted(r[0] for r in written.select(BUCKET).distinct().collect())
+    return PreparedMerge(seq, delivery_id, attempt, panel_path, n_buckets, buckets, filled)
+
+
+def commit_merge(spark: SparkSession, root: str, merge: PreparedMerge) -> DataFrame:
+    """Make a prepared merge part of the panel and return the panel."""
+    latest = _latest_commit(spark, root)
+    if (0 if latest is None else latest["seq"]) != merge.seq - 1:
+        raise ConcurrentMergeError(f"delivery {merge.delivery_id!r} was prepared before {latest['delivery_id']!r} was merged")
     entry = spark.createDataFrame(
-        [(seq, delivery_id, daily_path, panel_path, sorted(buckets))],
-        "seq long, delivery_id string, daily_path string, panel_path string, buckets array<int>")
-    entry.write.mode("append").parquet(paths["manifest"])
+        [(merge.seq, merge.delivery_id, merge.attempt, merge.panel_path, merge.n_buckets, merge.buckets, merge.filled)],
+        MANIFEST_SCHEMA)
+    entry.write.mode("append").parquet(_paths(root)["manifest"])
     return current_panel(spark, root)
+
+
+def merge_delivery(spark: SparkSession, root: str, raw_delivery: DataFrame, delivery_id: str,
+                   n_buckets: int = BUCKETS) -> DataFrame:
+    """Merge one delivery of raw daily rows into the panel stored under ``root``."""
+    return commit_merge(spark, root, prepare_merge(spark, root, raw_delivery, delivery_id, n_buckets))

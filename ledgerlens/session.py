@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 # skew-join splitting at run time), UTC as the session zone so dates never
 # shift, and no web UI.  The report's window stages do far more work per byte
 # than a typical stage, so small partitions are worth a task of their own.
+# Streams keep their state in RocksDB, outside the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -8,12 +8,13 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sample_tables import data_dir
 from ledgerlens.operators.monthly import monthly_panel, publishable_panel
 from ledgerlens.operators.daily import normalise_daily
-from ledgerlens.plans.upsert import current_panel, merge_delivery
+from ledgerlens.plans.upsert import ConcurrentMergeError, commit_merge, current_panel, merge_delivery, prepare_merge
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.changelog import ChangelogTable
 from ledgerlens.streaming.turnover import (
@@ -108,6 +109,29 @@ def test_a_small_delivery_rewrites_only_its_bucket(spark, scratch):
     assert not compare(current_panel(spark, root), expected.toPandas())
 
 
+def test_a_corrected_delivery_replaces_companies_it_leaves_out(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "daily_flows").where(F.col("inn").isNotNull())
+    first, second = [r[0] for r in raw.select("inn").distinct().orderBy("inn").limit(2).collect()]
+    root = os.path.join(scratch, "store")
+    both = merge_delivery(spark, root, raw.where(F.col("inn").isin(first, second)), "d1", n_buckets=500)
+    assert {r.inn for r in both.select("inn").distinct().collect()} == {first, second}
+    corrected = merge_delivery(spark, root, raw.where(F.col("inn") == first), "d1")
+    assert {r.inn for r in corrected.select("inn").distinct().collect()} == {first}
+    assert merge_delivery(spark, root, raw.limit(0), "d1").count() == 0
+
+
+def test_the_later_of_two_competing_merges_is_refused(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "daily_flows").where(F.col("inn").isNotNull())
+    first, second = [r[0] for r in raw.select("inn").distinct().orderBy("inn").limit(2).collect()]
+    root = os.path.join(scratch, "store")
+    one = prepare_merge(spark, root, raw.where(F.col("inn") == first), "d1")
+    other = prepare_merge(spark, root, raw.where(F.col("inn") == second), "d2")
+    commit_merge(spark, root, one)
+    with pytest.raises(ConcurrentMergeError):
+        commit_merge(spark, root, other)
+    assert {r.inn for r in current_panel(spark, root).select("inn").distinct().collect()} == {first}
+
+
 def test_daily_flow_stream_over_several_deliveries_matches_batch(spark, scratch):
     from ledgerlens.plans.ledger_jobs import daily_flows_frame
     from ledgerlens.streaming.turnover import daily_flows_stream
