@@ -9,7 +9,9 @@ before their sets are compared.
 Copies are joined as one set.  Every candidate is first compared with a few
 leaders per shingle, in rounds with other leaders each, which ties large
 groups together with few comparisons; afterwards only pairs in different
-groups are left to compare.
+groups are left to compare.  Sets of ordinary length bring their whole prefix
+to that last join, so a pair is counted where it first meets instead of once
+for every shingle it shares.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ CANDIDATES_PER_STEP, LONGEST_STEP = 100, 4
 CHUNK_SHINGLES = 1 << 21
 BROADCAST_IDS = 1 << 20
 LEADERS, LEADER_ROUNDS = 4, 2
+LISTED_SHINGLES = 256
 
 
 def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +166,40 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(pack, "set_key long, shingles binary"), "candidate-shingles")
 
 
+# Whether two sets are close enough in size, and how many shingles they must share up to the end of the
+# earlier prefix: the rest of that set must make up for what the overlap lacks.
+CLOSE = f"100 * least(n_a, n_b) >= {THRESHOLD_PERCENT} * greatest(n_a, n_b)"
+OVERLAP = f"ceil({THRESHOLD_PERCENT} * (n_a + n_b) / {100 + THRESHOLD_PERCENT})"
+REST = "ceil({0} * n_{1} / 100) - step_{1}"
+NEEDED = (f"greatest(least(step_a, step_b), {OVERLAP} - "
+          f"greatest({REST.format(THRESHOLD_PERCENT, 'a')}, {REST.format(THRESHOLD_PERCENT, 'b')}))")
+
+
+def side(prefixes: DataFrame, name: str) -> DataFrame:
+    """``prefixes`` as side ``a`` or ``b`` of a join on ``shingle``."""
+    return prefixes.withColumnsRenamed({"set_key": name, "n": f"n_{name}", "step": f"step_{name}", "grp": f"g_{name}", "own": f"own_{name}"})
+
+
+def with_prefix_lists(grouped: DataFrame) -> DataFrame:
+    """Prefix rows with the whole prefix of their set as ``own``; null for sets of over ``LISTED_SHINGLES``."""
+    lists = grouped.where(F.col("n") <= LISTED_SHINGLES).groupBy("set_key").agg(F.collect_list("shingle").alias("own"))
+    return grouped.join(lists, "set_key", "left")
+
+
+def further_pairs(listed: DataFrame) -> DataFrame:
+    """Pairs (a, b) in different groups that share as many prefix shingles as similar sets must.
+
+    Two listed prefixes are compared at the smallest shingle they share and
+    give at most one row; other pairs give a row for each shared shingle.
+    """
+    shared = "array_intersect(own_a, own_b)"
+    once = f"(own_a is null or own_b is null or (array_min({shared}) = shingle and size({shared}) >= {NEEDED}))"
+    met = f"if(own_a is null or own_b is null, 1, {NEEDED})"
+    return (side(listed, "a").join(side(listed, "b"), "shingle").where(f"g_a < g_b and {CLOSE} and {once}")
+            .groupBy("a", "b").agg(F.sum(F.expr(met)).alias("met"), F.min(F.expr(NEEDED)).alias("needed"))
+            .where("met >= needed").select("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -191,20 +228,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
         return stored(similar(pairs, shingles_of(docs, stored(keys.join(first, "set_key"), f"{name}-keys"))), f"{name}-links")
 
-    def candidates(left: DataFrame, right: DataFrame, apart: str = "g_a < g_b") -> DataFrame:
-        """Pairs in different groups with ``met``, the prefix shingles they share, and ``needed``.
-
-        All shingles that both sets hold up to the end of the earlier prefix are
-        counted; the rest of that set must make up for what the overlap lacks.
-        """
-        a = left.select("shingle", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("step").alias("step_a"), F.col("grp").alias("g_a"))
-        b = right.select("shingle", F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("step").alias("step_b"), F.col("grp").alias("g_b"))
-        close = f"100 * least(n_a, n_b) >= {THRESHOLD_PERCENT} * greatest(n_a, n_b)"
-        rest = "ceil({0} * n_{1} / 100) - step_{1}"
-        overlap = f"ceil({THRESHOLD_PERCENT} * (n_a + n_b) / {100 + THRESHOLD_PERCENT})"
-        needed = f"{overlap} - greatest({rest.format(THRESHOLD_PERCENT, 'a')}, {rest.format(THRESHOLD_PERCENT, 'b')})"
-        return (a.join(b, "shingle").where(f"{apart} and {close}").groupBy("a", "b")
-                .agg(F.count("*").alias("met"), F.min(F.expr(f"greatest(least(step_a, step_b), {needed})")).alias("needed")))
+    def candidates(leaders: DataFrame, grouped: DataFrame) -> DataFrame:
+        """Sets ``b`` and leaders ``a`` of other groups with ``met``, the prefix shingles they share, and ``needed``."""
+        return (side(leaders, "a").join(side(grouped, "b"), "shingle").where(f"g_a <> g_b and {CLOSE}").groupBy("a", "b")
+                .agg(F.count("*").alias("met"), F.min(F.expr(NEEDED)).alias("needed")))
 
     def regrouped(links: DataFrame, turn: int) -> DataFrame:
         """Prefixes with the group of their set, without the shingles that only one group holds."""
@@ -218,13 +245,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         # Every round draws other leaders, so a set that its first ones missed meets new ones.
         firsts = [F.min_by(F.struct("set_key", "n", "step", "grp"), F.xxhash64(F.lit(turn * LEADERS + k), "set_key")) for k in range(LEADERS)]
         leaders = grouped.groupBy("shingle").agg(F.array_distinct(F.array(*firsts)).alias("l")).select("shingle", F.explode("l").alias("l")).select("shingle", "l.*")
-        best = (candidates(leaders, grouped, "g_a <> g_b").where("2 * met >= needed")
+        best = (candidates(leaders, grouped).where("2 * met >= needed")
                 .groupBy("b", F.pmod(F.xxhash64("a"), F.lit(LEADERS)).alias("k")).agg(F.max_by("a", "met").alias("a"))
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         found = linked(best, f"leader-{turn}")
         links = found if links is None else links.unionByName(found)
         grouped = regrouped(links, turn)
-    more = linked(candidates(grouped, grouped).where("met >= needed").select("a", "b"), "further")
+    more = linked(further_pairs(with_prefix_lists(grouped)), "further")
     groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "set_key")
     named = rows.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
     names = named.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least_id"))

@@ -107,6 +107,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_listed_prefixes_find_the_same_pairs_as_single_shingles(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(s), k, 40, 2, k % 5) for k in range(40) for s in rng.choice(30, 12, replace=False)]
+    listed = near_duplicates.with_prefix_lists(spark.createDataFrame(rows, "shingle long, set_key long, n long, step long, grp long"))
+    some = [listed.selectExpr("shingle", "set_key", "n", "step", "grp", f"if({known}, own, null) own") for known in ("true", "false", "set_key % 3 > 0")]
+    every, none, mixed = (sorted(map(tuple, near_duplicates.further_pairs(x).collect())) for x in some)
+    assert every and every == none == mixed
+
+
 def test_fingerprints_compare_with_edited_and_next_text(spark):
     rows = {r.doc_id: r for r in signatures.compare_with_edits(documents(spark, ODD)).collect()}
     for i, text in enumerate(ODD):
