@@ -1,107 +1,144 @@
 """Domain relevance as the difference of two language models' losses.
 
 A target model learns from documents known to be wanted, a background model
-from all others.  Both are word-bigram models that share one hashed
-vocabulary, the same smoothing and the same total mass, so that a document's
-loss per word under one can be compared with its loss under the other.
-Documents with a negative difference read more like the target.
+from all others.  Both are word-bigram models that share one vocabulary, the
+same smoothing and the same total mass, so that a document's loss per word
+under one can be compared with its loss under the other.  Documents with a
+negative difference read more like the target.
+
+Every word and word pair has a count of its own.  Documents are dealt into
+blocks, and each block sends its distinct words and pairs, sorted and cut into
+ranges, to where the counts of all blocks are added up.  The totals come back
+in the same order.  A pair that stands in every document is therefore sent
+once for each block, and no process holds the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, summed_arrays
+from .tables import read_table, stored
 from .text_arrays import char_table, code_points, hash_spans, mix, slices, spans, sums_by_text
 
-VOCABULARY, PAIRS = 1 << 16, 1 << 19
-SIDES = ("background", "target")
+BLOCK_CHARS, BLOCKS_PER_RANGE = 1 << 22, 4
+KINDS = np.arange(3, dtype=np.uint64)[:, None]  # word, predecessor, pair
 
 
-def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of every word, its predecessor and the two together, and each text's first word.
+def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every word, its predecessor and the two together, in three rows, and each text's first word.
 
     Words are runs of letters or digits of the lower-cased text.  The first
-    word of a text follows a start mark.
+    word of a text follows a start mark.  The lowest two bits of a key tell its
+    kind, the others are a hash.
     """
-    cp, offsets = code_points([t.lower() for t in texts])
-    starts, ends, first = spans(char_table("isalnum")[cp].astype(np.int8), offsets)
-    word = hash_spans(cp, starts, ends)
-    before = np.roll(word, 1)
-    before[first[:-1][first[:-1] < len(word)]] = 0
-    pair = mix(before * np.uint64(3) + word)
-    return tuple((h % np.uint64(n)).astype(np.int64) for h, n in ((word, VOCABULARY), (before, VOCABULARY), (pair, PAIRS))) + (first,)
-
-
-def count_words(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Word and pair counts of both models; ``docs`` has ``text`` and the boolean ``is_target``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        total = {s: np.zeros(VOCABULARY + PAIRS, np.int64) for s in SIDES}
-        for batch in batches:
-            wanted = batch.column("is_target").to_pylist()
-            for k, side in enumerate(SIDES):
-                texts = [t for t, w in zip(batch.column("text").to_pylist(), wanted, strict=True) if t and w == k]
-                for part in slices(texts):
-                    word, _, pair, _ = word_pairs(texts[part])
-                    total[side] += np.bincount(np.concatenate([word, pair + VOCABULARY]), minlength=VOCABULARY + PAIRS)
-        return total
-
-    counts = summed_arrays(docs.select("text", "is_target"), count, np.int64)
-    return {s: counts.get(s, np.zeros(VOCABULARY + PAIRS, np.int64)) for s in SIDES}
-
-
-def score_documents(docs: DataFrame, counts: dict[str, np.ndarray], discount: float = 0.5) -> DataFrame:
-    """Losses in nats per word under both models and their difference, target less background.
+    keys, n = [np.zeros((3, 0), np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(texts):
+        cp, offsets = code_points([t.lower() for t in texts[part]])
+        starts, ends, first = spans(char_table("isalnum")[cp].astype(np.int8), offsets)
+        word = hash_spans(cp, starts, ends)
+        before = np.roll(word, 1)
+        before[first[:-1][first[:-1] < len(word)]] = 0
+        keys.append(np.stack([word, before, mix(before * np.uint64(3) + word)]) & ~np.uint64(3) | KINDS)
+        n.append(np.diff(first))
+    return np.concatenate(keys, axis=1), np.cumsum(np.concatenate(n))
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """Counts of both models, two rows, as compressed bytes."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The counts in all rows of ``column``, one after the other."""
+    parts = [np.frombuffer(zlib.decompress(c), np.int64).reshape(2, -1) for c in column.to_pylist()]
+    return np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
+
 
-    A document's own words are taken out of the model that learned from it, so
-    that target documents have no advantage.  The larger model's counts are
-    scaled down to the mass of the smaller.  Texts that are null or have no
-    word get 0 words and null losses.
+def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with the ``block`` of each document, and the number of blocks."""
+    n = 1 + (docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS
+    return docs.select("doc_id", "text", "is_target", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).alias("block")), n
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Word and pair counts of both models; ``docs`` has ``text`` and the boolean ``is_target``.
+
+    For each block of documents and each range of keys there is a row with the
+    total ``counts`` of the block's keys in ascending order.  Rows without a
+    block have a range's number of different words and both models' ``mass``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    mass = {s: max(1, int(counts[s][:VOCABULARY].sum())) for s in SIDES}
-    scale = {s: min(mass.values()) / mass[s] for s in SIDES}
+    blocks, n_blocks = in_blocks(docs)
+    ranges = 1 + n_blocks // BLOCKS_PER_RANGE
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys, first = word_keys([t or "" for t in block["text"].to_pylist()])
+        wanted = np.repeat(np.array(block["is_target"].to_pylist(), float), np.diff(first))
+        key, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
+        target = np.bincount(inverse.ravel(), np.tile(wanted, 3), len(key))
+        cut = np.searchsorted((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+        rows = [(r, a, b) for r, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
+        return pa.table({
+            "block": pa.array([block["block"][0].as_py()] * len(rows), pa.int64()), "range": pa.array([r for r, _, _ in rows], pa.int64()),
+            "keys": pa.array([key[a:b].tobytes() for _, a, b in rows], pa.binary()),
+            "counts": pa.array([packed(np.stack([n[a:b] - target[a:b], target[a:b]])) for _, a, b in rows], pa.binary())})
+
+    def add(asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+        key, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.stack([np.bincount(inverse, c, len(key)) for c in unpacked(asked["counts"])])
+        words = key & np.uint64(3) == 0
+        ends = np.cumsum([len(k) for k in keys])
+        answers = [packed(total[:, inverse[end - len(k):end]]) for k, end in zip(keys, ends, strict=True)]
+        none = [None] * len(keys)
+        return pa.table({
+            "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "range": pa.array([asked["range"][0].as_py()] * (len(keys) + 1), pa.int64()),
+            "counts": pa.array([*answers, None], pa.binary()), "n_words": pa.array([*none, int(words.sum())], pa.int64()),
+            "mass": pa.array([*none, total[:, words].sum(axis=1).astype(np.int64).tolist()], pa.list_(pa.int64()))})
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, counts binary")
+    return stored(asked.groupBy("range").applyInArrow(add, "block long, range long, counts binary, n_words long, mass array<long>"), "word-counts")
+
+
+def score_documents(docs: DataFrame, counts: DataFrame, discount: float = 0.5) -> DataFrame:
+    """Losses in nats per word under both models and their difference, target less background.
 
-    def own_counts(text_of: np.ndarray, bucket: np.ndarray, size: int) -> np.ndarray:
-        _, inverse, n = np.unique(text_of * size + bucket, return_inverse=True, return_counts=True)
-        return n[inverse]
+    ``counts`` are those of the same ``docs``.  A document's own words are
+    taken out of the model that learned from it, so that target documents have
+    no advantage.  The larger model's counts are scaled down to the mass of the
+    smaller.  Texts that are null or have no word get 0 words and null losses.
+    """
+    vocabulary, *mass = counts.agg(F.sum("n_words"), *[F.sum(F.col("mass")[k]) for k in range(2)]).first()
+    vocabulary, mass = vocabulary or 1, [max(1, m or 0) for m in mass]
 
-    def losses(texts: list[str], learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        word, before, pair, first = word_pairs(texts)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, first = word_keys([t or "" for t in block["text"].to_pylist()])
         n = np.diff(first)
-        text_of = np.repeat(np.arange(len(texts)), n)
-        own_word, own_pair = own_counts(text_of, word, VOCABULARY), own_counts(text_of, pair, PAIRS)
-        out = np.zeros((len(texts), 2))
-        for k, side in enumerate(SIDES):
-            c, mine = shared.value[side], learned[text_of] == k
-            words = (c[word] - own_word * mine) * scale[side]
-            left = np.maximum(c[before] * scale[side], 0)
-            pairs = (c[VOCABULARY + pair] - own_pair * mine) * scale[side]
-            base = (words + discount) / (mass[side] * scale[side] + discount * VOCABULARY)
+        text_of = np.repeat(np.arange(len(n)), n)
+        learned = np.array(block["is_target"].to_pylist(), int)[text_of]
+        key, at = np.unique(keys, return_inverse=True)
+        at = at.reshape(keys.shape)
+        _, inverse, own = np.unique(text_of * len(key) + at, return_inverse=True, return_counts=True)
+        own = own[inverse.reshape(keys.shape)]
+        total = unpacked(answers.sort_by("range")["counts"])
+        out = []
+        for k in range(2):
+            scale = min(mass) / mass[k]
+            words, left, pairs = (total[k][at] - own * (learned == k)) * scale
+            base = (words + discount) / (mass[k] * scale + discount * vocabulary)
             trust = left / (left + 20)
-            p = (1 - trust) * base + trust * np.minimum(1, pairs / np.maximum(left, 1))
-            out[:, k] = sums_by_text(-np.log(np.maximum(p, 1e-12)), first) / np.maximum(n, 1)
-        return n, out
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            learned = np.array(batch.column("is_target").to_pylist(), int)
-            n, out = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2))
-            for part in slices(texts):
-                n[part], out[part] = losses(texts[part], learned[part])
-            columns = [pa.array(x, mask=n == 0) for x in (out[:, 1], out[:, 0], out[:, 1] - out[:, 0])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(n), *columns],
-                ["doc_id", "n_words", "target_loss", "background_loss", "loss_difference"])
-
-    return docs.select("doc_id", "text", "is_target").mapInArrow(
-        score, "doc_id long, n_words long, target_loss double, background_loss double, loss_difference double")
+            p = (1 - trust) * base + trust * pairs / np.where(left > 0, left, 1)
+            out.append(sums_by_text(-np.log(p), first) / np.maximum(n, 1))
+        columns = [pa.array(x, mask=n == 0) for x in (out[1], out[0], out[1] - out[0])]
+        return pa.table([block["doc_id"].cast(pa.int64()), pa.array(n), *columns],
+                        ["doc_id", "n_words", "target_loss", "background_loss", "loss_difference"])
+
+    return (in_blocks(docs)[0].groupBy("block").cogroup(counts.where("block is not null").select("block", "range", "counts").groupBy("block"))
+            .applyInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, loss_difference double"))
 
 
 def document_relevance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -167,6 +167,35 @@ def test_relevance_prefers_the_target_domain(spark):
     assert rows[41].n_words == 0 and rows[41].loss_difference is None
 
 
+def test_relevance_counts_every_word_and_pair_exactly(spark, monkeypatch):
+    from collections import Counter
+    from math import log
+    monkeypatch.setattr(cross_entropy, "BLOCK_CHARS", 1 << 9)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 60) % 10**6) for _ in range(40)] + ["", None]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 3 = 0 is_target")
+    rows = {r.doc_id: r for r in cross_entropy.score_documents(docs, cross_entropy.count_words(docs)).collect()}
+
+    def counts(text):
+        w = (text or "").split()
+        before = ["", *w[:-1]] if w else []
+        return Counter([*w, *((b, None) for b in before), *zip(before, w, strict=True)])
+
+    total = [sum((counts(t) for i, t in enumerate(texts) if (i % 3 == 0) == side), Counter()) for side in (False, True)]
+    mass = [sum(n for key, n in c.items() if isinstance(key, str)) for c in total]
+    vocabulary = len({key for c in total for key in c if isinstance(key, str)})
+    for i, text in enumerate(texts[:40]):
+        for side, got in enumerate((rows[i].background_loss, rows[i].target_loss)):
+            c, scale, loss = total[side] - counts(text) if (i % 3 == 0) == side else total[side], min(mass) / mass[side], 0
+            w = text.split()
+            for before, word in zip(["", *w[:-1]], w, strict=True):
+                left = c[before, None] * scale
+                seen = c[before, word] * scale / left if left else 0
+                loss -= log((20 * (c[word] * scale + 0.5) / (min(mass) + 0.5 * vocabulary) + left * seen) / (left + 20))
+            assert got == pytest.approx(loss / len(w))
+    assert len(rows) == 42 and rows[41].n_words == 0
+
+
 def test_word_hashes_depend_on_the_word_alone():
     cp, offsets = text_arrays.code_points(["ab cd ab", "cd"])
     starts, ends, first = text_arrays.spans(cp != 32, offsets)
