@@ -10,6 +10,7 @@ span is accepted if enough of its template is there.
 from __future__ import annotations
 
 import re
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +30,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening passages of common licenses and notices.
+# Opening passages of common licenses and notices.  What follows a bar must match completely; of passages that are equal
+# up to the bar, only the one with the longest match is meant.
 PASSAGES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the Software), to deal in the Software without restriction": "mit",
@@ -39,11 +41,21 @@ PASSAGES = {
     "the following conditions are met": "bsd",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation": "gpl",
-    "This work is licensed under a Creative Commons Attribution NonCommercial": "cc-by-nc",
-    "This work is licensed under a Creative Commons Attribution ShareAlike": "cc-by-sa",
     "All rights reserved": "all-rights-reserved",
 }
 
+# The conditions of the Creative Commons licenses, as they are spelled in notices.
+CONDITIONS = {
+    "nc": ("NonCommercial", "Non Commercial"),
+    "sa": ("ShareAlike", "Share Alike"),
+    "nd": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs", "No Derivative Works"),
+}
+PASSAGES |= {
+    " ".join(("This work is licensed under a | Creative Commons Attribution", *spelled)): "-".join(("cc-by", *conditions))
+    for conditions in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd"))
+    for spelled in product(*(CONDITIONS[c] for c in conditions))
+}
+
 
 def words(text: Column) -> Column:
     """The words of a text: letters, digits and everything outside ASCII, with ASCII letters in lower case."""
@@ -52,7 +64,11 @@ def words(text: Column) -> Column:
 
 
 def template_grams(spark: SparkSession, phrases: dict[str, str], passages: dict[str, str]) -> DataFrame:
-    """One row for each run of words of each template, with its place and the template's length."""
+    """One row for each run of words of each template, with its place and the template's length.
+
+    ``n_fixed`` is the number of runs behind the template's bar, and ``variant``
+    the text that it shares with other templates.
+    """
     rows = []
     for exact, templates in ((True, phrases), (False, passages)):
         for text, label in templates.items():
@@ -60,8 +76,10 @@ def template_grams(spark: SparkSession, phrases: dict[str, str], passages: dict[
             if len(own) < GRAM_WORDS:
                 raise ValueError(f"a template needs {GRAM_WORDS} words or more: {text!r}")
             n = len(own) - GRAM_WORDS + 1
-            rows += [(text, label, exact, n, place, *own[place:place + GRAM_WORDS]) for place in range(n)]
-    return spark.createDataFrame(rows, "template string, label string, exact boolean, n_grams int, place int, w0 string, w1 string, w2 string")
+            variant, bar, fixed = text.partition("|")
+            n_fixed = max(0, len([w for w in re.split(SEPARATORS, fixed) if w]) - GRAM_WORDS + 1) if bar else 0
+            rows += [(text, label, exact, n, n_fixed, variant, place, *own[place:place + GRAM_WORDS]) for place in range(n)]
+    return spark.createDataFrame(rows, "template string, label string, exact boolean, n_grams int, n_fixed int, variant string, place int, w0 string, w1 string, w2 string")
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] | None = None, passages: dict[str, str] | None = None) -> DataFrame:
@@ -69,7 +87,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, passages: dict[
 
     Returns ``doc_id``, ``text_key`` (a hash of the text, since ids may
     repeat), ``label``, ``exact``, ``first_word`` (from 0) and ``coverage``, the
-    share of the template that was found.  Phrases must match completely.
+    share of the template that was found.  Phrases must match completely, and
+    so must the part of a passage behind its bar.
     Null texts and texts of fewer than three words match nothing.
     """
     templates = template_grams(docs.sparkSession, PHRASES if phrases is None else phrases, PASSAGES if passages is None else passages)
@@ -82,15 +101,18 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, passages: dict[
     places = templates.withColumn("hash", F.xxhash64("w0", "w1", "w2"))
     # The templates come from this process, a few hundred rows, so documents stay where they are read.
     hits = (grams.join(F.broadcast(places), ["hash", "w0", "w1", "w2"])
-            .select("doc_id", "text_key", "template", "label", "exact", "n_grams", "place", (F.col("at") - F.col("place")).alias("diagonal")).distinct())
-    document = ["doc_id", "text_key", "template", "label", "exact", "n_grams"]
+            .select("doc_id", "text_key", "template", "label", "exact", "n_grams", "n_fixed", "variant", "place", (F.col("at") - F.col("place")).alias("diagonal")).distinct())
+    document = ["doc_id", "text_key", "template", "label", "exact", "n_grams", "n_fixed", "variant"]
     votes = hits.groupBy(*document, "diagonal").agg(F.collect_set("place").alias("places"))
     order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOUR_WORDS, F.lit(True))
     merged = (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
               .groupBy(*document, "span").agg(F.min("diagonal").alias("diagonal"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
     coverage = F.size("places") / F.col("n_grams")
-    return (merged.withColumn("coverage", coverage).where(F.when(F.col("exact"), F.col("coverage") == 1).otherwise(F.col("coverage") >= LEAST_COVERAGE))
+    found = (merged.withColumn("coverage", coverage).where(F.when(F.col("exact"), F.col("coverage") == 1).otherwise(F.col("coverage") >= LEAST_COVERAGE))
+             .where("size(filter(places, p -> p >= n_grams - n_fixed)) = n_fixed"))
+    here = Window.partitionBy("doc_id", "text_key", "exact", "variant").orderBy("diagonal").rangeBetween(-NEIGHBOUR_WORDS, NEIGHBOUR_WORDS)
+    return (found.withColumn("most_fixed", F.max("n_fixed").over(here)).where("n_fixed = most_fixed")
             .select("doc_id", "text_key", "label", "exact", F.greatest("diagonal", F.lit(0)).cast("long").alias("first_word"), "coverage"))
 
 

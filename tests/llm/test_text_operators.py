@@ -141,6 +141,15 @@ def test_license_phrases_and_passages(spark):
     assert rows[4].n_words == 0 and rows[4].labels == ""
 
 
+def test_creative_commons_licenses_are_told_apart(spark):
+    notice = "See below. This work is licensed under a Creative Commons Attribution{} International License."
+    kinds = {" 4.0": "cc-by", "-NonCommercial 4.0": "cc-by-nc", "-ShareAlike 4.0": "cc-by-sa", "-Non-Commercial 4.0": "cc-by-nc",
+             "-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa", "-NoDerivatives 4.0": "cc-by-nd", "-Noncommercial-No Derivative Works 3.0": "cc-by-nc-nd"}
+    texts = [notice.format(k) for k in kinds] + [notice.format(" 4.0") + " Pictures: " + notice.format("-ShareAlike 4.0")]
+    rows = {r.doc_id: r.labels for r in licenses.label_documents(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [*kinds.values(), "cc-by,cc-by-sa"]
+
+
 def test_mix_meets_its_targets(spark):
     source = ["a", "b", None] * 100
     docs = mixing.sized(documents(spark, ["word " * (1 + i % 50) for i in range(299)] + [None], source=source))
