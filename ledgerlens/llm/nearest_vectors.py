@@ -80,6 +80,17 @@ def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
             .withColumn("norm", F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))))
 
 
+def range_bounds(placed: DataFrame, ranges: int) -> DataFrame:
+    """The keys that cut each ``curve`` into up to ``ranges`` ranges, none of them empty.
+
+    A range ends with its upper bound.  A key that many vectors share makes
+    several quantiles equal; they are one bound.
+    """
+    cuts = [i / ranges for i in range(1, ranges)] or [1.0]
+    quantiles = placed.groupBy("curve").agg(F.percentile_approx("key", cuts, 10_000).alias("bounds"), F.max("key").alias("last"))
+    return quantiles.select("curve", F.array_distinct(F.filter("bounds", lambda b: b < F.col("last"))).alias("bounds"))
+
+
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -112,14 +123,16 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     placed = vectors.select("id", F.col("embedding").cast("array<float>").alias("embedding")).mapInArrow(keys(False), schema)
     seeking = (vectors.join(asked.select("id").distinct(), "id").select("id", F.col("embedding").cast("array<float>").alias("embedding"))
                .mapInArrow(keys(True), schema))
-    cuts = [i / ranges for i in range(1, ranges)] or [1.0]
-    bounds = F.broadcast(placed.groupBy("curve").agg(F.percentile_approx("key", cuts, 10_000).alias("bounds")))
-    number = F.size(F.filter("bounds", lambda b: b < F.col("key"))) if ranges > 1 else F.lit(0)
-    parts = max(1, -(-n // (ranges * GROUP_ROWS)))
-    candidates = placed.join(bounds, "curve").select("curve", number.cast("int").alias("range"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), "id", "embedding")
-    near = F.explode(F.sequence(F.greatest(number - 1, F.lit(0)), F.least(number + 1, F.lit(ranges - 1))))
-    seeking = (seeking.join(bounds, "curve").select("curve", near.alias("range"), "id", "embedding")
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    # A few hundred rows at most: the bounds of each curve, and into how many parts each range is split.
+    bounds = F.broadcast(spark.createDataFrame(range_bounds(placed, ranges).collect(), "curve int, bounds array<long>"))
+    number = F.size(F.filter("bounds", lambda b: b < F.col("key")))
+    ranged = placed.join(bounds, "curve").select("curve", number.alias("range"), "id", "embedding")
+    sizes = ranged.groupBy("curve", "range").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
+    sizes = F.broadcast(spark.createDataFrame(sizes.collect(), "curve int, range int, parts int"))
+    candidates = ranged.join(sizes, ["curve", "range"]).select("curve", "range", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id", "embedding")
+    near = F.explode(F.sequence(F.greatest(number - 1, F.lit(0)), F.least(number + 1, F.size("bounds"))))
+    seeking = (seeking.join(bounds, "curve").select("curve", near.alias("range"), "id", "embedding").join(sizes, ["curve", "range"])
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
 
     def compare(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         found = []

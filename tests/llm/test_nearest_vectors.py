@@ -27,6 +27,14 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
     assert found == expected
 
 
+def test_no_range_is_empty_when_many_vectors_share_a_key(spark):
+    keys = [*range(100), *[100] * 150, *range(101, 150), *[150] * 60]
+    placed = spark.createDataFrame([(0, k) for k in keys], "curve int, key long")
+    (row,) = nearest_vectors.range_bounds(placed, 20).collect()
+    filled = np.bincount(np.searchsorted(row.bounds, keys), minlength=len(row.bounds) + 1)
+    assert len(filled) > 5 and (filled > 0).all()
+
+
 def test_no_vectors(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors.nearest(rows, rows).collect() == []
