@@ -35,6 +35,19 @@ def test_no_range_is_empty_when_many_vectors_share_a_key(spark):
     assert len(filled) > 5 and (filled > 0).all()
 
 
+def test_most_neighbours_are_found_in_a_table_with_all_ranges(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(nearest_vectors.RANGES * nearest_vectors.LEAST_RANGE, 8)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = nearest_vectors.nearest(rows, rows.where("vec_id % 200 = 0"), k=10).collect()
+    hits = 0
+    for q in range(0, len(x), 200):
+        score = x.astype(float) @ x[q].astype(float)
+        score[q] = -np.inf
+        hits += len(set(np.argsort(-score)[:10]) & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 0.9 * 10 * len(range(0, len(x), 200))
+
+
 def test_no_vectors(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors.nearest(rows, rows).collect() == []
