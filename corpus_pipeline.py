@@ -27,9 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id")
-    return docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*DOCUMENT_COLUMNS)
+    """One row of each group of near duplicates, the one with the smallest id.
+
+    Rows may be repeated, and an id may carry several texts; each text is then
+    grouped by itself.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = (near_duplicates.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("row_key"), "component_id").distinct())
+    first = (keyed.select("doc_id", "row_key").distinct().join(groups, "row_key")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    return (keyed.join(first, "row_key", "left_semi").groupBy("row_key").agg(F.min(F.struct(*DOCUMENT_COLUMNS)).alias("row"))
+            .select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,6 +107,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    import corpus_pipeline
+    other = " ".join(f"w{n}" for n in range(30))
+    rows = [(1, ENGLISH), (1, ENGLISH), (2, ENGLISH), (3, other), (3, ENGLISH), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_first_of_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, ENGLISH), (3, other), (4, ""), (5, "")]
+
+
 def test_listed_prefixes_find_the_same_pairs_as_single_shingles(spark):
     rng = np.random.default_rng(2)
     rows = [(int(s), k, 40, 2, k % 5) for k in range(40) for s in rng.choice(30, 12, replace=False)]
