@@ -134,6 +134,17 @@ def prefixes(docs: DataFrame, common: np.ndarray, weight: np.ndarray) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(apply, "shingle long, set_key long, n long, step long")
 
 
+def shared_prefixes(rows: DataFrame) -> DataFrame:
+    """Each prefix row once, without the shingles that only one set holds.
+
+    Copies are merged first, so a shingle brings its sets together and not
+    every document that has one of them.
+    """
+    everywhere = Window.partitionBy("shingle")
+    return (rows.distinct().withColumns({"low": F.min("set_key").over(everywhere), "high": F.max("set_key").over(everywhere)})
+            .where("low < high").select("shingle", "set_key", "n", "step"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose sets reach the threshold, counted exactly."""
     both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
@@ -215,11 +226,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .orderBy(F.desc("weight"), "set_key").limit(COMMON_SHINGLES).toPandas())
     value = common["set_key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(value)
-    everywhere = Window.partitionBy("shingle")
-    postings = (prefixes(docs, value[order], common["weight"].to_numpy(np.int64)[order])
-                .withColumns({"low": F.min("set_key").over(everywhere), "high": F.max("set_key").over(everywhere)})
-                .where("low < high").select("shingle", "set_key", "n", "step").distinct())
-    postings = stored(postings, "shared-prefixes")
+    postings = stored(shared_prefixes(prefixes(docs, value[order], common["weight"].to_numpy(np.int64)[order])), "shared-prefixes")
     first = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:

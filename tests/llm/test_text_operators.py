@@ -116,6 +116,15 @@ def test_one_row_of_each_near_duplicate_group_is_kept(spark):
     assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, ENGLISH), (3, other), (4, ""), (5, "")]
 
 
+def test_copies_are_merged_before_sets_meet_at_a_shingle(spark, capsys):
+    rows = spark.createDataFrame([(7, 1, 9, 1)] * 50 + [(7, 2, 9, 1), (8, 1, 9, 1)], "shingle long, set_key long, n long, step long")
+    shared = near_duplicates.shared_prefixes(rows)
+    assert sorted(map(tuple, shared.collect())) == [(7, 1, 9, 1), (7, 2, 9, 1)]
+    shared.explain("simple")
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Window") < plan.index("HashAggregate")
+
+
 def test_listed_prefixes_find_the_same_pairs_as_single_shingles(spark):
     rng = np.random.default_rng(2)
     rows = [(int(s), k, 40, 2, k % 5) for k in range(40) for s in rng.choice(30, 12, replace=False)]
