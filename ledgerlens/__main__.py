@@ -12,10 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import audit_jobs, ledger_jobs, model_jobs, monthly_jobs, network_jobs, operator_jobs
+from .plans import (
+    audit_jobs, customer_jobs, feature_jobs, ledger_jobs, model_jobs, monthly_jobs, network_jobs, operator_jobs, rule_jobs,
+)
 from .session import get_session
 from .sources.sinks import write_parquet
-from .streaming import turnover
+from .streaming import episodes, turnover
 
 JOBS = {
     "daily_flow_normalisation": monthly_jobs.daily_flow_normalisation,
@@ -33,9 +35,18 @@ JOBS = {
     "ledger_to_report": ledger_jobs.ledger_to_report,
     "data_quality_audit": audit_jobs.data_quality_audit,
     "late_posting_audit": audit_jobs.late_posting_audit,
+    "ledger_reconciliation": audit_jobs.ledger_reconciliation,
+    "flow_rule_coverage": rule_jobs.flow_rule_coverage,
+    "purpose_wordings": rule_jobs.purpose_wordings,
+    "customer_identity": customer_jobs.customer_identity,
+    "connected_borrowers": customer_jobs.connected_borrowers,
+    "feature_stability": feature_jobs.feature_stability,
+    "feature_default_power": feature_jobs.feature_default_power,
     "counterparty_groups": network_jobs.counterparty_groups,
     "counterparty_rank": network_jobs.counterparty_rank,
     "payer_concentration": network_jobs.payer_concentration,
+    "payer_distress_exposure": network_jobs.payer_distress_exposure,
+    "circular_flows": network_jobs.circular_flows,
     "approx_daily_revenue_quantiles": network_jobs.approx_daily_revenue_quantiles,
     "approx_distinct_payers": network_jobs.approx_distinct_payers,
     "approx_peer_revenue_percentiles": network_jobs.approx_peer_revenue_percentiles,
@@ -43,6 +54,7 @@ JOBS = {
     "revenue_forecast": model_jobs.revenue_forecast,
     "postings_stream_turnover": turnover.postings_stream_turnover,
     "ledger_stream_daily_flows": turnover.ledger_stream_daily_flows,
+    "enforcement_episodes": episodes.enforcement_episodes,
 }
 # Every feature family also runs on its own.
 JOBS.update({name: getattr(monthly_jobs, f"{name}_job") for name in (

@@ -85,3 +85,27 @@ def daily_flows(ledger: DataFrame, rules: list[dict],
             .agg(*aggs)
             .withColumn("cutoff", F.last_day("DT"))
             .select("inn", "DT", "cutoff", *measures))
+
+
+def with_matched_rules(ledger: DataFrame, flow_rules: DataFrame) -> DataFrame:
+    """``ledger`` with its ``side`` and the ``rules`` that match each row, as an array of the rules' structs.
+
+    The rules stay data: one array per side meets every row, whatever their
+    number, and no row is repeated.  ``ledger`` needs ``is_debit``,
+    ``type_codes`` and ``purpose``.  A row that no rule matches has an empty array.
+    """
+    by_side = flow_rules.groupBy("side").agg(F.collect_list(F.struct("rule_id", "measure", "type_code", "keyword")).alias("_rules"))
+    rows = ledger.withColumns({"side": F.when(F.col("is_debit"), F.lit("D")).otherwise(F.lit("C")), "_purpose": F.lower("purpose")})
+
+    def matches(rule: Column) -> Column:
+        typed = rule["type_code"].isNull() | F.coalesce(F.array_contains("type_codes", rule["type_code"]), F.lit(False))
+        return typed & (rule["keyword"].isNull() | F.coalesce(F.col("_purpose").contains(rule["keyword"]), F.lit(False)))
+
+    none = F.array().cast("array<struct<rule_id:int,measure:string,type_code:string,keyword:string>>")
+    return (rows.join(by_side, "side", "left").withColumn("rules", F.coalesce(F.filter("_rules", matches), none))
+            .drop("_rules", "_purpose"))
+
+
+def is_specific(rule: Column) -> Column:
+    """Whether a rule looks at more than the side of an entry."""
+    return rule["type_code"].isNotNull() | rule["keyword"].isNotNull()

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import parse_ymd, round_half_up
+from ..functions.numeric import parse_ymd, round_ratio
 from ..sources.tables import DAILY_MEASURES
 
 # Revenue kinds that get a day gap and a gap distribution.
@@ -91,10 +91,10 @@ def distribution(x: str, keys: tuple[str, ...] = ("inn", "cutoff"),
     """
     ordered = Window.partitionBy(*keys).orderBy(F.col(x).asc_nulls_first())
     if weight is None:
-        return round_half_up(F.cume_dist().over(ordered), 2)
+        return round_ratio(F.cume_dist().over(ordered), 2)
     upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     share = F.sum(weight).over(upto) / F.sum(weight).over(Window.partitionBy(*keys))
-    return round_half_up(share, 2)
+    return round_ratio(share, 2)
 
 
 def gap_since(x: str, skip_nulls: bool = True, entity: str = "inn") -> Column:
@@ -118,7 +118,8 @@ def daily_signals(daily: DataFrame, profile: str = "corrected",
 
     ``daily`` holds usable rows (``inn``, ``DT``, ``cutoff`` and measures).
     Rows without a company are dropped first.  ``keep`` limits the carried
-    measure columns (all by default).  The result holds one row per distinct
+    measure columns (all by default); revenue kinds that are not carried get no
+    signals.  The result holds one row per distinct
     daily row with its number of copies in ``COPIES`` (see
     :func:`expand_copies`).
     """
@@ -128,10 +129,10 @@ def daily_signals(daily: DataFrame, profile: str = "corrected",
     rows = by_company(collapse_copies(rows))
     skip = profile != "literal"
     rows = rows.withColumn("_day", F.unix_date("DT"))
-    rows = rows.withColumns({f"gap_{m}": gap_since(m, skip) for m in GAP_MEASURES})
+    kinds = [m for m in GAP_MEASURES if m in rows.columns]
+    rows = rows.withColumns({f"gap_{m}": gap_since(m, skip) for m in kinds})
     rows = rows.withColumns({
-        "sal_dist": distribution("sal", weight=COPIES),
-        "sal_nonc_dist": distribution("sal_nonc", weight=COPIES),
-        **{f"gap_{m}_dist": distribution(f"gap_{m}", weight=COPIES) for m in GAP_MEASURES},
+        **{f"{m}_dist": distribution(m, weight=COPIES) for m in kinds if m != "sal_rec"},
+        **{f"gap_{m}_dist": distribution(f"gap_{m}", weight=COPIES) for m in kinds},
     })
     return rows.drop("_day")

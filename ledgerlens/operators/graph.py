@@ -1,6 +1,6 @@
-"""Graph algorithms over edge DataFrames: connected components and PageRank.
+"""Graph algorithms over edge DataFrames: rings, connected components and PageRank.
 
-Both are iterative DataFrame programs.  Each round is a handful of joins and
+The last two are iterative DataFrame programs.  Each round is a handful of joins and
 grouped aggregations; the loop itself runs on the driver but only ever
 fetches one number per round (a change count or a residual), never rows.
 Lineage is cut every round with ``DataFrame.checkpoint()`` into the
@@ -16,7 +16,7 @@ combine partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import ensure_checkpoint_dir
@@ -73,6 +73,47 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .select(F.col("src").alias("node"), F.least("src", "m").alias("component")))
 
 
+def rings(flows: DataFrame, period: str) -> DataFrame:
+    """Directed rings of two or three nodes in each ``period``, with the smallest ``amount`` on them.
+
+    ``flows`` has one row per ``period``, ``src`` and ``dst`` with an ``amount``.
+    Three nodes are found from the one with the fewest partners: it pairs up
+    only its partners that have more, so a hub never pairs up all of its own.
+    """
+    both = F.col("src") < F.col("dst")
+    pairs = (flows.groupBy(period, F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y"))
+             .agg(F.sum(F.when(both, F.col("amount"))).alias("there"), F.sum(F.when(~both, F.col("amount"))).alias("back")))
+    partners = (pairs.select(period, F.explode(F.array("x", "y")).alias("node")).groupBy(period, "node")
+                .agg(F.count(F.lit(1)).alias("partners")))
+    ranked = pairs
+    for end in ("x", "y"):
+        ranked = ranked.join(partners.select(period, F.col("node").alias(end), F.struct("partners", "node").alias(f"rank_{end}")), [period, end])
+    up = F.col("rank_x") < F.col("rank_y")
+
+    def side(low: str, high: str, there: str, back: str) -> DataFrame:
+        """Each pair from its node with fewer partners to the other."""
+        return ranked.select(
+            period, F.when(up, F.col("rank_x")).otherwise(F.col("rank_y")).alias(low), F.when(up, F.col("rank_y")).otherwise(F.col("rank_x")).alias(high),
+            F.when(up, F.col("there")).otherwise(F.col("back")).alias(there), F.when(up, F.col("back")).otherwise(F.col("there")).alias(back))
+
+    threes = (side("a", "b", "ab", "ba").join(side("a", "c", "ac", "ca"), [period, "a"]).where(F.col("b") < F.col("c"))
+              .join(side("b", "c", "bc", "cb"), [period, "b", "c"]))
+    a, b, c = (F.col(n)["node"] for n in "abc")
+
+    def ring(first: Column, second: Column, third: Column, *amounts: str) -> Column:
+        """The ring if all its flows exist, from its smallest node on."""
+        turns = [F.array(first, second, third), F.array(second, third, first), F.array(third, first, second)]
+        # least() skips NULLs, so a missing flow is looked for first.
+        exists = F.greatest(*[F.col(x).isNull() for x in amounts]) == F.lit(False)
+        return F.when(exists, F.struct(F.array_min(F.array(*turns)).alias("nodes"), F.least(*amounts).alias("amount")))
+
+    found = threes.select(period, F.explode(F.array(ring(a, b, c, "ab", "bc", "ca"), ring(a, c, b, "ac", "cb", "ba"))).alias("ring")).where("ring is not null")
+    twos = pairs.where("there is not null and back is not null").select(
+        period, F.struct(F.array("x", "y").alias("nodes"), F.least("there", "back").alias("amount")).alias("ring"))
+    return twos.unionByName(found).select(
+        period, F.array_join(F.col("ring.nodes").cast("array<string>"), ">").alias("ring"), F.size("ring.nodes").alias("size"), "ring.amount")
+
+
 def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
              max_iter: int = 500) -> DataFrame:
     """Stationary PageRank of a weighted directed graph, as ``(node, rank)``.

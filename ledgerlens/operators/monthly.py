@@ -76,9 +76,14 @@ def monthly_sums_with_taxes(daily: DataFrame) -> DataFrame:
     return monthly_sums(daily.withColumns(taxes), (*DAILY_MEASURES, *taxes))
 
 
-def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
+def monthly_panel(daily: DataFrame, profile: str = "corrected",
+                  measures: tuple[str, ...] = DAILY_MEASURES) -> DataFrame:
     """Roll usable daily rows up to one row per company and month.
 
+    Only ``measures`` are read, and only the values that need no others are
+    made.  Copies of a row are told by all columns that are read, so a caller
+    that needs a few values has to name their measures; Spark can't prune here.
+
     Besides the sum of every daily measure (by its daily name) the row holds
     ``mth``, the month index ``idx``, ``tax_sum``, ``tax_inc``, ``sal_90``,
     ``sal_95``, ``gap_*_90`` and ``*_r``.  ``profile="literal"`` keeps the
@@ -87,17 +92,18 @@ def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
     three gap minima.
     """
     literal = profile == "literal"
-    signals = daily_signals(daily, profile)
+    signals = daily_signals(daily, profile, keep=measures)
     tax_inc_terms = ("tax_unit", "tax_simp", "tax_profit") + (("tax_profit",) if literal else ())
-    aggs: list[Column] = [F.sum(_weighted(F.col(m))).alias(m) for m in DAILY_MEASURES]
-    aggs.append(F.sum(_weighted(_sum_terms("tax_oth", "tax_unit", "tax_simp", "tax_profit")))
-                .alias("tax_sum"))
-    aggs.append(F.sum(_weighted(_sum_terms(*tax_inc_terms))).alias("tax_inc"))
+    aggs: list[Column] = [F.sum(_weighted(F.col(m))).alias(m) for m in measures]
+    taxes = {"tax_sum": ("tax_oth", "tax_unit", "tax_simp", "tax_profit"), "tax_inc": tax_inc_terms}
+    aggs += [F.sum(_weighted(_sum_terms(*terms))).alias(name) for name, terms in taxes.items() if set(terms) <= set(measures)]
     smoothed_sal = F.sum(_weighted(F.col("sal") + EPS))
-    for name, q in TOP_SHARES.items():
+    for name, q in TOP_SHARES.items() if "sal" in measures else ():
         top = F.sum(F.when(F.col("sal_dist") > q, _weighted(F.col("sal"))).otherwise(0.0))
         aggs.append(round_ratio(ratio(top, smoothed_sal), 2).alias(name))
     for m in GAP_MEASURES:
+        if m not in measures:
+            continue
         dist = F.col(f"gap_{m}_dist")
         if literal:
             gap = F.col("gap_sal").cast("double")
@@ -106,7 +112,9 @@ def monthly_panel(daily: DataFrame, profile: str = "corrected") -> DataFrame:
             gap = F.col(f"gap_{m}")
             default = F.lit(GAP_DEFAULT_DAYS)
         aggs.append(F.min(F.when(dist > 0.9, gap).otherwise(default)).alias(f"gap_{m}_90"))
-    for m in RATIO_MEASURES:
+    for m in RATIO_MEASURES if "sal" in measures else ():
+        if m not in measures:
+            continue
         aggs.append(round_ratio(ratio(F.sum(_weighted(F.col(m))), smoothed_sal), 2).alias(f"{m}_r"))
     return (
         signals.groupBy("inn", "cutoff")

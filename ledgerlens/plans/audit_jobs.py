@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.daily import parse_daily_dates
@@ -121,3 +121,36 @@ def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         _unpivot(payment_counts, ["payment_unknown_type", "payment_unknown_branch"]),
         _unpivot(company_counts, ["company_null_inn"]),
     ])
+
+
+def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment documents whose ledger entries don't match their customers, and entries without a document.
+
+    A document requires one debit entry on an account of its payer and one
+    credit entry on an account of its payee, where these are customers, and
+    allows no others.  Repeated deliveries of an entry count once.  Each entry
+    is compared with its document, which keeps the join free of list columns;
+    documents without any entry are added afterwards.
+    """
+    accounts = read_table(spark, base_dir, "accounts").select("ledger_id", F.col("client_id").alias("owner"))
+    entries = (read_table(spark, base_dir, "postings").select("posting_id", "payment_id", "ledger_id", "is_debit").distinct()
+               .join(accounts, "ledger_id", "left"))
+    documents = read_table(spark, base_dir, "payments").select(
+        "payment_id", "amount", F.col("payer_client_id").alias("payer"), F.col("payee_client_id").alias("payee"), F.lit(True).alias("has_document"))
+
+    def required(is_debit: bool, party: str) -> Column:
+        return F.coalesce((F.col("is_debit") == is_debit) & (F.col("owner") == F.col(party)), F.lit(False))
+
+    known = F.coalesce("has_document", F.lit(False))
+    posted = (entries.join(documents, "payment_id", "left").groupBy("payment_id")
+              .agg(F.max(known).alias("has_document"), F.count("*").alias("entries"), F.max("amount").alias("amount"),
+                   F.max(F.col("payer").isNotNull()).alias("needs_debit"), F.max(F.col("payee").isNotNull()).alias("needs_credit"),
+                   F.max(required(True, "payer")).alias("debit"), F.max(required(False, "payee")).alias("credit")))
+    silent = documents.where("payer is not null or payee is not null").join(entries.select("payment_id").distinct(), "payment_id", "left_anti")
+    found = posted.select(
+        "payment_id", "has_document", (F.col("needs_debit") & ~F.col("debit")).alias("missing_debit"),
+        (F.col("needs_credit") & ~F.col("credit")).alias("missing_credit"),
+        (F.col("entries") - F.col("debit").cast("int") - F.col("credit").cast("int")).alias("extra_entries"), "amount")
+    return found.where("missing_debit or missing_credit or extra_entries > 0").unionByName(silent.select(
+        "payment_id", "has_document", F.col("payer").isNotNull().alias("missing_debit"), F.col("payee").isNotNull().alias("missing_credit"),
+        F.lit(0).cast("bigint").alias("extra_entries"), "amount"))

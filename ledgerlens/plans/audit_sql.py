@@ -44,3 +44,24 @@ UNION ALL SELECT 'payment_unknown_type', count(*) FROM payments p WHERE NOT EXIS
 UNION ALL SELECT 'payment_unknown_branch', count(*) FROM payments p WHERE NOT EXISTS (SELECT 1 FROM branches b WHERE b.branch_id = p.branch_id)
 UNION ALL SELECT 'company_null_inn', count(*) FROM companies WHERE inn IS NULL
 """
+
+LEDGER_RECONCILIATION_SQL = """
+WITH e AS (
+  SELECT DISTINCT s.posting_id, s.payment_id, s.is_debit, a.client_id AS owner
+  FROM postings s LEFT JOIN accounts a ON a.ledger_id = s.ledger_id
+),
+x AS (
+  SELECT coalesce(p.payment_id, e.payment_id) AS payment_id, p.payment_id IS NOT NULL AS has_document, p.amount,
+         p.payer_client_id AS payer, p.payee_client_id AS payee, e.posting_id,
+         coalesce(e.is_debit AND e.owner = p.payer_client_id, false) AS debit,
+         coalesce(NOT e.is_debit AND e.owner = p.payee_client_id, false) AS credit
+  FROM payments p FULL JOIN e ON e.payment_id = p.payment_id
+),
+g AS (
+  SELECT payment_id, has_document, any_value(payer) IS NOT NULL AND NOT bool_or(debit) AS missing_debit,
+         any_value(payee) IS NOT NULL AND NOT bool_or(credit) AS missing_credit,
+         count(posting_id) - CAST(bool_or(debit) AS INTEGER) - CAST(bool_or(credit) AS INTEGER) AS extra_entries, any_value(amount) AS amount
+  FROM x GROUP BY payment_id, has_document
+)
+SELECT * FROM g WHERE missing_debit OR missing_credit OR extra_entries > 0
+"""

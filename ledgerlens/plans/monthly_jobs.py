@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import comparable, round_half_up, round_ratio
 from ..operators import rolling as R
-from ..operators.daily import daily_signals, expand_copies, normalise_daily
+from ..operators.daily import GAP_MEASURES, daily_signals, expand_copies, normalise_daily
 from ..operators.horizons import FOUR, H1_3, H1_6, H1_12, H4_6, TREND_PAIRS, TWO
 from ..operators.monthly import monthly_panel, monthly_sums, monthly_sums_with_taxes, publishable_panel
 from ..sources.sinks import publish, run_path, write_parquet
@@ -58,10 +58,6 @@ def monthly_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return publishable_panel(monthly_panel(load_daily(spark, base_dir)))
 
 
-def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monthly_panel(load_daily(spark, base_dir))
-
-
 def _sums(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_sums(load_daily(spark, base_dir))
 
@@ -69,8 +65,8 @@ def _sums(spark: SparkSession, base_dir: str) -> DataFrame:
 def _family(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One family's columns; only the two that describe days within a month need the whole panel."""
     daily = load_daily(spark, base_dir)
-    by_day = name in ("revenue_concentration", "revenue_regularity")
-    months = monthly_panel(daily) if by_day else monthly_sums_with_taxes(daily)
+    by_day = {"revenue_concentration": ("sal",), "revenue_regularity": GAP_MEASURES}
+    months = monthly_panel(daily, measures=by_day[name]) if name in by_day else monthly_sums_with_taxes(daily)
     return apply_steps(months, fam.FAMILIES[name]("corrected"))
 
 

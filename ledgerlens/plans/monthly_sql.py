@@ -62,11 +62,11 @@ gaps AS (
 ),
 sig AS (
   SELECT *,
-    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY sal ASC NULLS FIRST) AS DECIMAL(38,6)), 2) AS DOUBLE) AS sal_dist,
-    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY sal_nonc ASC NULLS FIRST) AS DECIMAL(38,6)), 2) AS DOUBLE) AS sal_nonc_dist,
-    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY gap_sal ASC NULLS FIRST) AS DECIMAL(38,6)), 2) AS DOUBLE) AS gap_sal_dist,
-    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY gap_sal_nonc ASC NULLS FIRST) AS DECIMAL(38,6)), 2) AS DOUBLE) AS gap_sal_nonc_dist,
-    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY gap_sal_rec ASC NULLS FIRST) AS DECIMAL(38,6)), 2) AS DOUBLE) AS gap_sal_rec_dist
+    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY sal ASC NULLS FIRST) AS DECIMAL(38,9)), 2) AS DOUBLE) AS sal_dist,
+    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY sal_nonc ASC NULLS FIRST) AS DECIMAL(38,9)), 2) AS DOUBLE) AS sal_nonc_dist,
+    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY gap_sal ASC NULLS FIRST) AS DECIMAL(38,9)), 2) AS DOUBLE) AS gap_sal_dist,
+    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY gap_sal_nonc ASC NULLS FIRST) AS DECIMAL(38,9)), 2) AS DOUBLE) AS gap_sal_nonc_dist,
+    CAST(round(CAST(cume_dist() OVER (PARTITION BY inn, cutoff ORDER BY gap_sal_rec ASC NULLS FIRST) AS DECIMAL(38,9)), 2) AS DOUBLE) AS gap_sal_rec_dist
   FROM gaps
 )"""
 

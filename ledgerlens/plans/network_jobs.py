@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import ratio, round_half_up, round_ratio
+from ..functions.numeric import comparable, ratio, round_ratio
 from ..operators.approx import approx_quantile, distinct_count
 from ..operators.daily import known_daily
-from ..operators.graph import connected_components, pagerank
+from ..operators.graph import connected_components, pagerank, rings
 from ..operators.monthly import monthly_sums
 from ..sources.tables import read_table
 from .monthly_jobs import load_daily
 
 
-def _customer_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+def _customer_edges(spark: SparkSession, base_dir: str, *more: str) -> DataFrame:
     return (read_table(spark, base_dir, "payments")
             .select(F.col("payer_client_id").alias("src"), F.col("payee_client_id").alias("dst"),
-                    "amount")
+                    "amount", *more)
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                    & (F.col("src") != F.col("dst"))))
 
@@ -107,3 +107,38 @@ def payer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
         "payee_client_id", "month", "payers", "received",
         round_ratio(ratio(F.col("top_paid"), received), 4).alias("top_payer_share"),
         round_ratio(ratio(F.col("sum_sq"), received * received), 4).alias("hhi"))
+
+
+def circular_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rings of two or three customers that passed money round within a month.
+
+    Such rings inflate turnover.  ``ring`` lists the customers in paying
+    direction from the smallest id on, and ``amount`` is the smallest flow in it.
+    """
+    payments = (_customer_edges(spark, base_dir, "posted_at").where(F.col("amount") > 0)
+                .withColumn("month", F.trunc(F.col("posted_at").cast("date"), "month")))
+    return rings(payments.groupBy("month", "src", "dst").agg(F.sum("amount").alias("amount")), "month")
+
+
+def payer_distress_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each customer's monthly income that comes from payers in distress.
+
+    A payer is in distress in the months in which it paid an enforcement order
+    or an overdue loan, and in the five months after each.  Those months are
+    listed once per payer, so a payment meets at most one of them.
+    """
+    paid = (read_table(spark, base_dir, "payments")
+            .where(F.col("payee_client_id").isNotNull() & (F.col("amount") > 0)
+                   & ~F.coalesce(F.col("payer_inn") == F.col("payee_inn"), F.lit(False)))
+            .withColumn("month", F.trunc(F.col("posted_at").cast("date"), "month"))
+            .groupBy("payee_client_id", "month", "payer_inn").agg(F.sum("amount").alias("paid")))
+    sums = monthly_sums(load_daily(spark, base_dir), ("ispoln", "lo_del_repay"))
+    distressed = (sums.where((comparable(F.col("ispoln")) > 0) | (comparable(F.col("lo_del_repay")) > 0))
+                  .select(F.col("inn").alias("payer_inn"), F.explode(F.sequence(F.lit(0), F.lit(5))).alias("later"), "cutoff")
+                  .select("payer_inn", F.add_months(F.trunc("cutoff", "month"), F.col("later")).alias("month"))
+                  .distinct().withColumn("distressed", F.lit(True)))
+    share = F.when(F.col("distressed"), F.col("paid"))
+    return (paid.join(distressed, ["payer_inn", "month"], "left").groupBy("payee_client_id", "month")
+            .agg(F.sum("paid").cast("decimal(28,2)").alias("income"), F.count(share).alias("distressed_payers"),
+                 F.coalesce(F.sum(share), F.lit(0)).cast("decimal(28,2)").alias("distressed_income"))
+            .withColumn("distressed_share", ratio(F.col("distressed_income"), F.col("income"))))

@@ -93,9 +93,46 @@ WITH p AS (
   GROUP BY 1, 2, 3
 )
 SELECT payee_client_id, month, count(*) AS payers, CAST(sum(paid) AS DECIMAL(28,2)) AS received,
-       CAST(round(CAST(max(paid) / sum(paid) AS DECIMAL(38,6)), 4) AS DOUBLE) AS top_payer_share,
+       CAST(round(CAST(CAST(max(paid) AS DOUBLE) / CAST(sum(paid) AS DOUBLE) AS DECIMAL(38,9)), 4) AS DOUBLE) AS top_payer_share,
        CAST(round(CAST(sum(CAST(paid AS DOUBLE) * CAST(paid AS DOUBLE))
-                       / (CAST(sum(paid) AS DOUBLE) * CAST(sum(paid) AS DOUBLE)) AS DECIMAL(38,6)), 4)
+                       / (CAST(sum(paid) AS DOUBLE) * CAST(sum(paid) AS DOUBLE)) AS DECIMAL(38,9)), 4)
             AS DOUBLE) AS hhi
 FROM p GROUP BY 1, 2
 """
+
+CIRCULAR_FLOWS_SQL = """
+WITH f AS (
+  SELECT CAST(date_trunc('month', posted_at) AS DATE) AS month, payer_client_id AS a, payee_client_id AS b, sum(amount) AS amount
+  FROM payments WHERE amount > 0 AND payer_client_id <> payee_client_id GROUP BY 1, 2, 3
+)
+SELECT x.month, x.a || '>' || x.b AS ring, 2 AS size, CAST(least(x.amount, y.amount) AS DECIMAL(28,2)) AS amount
+FROM f x JOIN f y ON y.month = x.month AND y.a = x.b AND y.b = x.a WHERE x.a < x.b
+UNION ALL
+SELECT x.month, x.a || '>' || x.b || '>' || y.b, 3, CAST(least(x.amount, y.amount, z.amount) AS DECIMAL(28,2))
+FROM f x JOIN f y ON y.month = x.month AND y.a = x.b JOIN f z ON z.month = x.month AND z.a = y.b AND z.b = x.a
+WHERE x.a < x.b AND x.a < y.b
+"""
+
+PAYER_DISTRESS_EXPOSURE_SQL = """
+WITH m AS (
+  SELECT inn, CAST(try_strptime(substr(pre_cutoff, 1, 10), '%Y-%m-%d') AS DATE) AS cutoff,
+         sum(ispoln) AS ispoln, sum(lo_del_repay) AS overdue
+  FROM daily_flows WHERE inn IS NOT NULL AND try_strptime(substr(pre_DT, 1, 10), '%Y-%m-%d') IS NOT NULL GROUP BY 1, 2
+),
+bad AS (
+  SELECT inn, date_trunc('month', cutoff) AS month FROM m
+  WHERE cutoff IS NOT NULL AND (round(ispoln, 6) > 0 OR round(overdue, 6) > 0)
+),
+p AS (
+  SELECT payee_client_id, date_trunc('month', posted_at) AS month, payer_inn, amount,
+         EXISTS (SELECT 1 FROM bad WHERE bad.inn = payments.payer_inn
+                 AND date_diff('month', bad.month, date_trunc('month', posted_at)) BETWEEN 0 AND 5) AS distressed
+  FROM payments WHERE payee_client_id IS NOT NULL AND amount > 0 AND payer_inn IS DISTINCT FROM payee_inn OR
+    (payee_client_id IS NOT NULL AND amount > 0 AND payer_inn IS NULL)
+)
+SELECT payee_client_id, CAST(month AS DATE) AS month, CAST(sum(amount) AS DECIMAL(28,2)) AS income,
+       count(DISTINCT payer_inn) FILTER (WHERE distressed) AS distressed_payers,
+       CAST(coalesce(sum(amount) FILTER (WHERE distressed), 0) AS DECIMAL(28,2)) AS distressed_income,
+       CAST(coalesce(sum(amount) FILTER (WHERE distressed), 0) AS DOUBLE) / CAST(sum(amount) AS DOUBLE) AS distressed_share
+FROM p GROUP BY 1, 2
+"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ledger as L
-from ..operators.daily import expand_copies, daily_signals, normalise_daily
-from ..operators.monthly import PANEL_SUMS, RATIO_MEASURES, monthly_panel
+from ..operators.daily import GAP_MEASURES, daily_signals, expand_copies, normalise_daily
+from ..operators.monthly import PANEL_SUMS, RATIO_MEASURES, monthly_panel, monthly_sums, monthly_sums_with_taxes
 from ..sources.sinks import publish, run_path, write_parquet
 from ..sources.tables import read_table, scan
 from .ledger_jobs import PAYMENT_COLUMNS, period_scan, staged_ledger
@@ -117,31 +117,29 @@ def gap_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
         "gap_sal_nonc_dist", "gap_sal_rec_dist")
 
 
-def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monthly_panel(load_daily(spark, base_dir)).withColumnRenamed("cash_in", "cashin")
-
-
 def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 29 monthly measure totals per company and month."""
-    return _panel(spark, base_dir).select("inn", "cutoff", *PANEL_SUMS)
+    read = tuple("cash_in" if m == "cashin" else m for m in PANEL_SUMS)
+    return monthly_sums(load_daily(spark, base_dir), read).withColumnRenamed("cash_in", "cashin").select("inn", "cutoff", *PANEL_SUMS)
 
 
 def composite_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly non-VAT and income-type tax totals (a day with a missing term is skipped)."""
-    return _panel(spark, base_dir).select("inn", "cutoff", "tax_sum", "tax_inc")
+    return monthly_sums_with_taxes(load_daily(spark, base_dir)).select("inn", "cutoff", "tax_sum", "tax_inc")
 
 
 def top_day_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of monthly revenue earned on the month's top-decile and top-5% days."""
-    return _panel(spark, base_dir).select("inn", "cutoff", "sal_90", "sal_95")
+    return monthly_panel(load_daily(spark, base_dir), measures=("sal",)).select("inn", "cutoff", "sal_90", "sal_95")
 
 
 def tail_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shortest gap among each month's longest gaps (35 days when there is none)."""
-    return _panel(spark, base_dir).select(
+    return monthly_panel(load_daily(spark, base_dir), measures=GAP_MEASURES).select(
         "inn", "cutoff", "gap_sal_90", "gap_sal_nonc_90", "gap_sal_rec_90")
 
 
 def monthly_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly outflows as shares of smoothed monthly revenue."""
-    return _panel(spark, base_dir).select("inn", "cutoff", *[f"{m}_r" for m in RATIO_MEASURES])
+    return monthly_panel(load_daily(spark, base_dir), measures=("sal", *RATIO_MEASURES)).select(
+        "inn", "cutoff", *[f"{m}_r" for m in RATIO_MEASURES])

@@ -29,6 +29,8 @@ from .changelog import ChangelogTable
 # can sit up to two days after its payment; state is kept a few days longer
 # than that before the watermark lets it go.
 LATE_TOLERANCE = "65 days"
+# Parts into which each ledger's postings are dealt when they meet their owner.
+LEDGER_PARTS = 16
 
 
 def postings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,13 +51,24 @@ def postings_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def _owners(spark: SparkSession, base_dir: str) -> DataFrame:
+def ledger_owners(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts = read_table(spark, base_dir, "accounts").select("ledger_id", "client_id")
     companies = (read_table(spark, base_dir, "companies").select("client_id", "inn")
                  .where(F.col("inn").isNotNull()))
     return accounts.join(companies, "client_id").select("ledger_id", "inn")
 
 
+def with_owners(postings: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each posting with its ledger's owner, a ledger's postings spread over ``LEDGER_PARTS`` tasks.
+
+    One ledger can hold a tenth of all postings, and adaptive execution can't
+    split a join that feeds a stream's state.  ``owners`` is repeated for each part.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LEDGER_PARTS - 1)))
+    return (postings.withColumn("_ledger_part", F.pmod(F.hash("posting_id"), F.lit(LEDGER_PARTS)))
+            .join(owners.withColumn("_ledger_part", parts), ["ledger_id", "_ledger_part"]).drop("_ledger_part"))
+
+
 def event_time(ts_ntz: str) -> Column:
     """A wall-clock timestamp as the instant with that UTC wall-clock.
 
@@ -77,7 +90,7 @@ def daily_turnover_stream(postings: DataFrame, owners: DataFrame, payments: Data
     unique = (postings.withColumn("event_time", event_time("booked_at"))
               .withWatermark("event_time", LATE_TOLERANCE)
               .dropDuplicates(["posting_id", "event_time"]))
-    kept = unique.join(owners, "ledger_id")
+    kept = with_owners(unique, owners)
     priced = kept.join(payments.select("payment_id", "amount"), "payment_id", "left")
     zero = F.lit(0).cast("decimal(28,2)")
     debit, credit = F.col("is_debit"), ~F.col("is_debit")
@@ -120,7 +133,7 @@ def postings_stream_turnover(spark: SparkSession, base_dir: str, root: str | Non
     table = ChangelogTable(os.path.join(root, "table"), ["inn", "day"])
     stream = daily_turnover_stream(
         postings_stream(spark, table_path(base_dir, "postings"), files_per_batch),
-        _owners(spark, base_dir), read_table(spark, base_dir, "payments"))
+        ledger_owners(spark, base_dir), read_table(spark, base_dir, "payments"))
     run_to_table(stream, table, os.path.join(root, "checkpoint"))
     return table.read(spark)
 
@@ -131,8 +144,7 @@ def daily_flows_stream(spark: SparkSession, base_dir: str, postings: DataFrame)
     Every delivered posting of the period counts, as in the batch job; the
     state is bounded by the fixed reporting period (companies x days).
     """
-    ledger = (between_times(postings, "booked_at")
-              .join(_owners(spark, base_dir), "ledger_id")
+    ledger = (with_owners(between_times(postings, "booked_at"), ledger_owners(spark, base_dir))
               .join(read_table(spark, base_dir, "payments").select(
                   "payment_id", "purpose", "amount", "payment_type_id", "posted_at"), "payment_id")
               .join(payment_type_codes(read_table(spark, base_dir, "payment_types")),

@@ -155,7 +155,7 @@ def test_daily_flow_stream_over_several_deliveries_matches_batch(spark, scratch)
 
 def test_turnover_stream_over_arrival_ordered_deliveries_keeps_late_rows(spark, scratch):
     from ledgerlens.plans.network_sql import POSTINGS_STREAM_TURNOVER_SQL
-    from ledgerlens.streaming.turnover import _owners
+    from ledgerlens.streaming.turnover import ledger_owners
     from oracle import duckdb_result
     base = data_dir("sf0.01")
     # The postings table cut into six deliveries in arrival order; late and
@@ -168,7 +168,7 @@ def test_turnover_stream_over_arrival_ordered_deliveries_keeps_late_rows(spark,
         pq.write_table(table.slice(i * step, step), os.path.join(src, f"delivery-{i}.parquet"))
     out = ChangelogTable(os.path.join(scratch, "turnover"), ["inn", "day"])
     stream = daily_turnover_stream(postings_stream(spark, src, files_per_batch=1),
-                                   _owners(spark, base), read_table(spark, base, "payments"))
+                                   ledger_owners(spark, base), read_table(spark, base, "payments"))
     run_to_table(stream, out, os.path.join(scratch, "ckpt"))
     assert not compare(out.read(spark).select(*stream.columns),
                        duckdb_result(POSTINGS_STREAM_TURNOVER_SQL, base))

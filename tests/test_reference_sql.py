@@ -7,9 +7,11 @@ import os
 import pytest
 
 from sample_tables import data_dir
-from ledgerlens.plans import audit_jobs, audit_sql, ledger_jobs, ledger_sql, monthly_jobs as mj
+from ledgerlens.plans import audit_jobs, audit_sql, customer_jobs, customer_sql, feature_jobs, feature_sql
+from ledgerlens.plans import ledger_jobs, ledger_sql, monthly_jobs as mj
 from ledgerlens.plans import monthly_sql as msql, network_jobs, network_sql
-from ledgerlens.plans import operator_jobs as ops, operator_sql as osql, report_sql
+from ledgerlens.plans import operator_jobs as ops, operator_sql as osql, report_sql, rule_jobs, rule_sql
+from ledgerlens.streaming import episodes, episodes_sql
 from oracle import compare, duckdb_result
 
 PAIRS = {
@@ -75,6 +77,16 @@ PAIRS = {
                                         network_sql.APPROX_PEER_REVENUE_PERCENTILES_SQL),
     "counterparty_groups": (network_jobs.counterparty_groups, network_sql.COUNTERPARTY_GROUPS_SQL),
     "payer_concentration": (network_jobs.payer_concentration, network_sql.PAYER_CONCENTRATION_SQL),
+    "payer_distress_exposure": (network_jobs.payer_distress_exposure, network_sql.PAYER_DISTRESS_EXPOSURE_SQL),
+    "circular_flows": (network_jobs.circular_flows, network_sql.CIRCULAR_FLOWS_SQL),
+    "ledger_reconciliation": (audit_jobs.ledger_reconciliation, audit_sql.LEDGER_RECONCILIATION_SQL),
+    "flow_rule_coverage": (rule_jobs.flow_rule_coverage, rule_sql.FLOW_RULE_COVERAGE_SQL),
+    "purpose_wordings": (rule_jobs.purpose_wordings, rule_sql.PURPOSE_WORDINGS_SQL),
+    "customer_identity": (customer_jobs.customer_identity, customer_sql.CUSTOMER_IDENTITY_SQL),
+    "connected_borrowers": (customer_jobs.connected_borrowers, customer_sql.CONNECTED_BORROWERS_SQL),
+    "feature_stability": (feature_jobs.feature_stability, feature_sql.FEATURE_STABILITY_SQL),
+    "feature_default_power": (feature_jobs.feature_default_power, feature_sql.FEATURE_DEFAULT_POWER_SQL),
+    "enforcement_episodes": (episodes.enforcement_episodes, episodes_sql.ENFORCEMENT_EPISODES_SQL),
     "feature_report": (mj.feature_report_job, report_sql.FEATURE_REPORT_SQL),
     "feature_report_extended": (mj.feature_report_extended_job, report_sql.FEATURE_REPORT_EXTENDED_SQL),
     "ledger_to_report": (ledger_jobs.ledger_to_report, report_sql.LEDGER_TO_REPORT_SQL),
