@@ -76,14 +76,23 @@ def set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def unseen(keys: np.ndarray, first: np.ndarray, seen: set[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets a task has not met before, and which of their shingles; ``seen`` remembers their keys."""
+    new = np.zeros(len(keys), bool)
+    new[np.unique(keys, return_index=True)[1]] = True
+    new &= np.array([k not in seen for k in keys.tolist()], bool)
+    seen.update(keys[new].tolist())
+    return new, np.repeat(new, np.diff(first))
+
+
 def summarise(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``set_key`` of each document; also rows of common shingles.
 
     The latter have ``n_shingles`` -1, a shingle as ``set_key`` and the number
-    of documents among some thousand neighbours that share it as ``weight``.
+    of different sets among some thousand neighbours that share it as ``weight``.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, chunk = ["doc_id", "n_shingles", "set_key", "weight"], []
+        names, chunk, seen = ["doc_id", "n_shingles", "set_key", "weight"], [], set()
 
         def shared() -> pa.RecordBatch:
             value, n = np.unique(np.concatenate(chunk), return_counts=True)
@@ -92,12 +101,13 @@ def summarise(docs: DataFrame) -> DataFrame:
                 [pa.nulls(len(n), pa.int64()), pa.array(np.full(len(n), -1)), pa.array(value), pa.array(n)], names)
 
         for ids, shingles, first in _sets(batches):
-            chunk.append(shingles)
+            keys = set_keys(shingles, first)
+            chunk.append(shingles[unseen(keys, first, seen)[1]])
             if sum(map(len, chunk)) > CHUNK_SHINGLES:
                 yield shared()
                 chunk = []
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), pa.array(np.diff(first)), pa.array(set_keys(shingles, first)), pa.nulls(len(ids), pa.int64())], names)
+                [ids.cast(pa.int64()), pa.array(np.diff(first)), pa.array(keys), pa.nulls(len(ids), pa.int64())], names)
         if chunk:
             yield shared()
 
@@ -113,8 +123,12 @@ def prefixes(docs: DataFrame, common: np.ndarray, weight: np.ndarray) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast((common, weight))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, weight = shared.value
+        (common, weight), seen = shared.value, set()
         for _, shingles, first in _sets(batches):
+            # Copies within a task are merged here, so a hot text leaves each task once.
+            keys = set_keys(shingles, first)
+            new, of_new = unseen(keys, first, seen)
+            keys, shingles, first = keys[new], shingles[of_new], np.concatenate([[0], np.cumsum(np.diff(first)[new])])
             at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
             cost = np.where(common[at] == shingles, weight[at], 0) if len(common) else np.zeros(len(shingles), np.int64)
             n = np.diff(first)
@@ -128,7 +142,7 @@ def prefixes(docs: DataFrame, common: np.ndarray, weight: np.ndarray) -> DataFra
             keep = place < (base + step - 1)[text_of]
             text_of = text_of[keep]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[keep].view(np.int64)), pa.array(set_keys(shingles, first)[text_of]), pa.array(n[text_of]), pa.array(step[text_of])],
+                [pa.array(shingles[keep].view(np.int64)), pa.array(keys[text_of]), pa.array(n[text_of]), pa.array(step[text_of])],
                 ["shingle", "set_key", "n", "step"])
 
     return docs.select("doc_id", "text").mapInArrow(apply, "shingle long, set_key long, n long, step long")
@@ -141,7 +155,8 @@ def shared_prefixes(rows: DataFrame) -> DataFrame:
     every document that has one of them.
     """
     everywhere = Window.partitionBy("shingle")
-    return (rows.distinct().withColumns({"low": F.min("set_key").over(everywhere), "high": F.max("set_key").over(everywhere)})
+    # Dealt by shingle alone, the rows need no other shuffle to merge copies.
+    return (rows.repartition("shingle").distinct().withColumns({"low": F.min("set_key").over(everywhere), "high": F.max("set_key").over(everywhere)})
             .where("low < high").select("shingle", "set_key", "n", "step"))
 
 
@@ -188,13 +203,13 @@ NEEDED = (f"greatest(least(step_a, step_b), {OVERLAP} - "
 
 def side(prefixes: DataFrame, name: str) -> DataFrame:
     """``prefixes`` as side ``a`` or ``b`` of a join on ``shingle``."""
-    return prefixes.withColumnsRenamed({"set_key": name, "n": f"n_{name}", "step": f"step_{name}", "grp": f"g_{name}", "own": f"own_{name}"})
+    return prefixes.withColumnsRenamed({"set_key": name, "n": f"n_{name}", "step": f"step_{name}", "grp": f"g_{name}", "own": f"own_{name}", "open": f"open_{name}"})
 
 
 def with_prefix_lists(grouped: DataFrame) -> DataFrame:
-    """Prefix rows with the whole prefix of their set as ``own``; null for sets of over ``LISTED_SHINGLES``."""
-    lists = grouped.where(F.col("n") <= LISTED_SHINGLES).groupBy("set_key").agg(F.collect_list("shingle").alias("own"))
-    return grouped.join(lists, "set_key", "left")
+    """Prefix rows with the size of their set's prefix as ``open`` and all of it as ``own``, null for sets of over ``LISTED_SHINGLES``."""
+    few = F.when(F.max("n") <= LISTED_SHINGLES, F.collect_list(F.when(F.col("n") <= LISTED_SHINGLES, F.col("shingle"))))
+    return grouped.join(grouped.groupBy("set_key").agg(F.count("*").alias("open"), few.alias("own")), "set_key")
 
 
 def further_pairs(listed: DataFrame) -> DataFrame:
@@ -202,11 +217,13 @@ def further_pairs(listed: DataFrame) -> DataFrame:
 
     Two listed prefixes are compared at the smallest shingle they share and
     give at most one row; other pairs give a row for each shared shingle.
+    Shingles that only one group holds are gone from the prefixes, so most sets
+    have too few left to share enough with any other, and give none.
     """
     shared = "array_intersect(own_a, own_b)"
     once = f"(own_a is null or own_b is null or (array_min({shared}) = shingle and size({shared}) >= {NEEDED}))"
     met = f"if(own_a is null or own_b is null, 1, {NEEDED})"
-    return (side(listed, "a").join(side(listed, "b"), "shingle").where(f"g_a < g_b and {CLOSE} and {once}")
+    return (side(listed, "a").join(side(listed, "b"), "shingle").where(f"g_a < g_b and {CLOSE} and least(open_a, open_b) >= {NEEDED} and {once}")
             .groupBy("a", "b").agg(F.sum(F.expr(met)).alias("met"), F.min(F.expr(NEEDED)).alias("needed"))
             .where("met >= needed").select("a", "b"))
 

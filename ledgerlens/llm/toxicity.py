@@ -10,20 +10,19 @@ directly, and a logistic model turns a document's hits into a probability.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import id_remainder, read_table, stored
 from .text_arrays import char_table, code_points, slices, spans
 
 MAX_TRAINING_ROWS = 12_000
-MAX_TERMS = 200
 THRESHOLD = 0.3
 CONTEXT_CHARS = 60
 QUOTED_WEIGHT = 0.25
@@ -45,35 +44,40 @@ class Term:
         return int(len(self.text) >= (7 if self.stem else 5))
 
 
-def learn_terms(documents: list[tuple[set[str], int]], least_ratio: float = 25.0) -> list[Term]:
-    """Terms that mark toxic documents, from ``(distinct words, label)`` pairs.
+def word_forms(text: str) -> Column:
+    """The distinct words of a text in lower case, and the beginnings of 4 to 8 letters of longer ones, marked ``*``."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), 1))
 
-    Candidates are words and word beginnings of four letters or more that are
-    far likelier in toxic documents than in others.  Terms are added while
+    def forms(word: Column) -> Column:
+        lengths = F.filter(F.sequence(F.lit(4), F.lit(8)), lambda n: n < F.char_length(word))
+        return F.concat(F.array(word), F.transform(lengths, lambda n: F.concat(F.substring(word, 1, n), F.lit("*"))))
+
+    return F.array_distinct(F.flatten(F.transform(words, forms)))
+
+
+def learn_terms(sample: DataFrame, least_ratio: float = 25.0) -> list[Term]:
+    """Terms that mark toxic documents; ``sample`` has ``row``, ``text`` and ``toxic``.
+
+    Candidates are words and word beginnings that are far likelier in toxic
+    documents than in others.  Spark counts them, so that only the candidates and
+    the toxic documents they stand in are brought here.  Terms are added while
     they explain toxic documents that have fewer than three terms so far.
+    Without documents of both kinds there are none.
     """
-    def forms(words: set[str]) -> set[str]:
-        return {w for w in words if 4 <= len(w) <= 20} | {f"{w[:n]}*" for w in words for n in range(4, min(len(w), 9))}
-
-    toxic = [words for words, label in documents if label]
-    clean = [words for words, label in documents if not label]
-    counts = Counter(t for words in toxic for t in forms(words))
-    least = max(2, len(toxic) // 200)
-    found = {t: n for t, n in counts.items() if n >= least}
-    elsewhere = Counter(t for words in clean for t in forms(words) & found.keys())
-    ratio = len(clean) / max(1, len(toxic))
-    marks = {t for t, n in found.items() if n * ratio / (elsewhere[t] + 0.5) >= least_ratio or not clean}
-    where = defaultdict(set)
-    for i, words in enumerate(toxic):
-        for t in forms(words) & marks:
-            where[t].add(i)
-    seen, terms = np.zeros(len(toxic), int), []
-    while len(terms) < MAX_TERMS and where:
+    toxic, clean = (n or 0 for n in sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
+    if not toxic or not clean:
+        return []
+    least = max(2, toxic // 200)
+    forms = sample.select("row", "toxic", F.explode(word_forms("text")).alias("form"))
+    marks = (forms.groupBy("form").agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
+             .where((F.col("n") >= least) & (F.col("n") * (clean / toxic) / (F.col("elsewhere") + 0.5) >= least_ratio)))
+    found = forms.where("toxic = 1").join(marks, "form").groupBy("form").agg(F.collect_list("row").alias("rows")).collect()
+    where, seen, terms = {r.form: set(r.rows) for r in found}, Counter(), []
+    while where:
         best = max(where, key=lambda t: (len(where[t]), t[-1] != "*", len(t), t))
         terms.append(Term(best.rstrip("*"), best[-1] == "*"))
-        seen[list(where.pop(best))] += 1
-        done = set(np.flatnonzero(seen >= 3).tolist())
-        where = {t: left for t, docs in where.items() if len(left := docs - done) >= least}
+        seen.update(where.pop(best))
+        where = {t: left for t, rows in where.items() if len(left := {r for r in rows if seen[r] < 3}) >= least}
     return terms
 
 
@@ -92,7 +96,7 @@ class Automaton:
     classes: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        self.classes = np.zeros(0x110000, np.uint8)
+        self.classes = np.zeros(0x110000, np.uint32)
         for i, c in enumerate(self.letters):
             self.classes[ord(c)] = i + 1
 
@@ -139,7 +143,7 @@ def build_automaton(terms: list[Term]) -> Automaton:
                     places[child] = min(places.get(child, 9), now)
         return closed(places)
 
-    letters = "".join(sorted({c for t in terms for c in t.text}))[:255]
+    letters = "".join(sorted({c for t in terms for c in t.text}))
     numbers = {frozenset(): 0, closed({0: 0}): 1}
     steps, order = [np.zeros(len(letters) + 1, np.int32)], list(numbers)
     while len(steps) < len(order):
@@ -222,24 +226,20 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Automaton, np.ndarray]:
     chosen = (labels.where("toxic is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS))
     sample = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-                    .select("text", "toxic"), "toxicity-sample")
-
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [sorted(set(re.findall(r"[^\W_]{4,}", t.lower()))) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column("toxic").cast(pa.int32())], ["words", "toxic"])
-
-    rows = sample.mapInArrow(distinct_words, "words array<string>, toxic int").toArrow()
-    terms = learn_terms([(set(w.as_py()), t.as_py()) for w, t in zip(rows["words"], rows["toxic"], strict=True)])
+                    .select(F.monotonically_increasing_id().alias("row"), "text", F.col("toxic").cast("int").alias("toxic")), "toxicity-sample")
+    terms = learn_terms(sample)
     automaton = build_automaton(terms)
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = hit_features(shared.value, batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, x.T.copy()), batch.column("toxic").cast(pa.int32())], [*"abcd", "toxic"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, x.T.copy()), batch.column("toxic")], [*"abcd", "toxic"])
 
     table = sample.mapInArrow(features, "a double, b double, c double, d double, toxic int").toPandas()
+    if table.empty:
+        # Nothing is known to be toxic, so nothing is called so.
+        return automaton, np.array([0.0, 0, 0, 0, -30])
     return automaton, fit_logistic(table[[*"abcd"]].to_numpy(float), table["toxic"].to_numpy(float))
 
 

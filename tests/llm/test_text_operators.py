@@ -82,6 +82,13 @@ def test_toxicity_learns_its_terms_from_labels(spark):
     assert all(r.predicted == (r.doc_id % 3 == 0 and r.doc_id < 90) for r in rows)
 
 
+@pytest.mark.parametrize("label", [None, 0])
+def test_nothing_is_toxic_without_toxic_labels(spark, label):
+    labels = spark.createDataFrame([(i, label) for i in range(5)], "doc_id long, toxic int")
+    rows = toxicity.score_documents(documents(spark, ODD), labels).collect()
+    assert len(rows) == len(ODD) and all(r.predicted == 0 and r.score < 0.2 for r in rows)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     texts = list(ODD)
@@ -129,7 +136,7 @@ def test_listed_prefixes_find_the_same_pairs_as_single_shingles(spark):
     rng = np.random.default_rng(2)
     rows = [(int(s), k, 40, 2, k % 5) for k in range(40) for s in rng.choice(30, 12, replace=False)]
     listed = near_duplicates.with_prefix_lists(spark.createDataFrame(rows, "shingle long, set_key long, n long, step long, grp long"))
-    some = [listed.selectExpr("shingle", "set_key", "n", "step", "grp", f"if({known}, own, null) own") for known in ("true", "false", "set_key % 3 > 0")]
+    some = [listed.selectExpr("shingle", "set_key", "n", "step", "grp", "open", f"if({known}, own, null) own") for known in ("true", "false", "set_key % 3 > 0")]
     every, none, mixed = (sorted(map(tuple, near_duplicates.further_pairs(x).collect())) for x in some)
     assert every and every == none == mixed
 
