@@ -42,10 +42,16 @@ def keep_first_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes its words, to the nearest whole copy."""
-    dealt = mixing.mix(mixing.sized(docs)).groupBy("doc_id").agg(F.first(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
-    return (docs.join(dealt.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*DOCUMENT_COLUMNS))
+    """Each document as often as the mix takes its words, to the nearest whole copy.
+
+    Texts without words, null ones included, are not in the mix.  The copies
+    are counted for each row by itself, whatever its id.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    sized = mixing.sized(keyed.select(F.col("row_key").alias("doc_id"), "source", "text")).where("size > 0")
+    copies = (mixing.mix(sized).groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+              .select(F.col("doc_id").alias("row_key"), "copies").where("copies > 0"))
+    return keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
