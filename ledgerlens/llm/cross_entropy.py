@@ -19,6 +19,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,31 +60,45 @@ def unpacked(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
 
 
-def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs`` with the ``block`` of each document, and the number of blocks."""
+def in_blocks(docs: DataFrame, targets: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with the ``block`` of each document, and the number of blocks.
+
+    The ids of ``targets`` are dealt to the same blocks as rows of their own,
+    marked ``is_target``, so that the texts need not be joined with them first.
+    """
     n = 1 + (docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS
-    return docs.select("doc_id", "text", "is_target", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).alias("block")), n
+    block = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n)).alias("block")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("is_target"), block)
+    return rows.unionByName(targets.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_target"), block)), n
+
+
+def texts_and_targets(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block and whether each is a target."""
+    docs, targets = block.filter(pc.invert(block["is_target"])), block.filter(block["is_target"])
+    return docs, pc.is_in(docs["doc_id"], value_set=targets["doc_id"].combine_chunks(), skip_nulls=True).to_numpy()
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Word and pair counts of both models; ``docs`` has ``text`` and the boolean ``is_target``.
+def count_words(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Word and pair counts of both models; the target one learns from the documents whose ``doc_id`` is in ``targets``.
 
     For each block of documents and each range of keys there is a row with the
     total ``counts`` of the block's keys in ascending order.  Rows without a
     block have a range's number of different words and both models' ``mass``.
     """
-    blocks, n_blocks = in_blocks(docs)
+    blocks, n_blocks = in_blocks(docs, targets)
     ranges = 1 + n_blocks // BLOCKS_PER_RANGE
 
     def ask(block: pa.Table) -> pa.Table:
+        number = block["block"][0].as_py()
+        block, is_target = texts_and_targets(block)
         keys, first = word_keys([t or "" for t in block["text"].to_pylist()])
-        wanted = np.repeat(np.array(block["is_target"].to_pylist(), float), np.diff(first))
+        wanted = np.repeat(is_target.astype(float), np.diff(first))
         key, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
         target = np.bincount(inverse.ravel(), np.tile(wanted, 3), len(key))
         cut = np.searchsorted((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
         rows = [(r, a, b) for r, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
         return pa.table({
-            "block": pa.array([block["block"][0].as_py()] * len(rows), pa.int64()), "range": pa.array([r for r, _, _ in rows], pa.int64()),
+            "block": pa.array([number] * len(rows), pa.int64()), "range": pa.array([r for r, _, _ in rows], pa.int64()),
             "keys": pa.array([key[a:b].tobytes() for _, a, b in rows], pa.binary()),
             "counts": pa.array([packed(np.stack([n[a:b] - target[a:b], target[a:b]])) for _, a, b in rows], pa.binary())})
 
@@ -104,10 +119,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(asked.groupBy("range").applyInArrow(add, "block long, range long, counts binary, n_words long, mass array<long>"), "word-counts")
 
 
-def score_documents(docs: DataFrame, counts: DataFrame, discount: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, targets: DataFrame, counts: DataFrame, discount: float = 0.5) -> DataFrame:
     """Losses in nats per word under both models and their difference, target less background.
 
-    ``counts`` are those of the same ``docs``.  A document's own words are
+    ``counts`` are those of the same ``docs`` and ``targets``.  A document's own words are
     taken out of the model that learned from it, so that target documents have
     no advantage.  The larger model's counts are scaled down to the mass of the
     smaller.  Texts that are null or have no word get 0 words and null losses.
@@ -116,10 +131,11 @@ def score_documents(docs: DataFrame, counts: DataFrame, discount: float = 0.5) -
     vocabulary, mass = vocabulary or 1, [max(1, m or 0) for m in mass]
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, is_target = texts_and_targets(block)
         keys, first = word_keys([t or "" for t in block["text"].to_pylist()])
         n = np.diff(first)
         text_of = np.repeat(np.arange(len(n)), n)
-        learned = np.array(block["is_target"].to_pylist(), int)[text_of]
+        learned = is_target.astype(int)[text_of]
         key, at = np.unique(keys, return_inverse=True)
         at = at.reshape(keys.shape)
         _, inverse, own = np.unique(text_of * len(key) + at, return_inverse=True, return_counts=True)
@@ -137,14 +153,12 @@ def score_documents(docs: DataFrame, counts: DataFrame, discount: float = 0.5) -
         return pa.table([block["doc_id"].cast(pa.int64()), pa.array(n), *columns],
                         ["doc_id", "n_words", "target_loss", "background_loss", "loss_difference"])
 
-    return (in_blocks(docs)[0].groupBy("block").cogroup(counts.where("block is not null").select("block", "range", "counts").groupBy("block"))
+    return (in_blocks(docs, targets)[0].groupBy("block").cogroup(counts.where("block is not null").select("block", "range", "counts").groupBy("block"))
             .applyInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, loss_difference double"))
 
 
 def document_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much each document reads like those labelled good and harmless, rather than like the rest."""
-    wanted = (read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
-              .select("doc_id").distinct().withColumn("is_target", F.lit(True)))
-    docs = (read_table(spark, base_dir, "documents").select("doc_id", "text").join(wanted, "doc_id", "left")
-            .withColumn("is_target", F.coalesce("is_target", F.lit(False))))
-    return score_documents(docs, count_words(docs))
+    wanted = read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    docs = read_table(spark, base_dir, "documents")
+    return score_documents(docs, wanted, count_words(docs, wanted))

@@ -244,18 +244,22 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Automaton, np.ndarray]:
 
 
 def score(docs: DataFrame, automaton: Automaton, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, the probability of toxicity and ``predicted`` for every row; a null text counts as empty."""
+    """``docs`` with the probability of toxicity as ``toxicity`` and ``is_toxic``; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = hit_features(shared.value, [t or "" for t in batch.column("text").to_pylist()])
             p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(p), pa.array((p >= THRESHOLD).astype(np.int32))],
-                ["doc_id", "score", "predicted"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p), pa.array(p >= THRESHOLD)], [*batch.schema.names, "toxicity", "is_toxic"])
 
-    return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, score double, predicted int")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(apply, f"{fields}, toxicity double, is_toxic boolean")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not predicted to be toxic, told as in :func:`score_documents`, without moving any text."""
+    return score(docs, *train(docs, labels.where(id_remainder(4) != 2))).where("not is_toxic").drop("toxicity", "is_toxic")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -263,9 +267,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Documents whose id falls in fold 2 of 4 are never learned from and carry ``held_out``.
     """
-    automaton, weights = train(docs, labels.where(id_remainder(4) != 2))
+    scored = score(docs.select("doc_id", "text"), *train(docs, labels.where(id_remainder(4) != 2)))
     held_out = F.coalesce(id_remainder(4) == 2, F.lit(False))
-    return score(docs, automaton, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return scored.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         F.col("is_toxic").cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

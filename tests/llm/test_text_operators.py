@@ -195,8 +195,9 @@ def test_seats_follow_the_highest_quotients():
 def test_relevance_prefers_the_target_domain(spark):
     from pyspark.sql import functions as F
     texts = [ENGLISH, GERMAN] * 20 + ODD
-    docs = documents(spark, texts).withColumn("is_target", (F.col("doc_id") < 30) & (F.col("doc_id") % 2 == 0))
-    rows = {r.doc_id: r for r in cross_entropy.score_documents(docs, cross_entropy.count_words(docs)).collect()}
+    docs = documents(spark, texts)
+    targets = docs.where((F.col("doc_id") < 30) & (F.col("doc_id") % 2 == 0))
+    rows = {r.doc_id: r for r in cross_entropy.score_documents(docs, targets, cross_entropy.count_words(docs, targets)).collect()}
     assert rows[38].loss_difference < rows[39].loss_difference
     assert rows[41].n_words == 0 and rows[41].loss_difference is None
 
@@ -207,8 +208,8 @@ def test_relevance_counts_every_word_and_pair_exactly(spark, monkeypatch):
     monkeypatch.setattr(cross_entropy, "BLOCK_CHARS", 1 << 9)
     rng = np.random.default_rng(4)
     texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 60) % 10**6) for _ in range(40)] + ["", None]
-    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 3 = 0 is_target")
-    rows = {r.doc_id: r for r in cross_entropy.score_documents(docs, cross_entropy.count_words(docs)).collect()}
+    docs, targets = documents(spark, texts), spark.range(0, 42, 3).toDF("doc_id")
+    rows = {r.doc_id: r for r in cross_entropy.score_documents(docs, targets, cross_entropy.count_words(docs, targets)).collect()}
 
     def counts(text):
         w = (text or "").split()
