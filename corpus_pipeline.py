@@ -21,9 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that are predicted to be toxic."""
-    toxic = toxicity.score_documents(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    """Documents without the rows that are predicted to be toxic."""
+    return toxicity.without_toxic(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "labels"))
 
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
