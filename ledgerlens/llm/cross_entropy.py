@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .tables import read_table, stored
 from .text_arrays import char_table, code_points, hash_spans, mix, slices, spans, sums_by_text
 
-BLOCK_CHARS, BLOCKS_PER_RANGE = 1 << 22, 4
+BLOCK_CHARS, BLOCKS_PER_RANGE = 1 << 24, 2
 KINDS = np.arange(3, dtype=np.uint64)[:, None]  # word, predecessor, pair
 
 
@@ -49,6 +49,21 @@ def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys, axis=1), np.cumsum(np.concatenate(n))
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as the first one and the gaps between them, each gap in as few bytes as the widest needs."""
+    gaps = np.diff(keys)
+    width = max(1, -(-int(gaps.max(initial=0)).bit_length() // 8))
+    return keys[:1].tobytes() + bytes([width]) + gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    """The keys that :func:`packed_keys` packed."""
+    width, gaps = data[8], np.frombuffer(data, np.uint8, offset=9)
+    wide = np.zeros((len(gaps) // width, 8), np.uint8)
+    wide[:, :width] = gaps.reshape(-1, width)
+    return np.cumsum(np.concatenate([np.frombuffer(data, "<u8", 1), wide.view("<u8").ravel()]), dtype=np.uint64)
+
+
 def packed(counts: np.ndarray) -> bytes:
     """Counts of both models, two rows, as compressed bytes."""
     return zlib.compress(counts.astype(np.int64).tobytes(), 1)
@@ -99,11 +114,11 @@ def count_words(docs: DataFrame, targets: DataFrame) -> DataFrame:
         rows = [(r, a, b) for r, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
         return pa.table({
             "block": pa.array([number] * len(rows), pa.int64()), "range": pa.array([r for r, _, _ in rows], pa.int64()),
-            "keys": pa.array([key[a:b].tobytes() for _, a, b in rows], pa.binary()),
+            "keys": pa.array([packed_keys(key[a:b]) for _, a, b in rows], pa.binary()),
             "counts": pa.array([packed(np.stack([n[a:b] - target[a:b], target[a:b]])) for _, a, b in rows], pa.binary())})
 
     def add(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+        keys = [unpacked_keys(k) for k in asked["keys"].to_pylist()]
         key, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.stack([np.bincount(inverse, c, len(key)) for c in unpacked(asked["counts"])])
         words = key & np.uint64(3) == 0

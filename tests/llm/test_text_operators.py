@@ -231,6 +231,11 @@ def test_relevance_counts_every_word_and_pair_exactly(spark, monkeypatch):
     assert len(rows) == 42 and rows[41].n_words == 0
 
 
+@pytest.mark.parametrize("keys", [[5], [0, 2 ** 64 - 1], [3, 4, 300, 2 ** 40], list(range(7, 5000, 3))])
+def test_packed_keys_round_trip(keys):
+    assert cross_entropy.unpacked_keys(cross_entropy.packed_keys(np.array(keys, np.uint64))).tolist() == keys
+
+
 def test_word_hashes_depend_on_the_word_alone():
     cp, offsets = text_arrays.code_points(["ab cd ab", "cd"])
     starts, ends, first = text_arrays.spans(cp != 32, offsets)
