@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .tables import read_table, stored
 from .text_arrays import char_table, code_points, hash_spans, mix, slices, spans, sums_by_text
 
-BLOCK_CHARS, BLOCKS_PER_RANGE = 1 << 24, 2
+BLOCK_CHARS, BLOCKS_PER_RANGE = 1 << 23, 2
 KINDS = np.arange(3, dtype=np.uint64)[:, None]  # word, predecessor, pair
 
 
