@@ -39,11 +39,21 @@ PASSAGES = {
     "with the License. You may obtain a copy of the License at": "apache-2",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met": "bsd",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation": "gpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file": "mpl-2",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
     "All rights reserved": "all-rights-reserved",
 }
 
+# The GNU licenses share one notice and differ in their names.
+PASSAGES |= {
+    "This program is free software: you can redistribute it and/or modify it under the terms of | "
+    f"the GNU {name} License": label
+    for name, label in (("General Public", "gpl"), ("Lesser General Public", "lgpl"), ("Library General Public", "lgpl"),
+                        ("Affero General Public", "agpl"))
+}
+
 # The conditions of the Creative Commons licenses, as they are spelled in notices.
 CONDITIONS = {
     "nc": ("NonCommercial", "Non Commercial"),

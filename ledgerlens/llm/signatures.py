@@ -38,7 +38,8 @@ def with_signatures(df: DataFrame, texts: dict[str, str], anchors: tuple[str, ..
     """
     anchor = f"(?:{'|'.join(anchors)})"
     gap = rf"{SEPARATOR}++(?:{anchor}{SEPARATOR}++)*+"
-    pattern = rf"(?<!{LETTER})(?={anchor}{gap}({LETTER}++{f'(?:{gap}{LETTER}++' * (chain - 1)}{')?' * (chain - 1)}))"
+    # Of several anchors in a row only the last one is a match; the others would give the same signature.
+    pattern = rf"(?<!{LETTER})(?={anchor}{SEPARATOR}++(?!{anchor}{SEPARATOR})({LETTER}++{f'(?:{gap}{LETTER}++' * (chain - 1)}{')?' * (chain - 1)}))"
     start = F.lit(f"{anchors[0]} ")
     df = df.withColumns({n: F.concat(start, F.translate(F.coalesce(t, F.lit("")), ascii_uppercase, ascii_lowercase)) for t, n in texts.items()})
     df = df.withColumns({n: F.struct(F.hash(n).alias("whole"), F.regexp_extract_all(n, F.lit(pattern), F.lit(1)).alias("spots"))

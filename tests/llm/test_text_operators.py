@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from hashlib import sha256
 
 import numpy as np
@@ -150,6 +151,14 @@ def test_fingerprints_compare_with_edited_and_next_text(spark):
     assert rows[6].fingerprint == rows[7].fingerprint and rows[7].near_next == 1
 
 
+def test_long_runs_of_common_words_take_linear_time(spark):
+    texts = ["river " + "the " * 100_000 + "market town", "river the market town", "the of and river a the market"]
+    signed = signatures.with_signatures(documents(spark, texts), {"text": "own"})
+    began = time.monotonic()
+    sizes = {r.doc_id: r.n for r in signed.selectExpr("doc_id", "size(own) n").collect()}
+    assert sizes == {0: 2, 1: 2, 2: 2} and time.monotonic() - began < 30
+
+
 def test_similar_signature_sets_are_paired(spark):
     rows = [(1, list(range(20))), (2, list(range(1, 20))), (3, list(range(20))), (4, [90, 91])]
     pairs = signatures.similar_documents(spark.createDataFrame(rows, "doc_id long, signatures array<int>")).collect()
@@ -175,6 +184,15 @@ def test_creative_commons_licenses_are_told_apart(spark):
     assert [rows[i] for i in range(len(texts))] == [*kinds.values(), "cc-by,cc-by-sa"]
 
 
+def test_gnu_licenses_are_told_apart(spark):
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+              "the Free Software Foundation. You should have received a copy of the GNU {} License along with it.")
+    kinds = {("program", "General Public"): "gpl", ("library", "Lesser General Public"): "lgpl", ("library", "Library General Public"): "lgpl",
+             ("program", "Affero General Public"): "agpl"}
+    rows = licenses.label_documents(documents(spark, [notice.format(what, name, name) for what, name in kinds])).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(kinds.values()))
+
+
 def test_mix_meets_its_targets(spark):
     source = ["a", "b", None] * 100
     docs = mixing.sized(documents(spark, ["word " * (1 + i % 50) for i in range(299)] + [None], source=source))
