@@ -47,6 +47,7 @@ JOBS = {
     "payer_concentration": network_jobs.payer_concentration,
     "payer_distress_exposure": network_jobs.payer_distress_exposure,
     "circular_flows": network_jobs.circular_flows,
+    "transit_money": network_jobs.transit_money,
     "approx_daily_revenue_quantiles": network_jobs.approx_daily_revenue_quantiles,
     "approx_distinct_payers": network_jobs.approx_distinct_payers,
     "approx_peer_revenue_percentiles": network_jobs.approx_peer_revenue_percentiles,

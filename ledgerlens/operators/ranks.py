@@ -1,4 +1,4 @@
-"""Exact ranks over any number of rows.
+"""Exact ranks and running values over any number of rows.
 
 A window over a whole column would bring it into one task.  Here rows are
 sorted across all tasks, each task adds up its own part, and the parts before
@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from ..sources.sinks import run_path, write_parquet
 
 
+def _sorted_parts(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``rows`` in stored parts that follow each other by ``group`` and ``value``, numbered in ``_part``."""
+    spark = rows.sparkSession
+    path = write_parquet(rows.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()), run_path(spark, "running-totals"))
+    return spark.read.parquet(path)
+
+
 def running_totals(rows: DataFrame, group: str, value: str, *amounts: str) -> DataFrame:
     """``rows`` with, for each of ``amounts``, its sum up to this row (``<amount>_upto``) and over the group (``<amount>_all``).
 
     Rows are added in the order of ``value`` within each ``group``; a group has each value once.
     """
-    spark = rows.sparkSession
-    path = write_parquet(rows.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()), run_path(spark, "running-totals"))
-    parted = spark.read.parquet(path)
+    parted = _sorted_parts(rows, group, value)
     whole = Window.partitionBy(group)
     before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parted.groupBy(group, "_part").agg(*[F.sum(a).alias(f"_{a}") for a in amounts]).select(
@@ -30,3 +35,19 @@ def running_totals(rows: DataFrame, group: str, value: str, *amounts: str) -> Da
     return (parted.join(parts, [group, "_part"])
             .withColumns({f"{a}_upto": F.sum(a).over(own) + F.col(f"_{a}_before") for a in amounts})
             .drop("_part", *[f"_{a}_before" for a in amounts]))
+
+
+def greatest_before(rows: DataFrame, group: str, value: str, *columns: str) -> DataFrame:
+    """``rows`` with, for each of ``columns``, its greatest value in the rows before this one (``<column>_before``).
+
+    Rows follow each other in the order of ``value`` within each ``group``; a
+    group has each value once.  The first row of a group gets NULL.
+    """
+    parted = _sorted_parts(rows, group, value)
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parted.groupBy(group, "_part").agg(*[F.max(c).alias(f"_{c}") for c in columns]).select(
+        group, "_part", *[F.max(f"_{c}").over(before).alias(f"_{c}_parts") for c in columns])
+    own = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (parted.join(parts, [group, "_part"])
+            .withColumns({f"{c}_before": F.greatest(F.max(c).over(own), F.col(f"_{c}_parts")) for c in columns})
+            .drop("_part", *[f"_{c}_parts" for c in columns]))

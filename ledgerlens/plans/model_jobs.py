@@ -48,23 +48,38 @@ def application_features(applications: DataFrame, daily: DataFrame) -> DataFrame
     Only daily rows of the same ``inn`` (compared as stored) dated strictly
     before ``applied_on`` are used, so no later information leaks in.  Every
     application gets a row; one without prior flows has zero activity.
+
+    Sums over the last months are differences of running totals: each
+    application marks its date and those 3 and 12 months earlier among the
+    applicant's days, and takes the totals that stand there.  No application
+    is joined to the days before it.
     """
-    d = known_daily(daily).select("inn", "DT", *_RISK_SUMS)
-    apps = applications.select("application_id", "inn", "applied_on")
-    joined = apps.join(d, "inn").where(F.col("DT") < F.col("applied_on"))
-    recent = F.col("DT") >= F.add_months(F.col("applied_on"), -12)
-    last3 = F.col("DT") >= F.add_months(F.col("applied_on"), -3)
-    aggs = [F.count(F.lit(1)).alias("days_all"),
-            F.sum(F.when(recent, 1).otherwise(0)).alias("days_12"),
-            F.sum(F.when(last3, 1).otherwise(0)).alias("days_3"),
-            F.max("DT").alias("last_day"), F.min("DT").alias("first_day")]
-    for m in _RISK_SUMS:
-        aggs.append(F.sum(F.when(recent, F.col(m))).alias(f"{m}_12"))
-    aggs.append(F.sum(F.when(last3, F.col("sal"))).alias("sal_3"))
-    for m in _RISK_FLAGS:
-        aggs.append(F.sum(F.when(recent & (F.col(m) > 0), 1).otherwise(0)).alias(f"{m}_days_12"))
-    hist = joined.groupBy("application_id").agg(*aggs)
-    feats = applications.join(hist, "application_id", "left")
+    flows = known_daily(daily).select(
+        "inn", F.col("DT").alias("at"), F.col("DT").alias("day"), F.lit(1).alias("days"), *_RISK_SUMS,
+        *[F.when(F.col(m) > 0, 1).otherwise(0).alias(f"{m}_days") for m in _RISK_FLAGS])
+    key = ["application_id", "inn", "applied_on"]
+    marks = F.explode(F.array(*[F.struct(F.lit(n).alias("back"), F.add_months("applied_on", -n).alias("at")) for n in (0, 3, 12)]))
+    asked = applications.select(*key).where("inn is not null").distinct().withColumn("mark", marks).select(*key, "mark.*")
+    # At the same date the mark comes first, so a day counts only for later applications.
+    earlier = Window.partitionBy("inn").orderBy("at", F.col("back").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ["days", *_RISK_SUMS, *[f"{m}_days" for m in _RISK_FLAGS]]
+    totals = (flows.unionByName(asked, allowMissingColumns=True)
+              .select(*key, "back", F.min("day").over(earlier).alias("first_day"), F.max("day").over(earlier).alias("last_day"),
+                      *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in counted])
+              .where("back is not null"))
+
+    def upto(c: str, back: int) -> Column:
+        return F.max(F.when(F.col("back") == back, F.col(c)))
+
+    def since(c: str, back: int) -> Column:
+        # Amounts have two decimals; six places remove what the subtraction leaves behind them.
+        return F.round(upto(c, 0) - upto(c, back), 6)
+
+    hist = totals.groupBy(*key).agg(
+        upto("days", 0).alias("days_all"), since("days", 12).alias("days_12"), since("days", 3).alias("days_3"),
+        upto("first_day", 0).alias("first_day"), upto("last_day", 0).alias("last_day"), since("sal", 3).alias("sal_3"),
+        *[since(m, 12).alias(f"{m}_12") for m in _RISK_SUMS], *[since(f"{m}_days", 12).alias(f"{m}_days_12") for m in _RISK_FLAGS])
+    feats = applications.join(hist, key, "left")
     cols = {
         "days_all": F.coalesce("days_all", F.lit(0)).cast("double"),
         "days_12": F.coalesce("days_12", F.lit(0)).cast("double"),

@@ -9,7 +9,7 @@ payer counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import comparable, ratio, round_ratio
@@ -17,6 +17,7 @@ from ..operators.approx import approx_quantile, distinct_count
 from ..operators.daily import known_daily
 from ..operators.graph import connected_components, pagerank, rings
 from ..operators.monthly import monthly_sums
+from ..operators.spending import spent_income
 from ..sources.tables import read_table
 from .monthly_jobs import load_daily
 
@@ -142,3 +143,36 @@ def payer_distress_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.sum("paid").cast("decimal(28,2)").alias("income"), F.count(share).alias("distressed_payers"),
                  F.coalesce(F.sum(share), F.lit(0)).cast("decimal(28,2)").alias("distressed_income"))
             .withColumn("distressed_share", ratio(F.col("distressed_income"), F.col("income"))))
+
+
+def transit_money(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How soon each customer pays incoming money on, month by month.
+
+    Accounts that money only passes through spend it within hours.  Every
+    outgoing payment spends the customer's oldest income; ``sourced`` is the
+    part of ``paid_out`` that income covers, ``quick`` what came in at most 48
+    hours earlier, and ``hold_days`` the mean time in between, weighted by amount.
+    """
+    none = F.lit(0).cast("decimal(18,2)")
+    sides = F.array(F.struct(F.col("payee_client_id").alias("client_id"), F.col("amount").alias("came"), none.alias("went")),
+                    F.struct(F.col("payer_client_id").alias("client_id"), none.alias("came"), F.col("amount").alias("went")))
+    flows = (read_table(spark, base_dir, "payments")
+             .where((F.col("amount") > 0) & ~F.coalesce(F.col("payer_client_id") == F.col("payee_client_id"), F.lit(False)))
+             .select(F.col("posted_at").alias("at"), F.explode(sides).alias("side")).select("at", "side.*").where("client_id is not null")
+             .groupBy("client_id", "at").agg(F.sum("came").alias("came"), F.sum("went").alias("went")))
+
+    def month(at: str) -> Column:
+        return F.trunc(F.col(at).cast("date"), "month").alias("month")
+
+    paid = flows.where("went > 0").groupBy("client_id", month("at")).agg(F.sum("went").alias("paid_out"))
+    held = F.timestamp_diff("MICROSECOND", F.col("came_at"), F.col("went_at")) / F.lit(86_400_000_000)
+    spent = (spent_income(flows, "client_id").withColumn("days", held).groupBy("client_id", month("went_at"))
+             .agg(F.sum("amount").alias("sourced"), F.sum(F.when(F.col("days") <= 2, F.col("amount"))).alias("quick"),
+                  F.sum(F.col("amount").cast("double") * F.col("days")).alias("amount_days")))
+
+    def money(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("decimal(28,2)")
+
+    return paid.join(spent, ["client_id", "month"], "left").select(
+        "client_id", "month", money("paid_out").alias("paid_out"), money("sourced").alias("sourced"), money("quick").alias("quick"),
+        ratio(money("quick"), money("paid_out")).alias("quick_share"), ratio(F.col("amount_days"), F.col("sourced")).alias("hold_days"))

@@ -136,3 +136,29 @@ SELECT payee_client_id, CAST(month AS DATE) AS month, CAST(sum(amount) AS DECIMA
        CAST(coalesce(sum(amount) FILTER (WHERE distressed), 0) AS DOUBLE) / CAST(sum(amount) AS DOUBLE) AS distressed_share
 FROM p GROUP BY 1, 2
 """
+
+TRANSIT_MONEY_SQL = """
+WITH p AS (SELECT * FROM payments WHERE amount > 0 AND payer_client_id IS DISTINCT FROM payee_client_id),
+e AS (
+  SELECT client_id, happened, sum(came) AS came, sum(went) AS went FROM (
+    SELECT payee_client_id AS client_id, posted_at AS happened, amount AS came, 0 AS went FROM p
+    UNION ALL SELECT payer_client_id, posted_at, 0, amount FROM p)
+  WHERE client_id IS NOT NULL GROUP BY 1, 2
+),
+t AS (SELECT *, sum(came) OVER w AS i, sum(went) OVER w AS o FROM e WINDOW w AS (PARTITION BY client_id ORDER BY happened)),
+u AS (SELECT *, o - greatest(0, max(o - i) OVER (PARTITION BY client_id ORDER BY happened)) AS s FROM t),
+v AS (SELECT *, coalesce(lag(s) OVER (PARTITION BY client_id ORDER BY happened), 0) AS s0 FROM u),
+m AS (
+  SELECT x.client_id, x.happened, least(x.s, y.i) - greatest(x.s0, y.i - y.came) AS amount, date_diff('microsecond', y.happened, x.happened) / 86400000000.0 AS days
+  FROM v x JOIN v y ON y.client_id = x.client_id AND y.i > x.s0 AND y.i - y.came < x.s WHERE x.s > x.s0 AND y.came > 0
+),
+g AS (
+  SELECT client_id, date_trunc('month', happened) AS month, sum(amount) AS sourced, sum(amount) FILTER (WHERE days <= 2) AS quick,
+         sum(CAST(amount AS DOUBLE) * days) AS amount_days FROM m GROUP BY 1, 2
+),
+b AS (SELECT client_id, date_trunc('month', happened) AS month, sum(went) AS paid_out FROM e WHERE went > 0 GROUP BY 1, 2)
+SELECT client_id, CAST(month AS DATE) AS month, CAST(paid_out AS DECIMAL(28,2)) AS paid_out, CAST(coalesce(sourced, 0) AS DECIMAL(28,2)) AS sourced,
+       CAST(coalesce(quick, 0) AS DECIMAL(28,2)) AS quick, CAST(coalesce(quick, 0) AS DOUBLE) / CAST(paid_out AS DOUBLE) AS quick_share,
+       amount_days / CAST(sourced AS DOUBLE) AS hold_days
+FROM b LEFT JOIN g USING (client_id, month)
+"""

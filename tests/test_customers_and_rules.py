@@ -16,6 +16,7 @@ from ledgerlens.operators.categorise import with_matched_rules
 from ledgerlens.operators.daily import distribution
 from ledgerlens.operators.graph import rings
 from ledgerlens.operators.ranks import running_totals
+from ledgerlens.operators.spending import spent_income
 from ledgerlens.plans import audit_jobs, customer_jobs, operator_jobs, rule_jobs
 from ledgerlens.sources.tables import DAILY_MEASURES, SCHEMAS
 from ledgerlens.streaming import episodes
@@ -56,6 +57,28 @@ def test_running_totals_cross_tasks(spark):
         assert r.n_upto == 2 * (r.v // 3 + 1) and r.n_all == 2 * (334 if r.g == "0" else 333)
 
 
+def test_expenses_spend_the_oldest_income_first(spark):
+    rng = random.Random(8)
+    flows = [(client, NOON + timedelta(hours=h), Decimal(rng.choice([0, 0, 5, 8, 30])), Decimal(rng.choice([0, 3, 5, 9])))
+             for client, n in (("hub", 400), ("b", 12), ("c", 1)) for h in range(n)]
+    expected = Counter()
+    for client in ("hub", "b", "c"):
+        purse = []
+        for _, at, came, went in (f for f in flows if f[0] == client):
+            purse.append([at, came])
+            while went > 0 and purse:
+                piece = min(went, purse[0][1])
+                expected[client, purse[0][0], at] += piece
+                went, purse[0][1] = went - piece, purse[0][1] - piece
+                if purse[0][1] == 0:
+                    purse.pop(0)
+    rows = spark.createDataFrame(flows, "client string, at timestamp_ntz, came decimal(18,2), went decimal(18,2)")
+    got = spent_income(rows, "client").collect()
+    assert {(r.client, r.came_at, r.went_at): r.amount for r in got} == {k: v for k, v in expected.items() if v}
+    assert len(got) == sum(v > 0 for v in expected.values())
+    assert spent_income(rows.limit(0), "client").collect() == []
+
+
 def test_reconciliation_tells_missing_extra_and_orphan_entries(spark, scratch, write):
     write("accounts", [{"ledger_id": 10, "client_id": 1}, {"ledger_id": 20, "client_id": 2}])
     write("payments", [{"payment_id": i, "payer_client_id": 1, "payee_client_id": 2} for i in (1, 2, 3, 4)] + [{"payment_id": 5}])

@@ -47,6 +47,23 @@ def test_features_ignore_flows_on_or_after_the_application_date(spark):
                 assert x[c] == y[c], (c, x[c], y[c])
 
 
+def test_features_equal_a_join_to_all_earlier_days(spark):
+    base = data_dir("sf0.01")
+    apps, daily = read_table(spark, base, "credit_outcomes"), load_daily(spark, base)
+    recent = F.col("DT") >= F.add_months("applied_on", -12)
+    plain = (apps.join(daily.select("inn", "DT", "tax_nds", "ispoln"), "inn").where("DT < applied_on").groupBy("application_id")
+             .agg(F.count("*").alias("days"), F.sum(F.when(recent, F.col("tax_nds"))).alias("vat"), F.datediff(F.max("applied_on"), F.max("DT")).alias("idle"),
+                  F.count(F.when(recent & (F.col("ispoln") > 0), 1)).alias("orders")))
+    expected = {r.application_id: r for r in plain.collect()}
+    rows = application_features(apps, daily).collect()
+    assert expected and len(rows) == apps.count()
+    for r in rows:
+        e = expected.get(r.application_id)
+        vat = (e and e.vat) or 0.0
+        assert (r.days_all, r.idle_days, r.ispoln_days_12) == ((e.days, e.idle, e.orders) if e else (0, 9999, 0))
+        assert math.isclose(r.tax_nds_12, math.copysign(math.log1p(abs(vat)), vat), rel_tol=1e-9, abs_tol=1e-5)
+
+
 def test_forecast_one_row_per_company_for_the_next_month(spark):
     base = data_dir("sf0.01")
     out = revenue_forecast(spark, base).collect()

@@ -79,6 +79,7 @@ PAIRS = {
     "payer_concentration": (network_jobs.payer_concentration, network_sql.PAYER_CONCENTRATION_SQL),
     "payer_distress_exposure": (network_jobs.payer_distress_exposure, network_sql.PAYER_DISTRESS_EXPOSURE_SQL),
     "circular_flows": (network_jobs.circular_flows, network_sql.CIRCULAR_FLOWS_SQL),
+    "transit_money": (network_jobs.transit_money, network_sql.TRANSIT_MONEY_SQL),
     "ledger_reconciliation": (audit_jobs.ledger_reconciliation, audit_sql.LEDGER_RECONCILIATION_SQL),
     "flow_rule_coverage": (rule_jobs.flow_rule_coverage, rule_sql.FLOW_RULE_COVERAGE_SQL),
     "purpose_wordings": (rule_jobs.purpose_wordings, rule_sql.PURPOSE_WORDINGS_SQL),
