@@ -81,13 +81,17 @@ def event_time(ts_ntz: str) -> Column:
 
 
 def daily_turnover_stream(postings: DataFrame, owners: DataFrame, payments: DataFrame) -> DataFrame:
-    """Streaming per (inn, day) debit/credit counts, amounts and load-time range.
+    """Streaming per (inn, day, counted_on) debit/credit counts, amounts and load-time range.
 
     Repeated deliveries of a posting are identical, so ``(posting_id,
-    booked_at)`` identifies it; the watermark on the booking time bounds the
+    event_time)`` identifies it; the watermark on the event time bounds the
     de-duplication and aggregation state while still admitting rows 60 days late.
+    The event time is the booking time, or the load time if the booking is
+    dated later: a booking years ahead must not move the watermark, or all
+    postings after it would count as late.  Such bookings are counted on the day
+    they were loaded, and :class:`TurnoverTable` adds those days up.
     """
-    unique = (postings.withColumn("event_time", event_time("booked_at"))
+    unique = (postings.withColumn("event_time", F.least(event_time("booked_at"), event_time("loaded_at")))
               .withWatermark("event_time", LATE_TOLERANCE)
               .dropDuplicates(["posting_id", "event_time"]))
     kept = with_owners(unique, owners)
@@ -104,11 +108,25 @@ def daily_turnover_stream(postings: DataFrame, owners: DataFrame, payments: Data
                 .alias("credit_amount"),
                 F.min("loaded_at").alias("first_loaded_at"),
                 F.max("loaded_at").alias("last_loaded_at")))
-    return agg.select("inn", "day", "debit_count",
+    return agg.select("inn", "day", F.col("w.start").alias("counted_on"), "debit_count",
                       "credit_count", "debit_amount", "credit_amount", "first_loaded_at",
                       "last_loaded_at")
 
 
+class TurnoverTable(ChangelogTable):
+    """Daily turnover by ``inn`` and ``day``, stored for each day on which it was counted."""
+
+    def __init__(self, root: str):
+        super().__init__(root, ["inn", "day", "counted_on"])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current turnover: one row for each ``inn`` and ``day``."""
+        sums = {"debit_count": "bigint", "credit_count": "bigint", "debit_amount": "decimal(28,2)", "credit_amount": "decimal(28,2)"}
+        return super().read(spark).groupBy("inn", "day").agg(
+            *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()],
+            F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"))
+
+
 def run_to_table(stream: DataFrame, table: ChangelogTable, checkpoint: str,
                  available_now: bool = True):
     """Run ``stream`` in update mode into ``table``; waits when ``available_now``."""
@@ -130,7 +148,7 @@ def postings_stream_turnover(spark: SparkSession, base_dir: str, root: str | Non
     same ``root`` resumes where the first stopped.  Without it every run starts afresh.
     """
     root = root or run_path(spark, "streams", "postings_turnover")
-    table = ChangelogTable(os.path.join(root, "table"), ["inn", "day"])
+    table = TurnoverTable(os.path.join(root, "table"))
     stream = daily_turnover_stream(
         postings_stream(spark, table_path(base_dir, "postings"), files_per_batch),
         ledger_owners(spark, base_dir), read_table(spark, base_dir, "payments"))

@@ -18,7 +18,7 @@ from ledgerlens.plans.upsert import ConcurrentMergeError, commit_merge, current_
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.changelog import ChangelogTable
 from ledgerlens.streaming.turnover import (
-    daily_turnover_stream, postings_stream, postings_stream_turnover, run_to_table,
+    TurnoverTable, daily_turnover_stream, postings_stream, postings_stream_turnover, run_to_table,
 )
 from oracle import compare
 
@@ -69,7 +69,7 @@ def test_turnover_stream_drops_repeats_and_keeps_late_rows(spark, scratch):
     src = os.path.join(scratch, "landing")
     os.makedirs(src)
     _postings_files(src, [[p1, p2], [p1, orphan, unpaid], [late, p2]])
-    table = ChangelogTable(os.path.join(scratch, "turnover"), ["inn", "day"])
+    table = TurnoverTable(os.path.join(scratch, "turnover"))
     stream = daily_turnover_stream(postings_stream(spark, src, files_per_batch=1), owners, payments)
     run_to_table(stream, table, os.path.join(scratch, "ckpt"))
     got = {(r.inn, r.day): r for r in table.read(spark).collect()}
@@ -88,6 +88,21 @@ def test_turnover_stream_drops_repeats_and_keeps_late_rows(spark, scratch):
     assert {(r.inn, r.day): r for r in table.read(spark).collect()} == got
 
 
+def test_bookings_dated_years_ahead_do_not_make_later_postings_late(spark, scratch):
+    t = dt.datetime
+    owners = spark.createDataFrame([(10, "A")], "ledger_id long, inn string")
+    payments = spark.createDataFrame([(1, Decimal("5.00"))], "payment_id long, amount decimal(18,2)")
+    ahead = [(n, 10, 1, True, t(2040, 1, 1, 10), t(2017, 3, n, 11)) for n in (1, 2)]
+    usual = [(n, 10, 1, True, t(2017, 3, n, 9), t(2017, 3, n, 11)) for n in (3, 4)]
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    _postings_files(src, [ahead[:1], [ahead[1], usual[0]], [usual[1], ahead[0]]])
+    table = TurnoverTable(os.path.join(scratch, "turnover"))
+    run_to_table(daily_turnover_stream(postings_stream(spark, src, files_per_batch=1), owners, payments), table, os.path.join(scratch, "ckpt"))
+    got = {r.day: (r.debit_count, r.debit_amount) for r in table.read(spark).collect()}
+    assert got == {dt.date(2040, 1, 1): (2, Decimal(10)), dt.date(2017, 3, 3): (1, Decimal(5)), dt.date(2017, 3, 4): (1, Decimal(5))}
+
+
 def test_daily_flow_stream_ends_equal_to_the_batch_job(spark, scratch):
     from ledgerlens.plans.ledger_jobs import daily_flows_frame
     from ledgerlens.streaming.turnover import ledger_stream_daily_flows
@@ -166,11 +181,11 @@ def test_turnover_stream_over_arrival_ordered_deliveries_keeps_late_rows(spark,
     step = (table.num_rows + 5) // 6
     for i in range(6):
         pq.write_table(table.slice(i * step, step), os.path.join(src, f"delivery-{i}.parquet"))
-    out = ChangelogTable(os.path.join(scratch, "turnover"), ["inn", "day"])
+    out = TurnoverTable(os.path.join(scratch, "turnover"))
     stream = daily_turnover_stream(postings_stream(spark, src, files_per_batch=1),
                                    ledger_owners(spark, base), read_table(spark, base, "payments"))
     run_to_table(stream, out, os.path.join(scratch, "ckpt"))
-    assert not compare(out.read(spark).select(*stream.columns),
+    assert not compare(out.read(spark),
                        duckdb_result(POSTINGS_STREAM_TURNOVER_SQL, base))
 
 
