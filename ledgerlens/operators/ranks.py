@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from ..sources.sinks import run_path, write_parquet
 
 
-def _sorted_parts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """``rows`` in stored parts that follow each other by ``group`` and ``value``, numbered in ``_part``."""
+def sorted_parts(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``rows`` in stored parts that follow each other by ``group`` and ``value``, numbered in ``_part``.
+
+    The functions below make such parts themselves.  Given rows that have them
+    already, they use and keep them, so several running values need one sort.
+    """
+    if "_part" in rows.columns:
+        return rows
     spark = rows.sparkSession
     path = write_parquet(rows.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()), run_path(spark, "running-totals"))
     return spark.read.parquet(path)
@@ -25,7 +31,8 @@ def running_totals(rows: DataFrame, group: str, value: str, *amounts: str) -> Da
 
     Rows are added in the order of ``value`` within each ``group``; a group has each value once.
     """
-    parted = _sorted_parts(rows, group, value)
+    parted = sorted_parts(rows, group, value)
+    own_parts = [] if "_part" in rows.columns else ["_part"]
     whole = Window.partitionBy(group)
     before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parted.groupBy(group, "_part").agg(*[F.sum(a).alias(f"_{a}") for a in amounts]).select(
@@ -34,7 +41,7 @@ def running_totals(rows: DataFrame, group: str, value: str, *amounts: str) -> Da
     own = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (parted.join(parts, [group, "_part"])
             .withColumns({f"{a}_upto": F.sum(a).over(own) + F.col(f"_{a}_before") for a in amounts})
-            .drop("_part", *[f"_{a}_before" for a in amounts]))
+            .drop(*own_parts, *[f"_{a}_before" for a in amounts]))
 
 
 def greatest_before(rows: DataFrame, group: str, value: str, *columns: str) -> DataFrame:
@@ -43,11 +50,12 @@ def greatest_before(rows: DataFrame, group: str, value: str, *columns: str) -> D
     Rows follow each other in the order of ``value`` within each ``group``; a
     group has each value once.  The first row of a group gets NULL.
     """
-    parted = _sorted_parts(rows, group, value)
+    parted = sorted_parts(rows, group, value)
+    own_parts = [] if "_part" in rows.columns else ["_part"]
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parted.groupBy(group, "_part").agg(*[F.max(c).alias(f"_{c}") for c in columns]).select(
         group, "_part", *[F.max(f"_{c}").over(before).alias(f"_{c}_parts") for c in columns])
     own = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     return (parted.join(parts, [group, "_part"])
             .withColumns({f"{c}_before": F.greatest(F.max(c).over(own), F.col(f"_{c}_parts")) for c in columns})
-            .drop("_part", *[f"_{c}_parts" for c in columns]))
+            .drop(*own_parts, *[f"_{c}_parts" for c in columns]))

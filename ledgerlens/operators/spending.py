@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranks import greatest_before, running_totals
+from .ranks import greatest_before, running_totals, sorted_parts
 
 
 def spent_income(flows: DataFrame, account: str) -> DataFrame:
@@ -23,7 +23,7 @@ def spent_income(flows: DataFrame, account: str) -> DataFrame:
     spent at the same moment.  What an expense lacks has no source, and later
     income doesn't make up for it.
     """
-    flows = running_totals(flows, account, "at", "came", "went").withColumn("lacking", F.col("went_upto") - F.col("came_upto"))
+    flows = running_totals(sorted_parts(flows, account, "at"), account, "at", "came", "went").withColumn("lacking", F.col("went_upto") - F.col("came_upto"))
     flows = greatest_before(flows, account, "at", "lacking")
     unsourced_before = F.greatest("lacking_before", F.lit(0))
     unsourced = F.greatest("lacking", "lacking_before", F.lit(0))
