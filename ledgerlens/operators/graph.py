@@ -145,10 +145,11 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tol: float = 1e-4
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        received = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        # Broadcasts would pass all ranks through the driver, once or twice a round.
+        received = (edges.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1 - damping) / n + damping * dangling / n
-        nxt = (ranks.join(received.withColumnRenamed("dst", "node"), "node", "left")
+        nxt = (ranks.join(received.withColumnRenamed("dst", "node").hint("merge"), "node", "left")
                .select("node", "has_out",
                        (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("prev"))

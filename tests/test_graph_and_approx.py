@@ -67,6 +67,21 @@ def test_pagerank_matches_power_iteration_with_dangling_nodes(spark):
         assert abs(got[node] - x[idx[node]]) / x[idx[node]] < 1e-4
 
 
+def test_pagerank_never_broadcasts_the_ranks(spark, monkeypatch):
+    df = spark.createDataFrame([(i, (i * 7 + 1) % 50, 1.0) for i in range(40)], "src long, dst long, weight double")
+    plans, checkpoint = [], type(df).checkpoint
+
+    def watched(frame, *args):
+        done = checkpoint(frame, *args)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(type(df), "checkpoint", watched)
+    pagerank(df)
+    rounds = [p for p in plans if "prev#" in p]
+    assert rounds and not any("Broadcast" in p for p in rounds)
+
+
 def test_quantiles_are_exact_ranks_for_small_groups(spark):
     rows = [("a", float(v)) for v in [5, 1, 4, 2, 3]] + [("b", None), ("b", 7.0)] + [("c", None)]
     df = spark.createDataFrame(rows, "g string, x double")
