@@ -207,25 +207,53 @@ def side(prefixes: DataFrame, name: str) -> DataFrame:
 
 
 def with_prefix_lists(grouped: DataFrame) -> DataFrame:
-    """Prefix rows with the size of their set's prefix as ``open`` and all of it as ``own``, null for sets of over ``LISTED_SHINGLES``."""
-    few = F.when(F.max("n") <= LISTED_SHINGLES, F.collect_list(F.when(F.col("n") <= LISTED_SHINGLES, F.col("shingle"))))
-    return grouped.join(grouped.groupBy("set_key").agg(F.count("*").alias("open"), few.alias("own")), "set_key")
+    """Prefix rows with ``open`` and ``own``, for which every prefix is sorted with its rarest shingles first.
+
+    ``open`` counts the shingles of the set's prefix from this one on, and
+    ``own`` is the whole prefix, null for sets of over ``LISTED_SHINGLES``.
+    """
+    ordered = Window.partitionBy("set_key").orderBy("held", "shingle")
+    prefix = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    few = F.col("n") <= LISTED_SHINGLES
+    return (grouped.withColumn("held", F.count("*").over(Window.partitionBy("shingle")))
+            .withColumns({"open": F.count("*").over(prefix) - F.row_number().over(ordered) + 1,
+                          "own": F.collect_list(F.when(few, F.col("shingle"))).over(prefix)})
+            .withColumn("own", F.when(few, F.col("own"))).drop("held"))
 
 
 def further_pairs(listed: DataFrame) -> DataFrame:
     """Pairs (a, b) in different groups that share as many prefix shingles as similar sets must.
 
-    Two listed prefixes are compared at the smallest shingle they share and
-    give at most one row; other pairs give a row for each shared shingle.
-    Shingles that only one group holds are gone from the prefixes, so most sets
-    have too few left to share enough with any other, and give none.
+    The first shingle that such a pair shares has all the others behind it in
+    both prefixes, so two sets only meet where enough of both is left.  Shingles
+    that only one group holds are gone from the prefixes, so most sets have too
+    few left to meet any other.  Two listed prefixes are compared where they
+    first meet and give at most one row; longer ones are compared afterwards,
+    once for each pair.
     """
-    shared = "array_intersect(own_a, own_b)"
-    once = f"(own_a is null or own_b is null or (array_min({shared}) = shingle and size({shared}) >= {NEEDED}))"
-    met = f"if(own_a is null or own_b is null, 1, {NEEDED})"
-    return (side(listed, "a").join(side(listed, "b"), "shingle").where(f"g_a < g_b and {CLOSE} and least(open_a, open_b) >= {NEEDED} and {once}")
-            .groupBy("a", "b").agg(F.sum(F.expr(met)).alias("met"), F.min(F.expr(NEEDED)).alias("needed"))
-            .where("met >= needed").select("a", "b"))
+    shared, long = "array_intersect(own_a, own_b)", "(own_a is null or own_b is null)"
+    once = f"({long} or (get({shared}, 0) = shingle and size({shared}) >= {NEEDED}))"
+    met = stored(side(listed, "a").join(side(listed, "b"), "shingle").where(f"g_a < g_b and {CLOSE} and least(open_a, open_b) >= {NEEDED} and {once}")
+                 .selectExpr("a", "b", f"{long} as long", f"{NEEDED} as needed").distinct(), "met-pairs")
+    uncounted = met.where("long")
+    keys = uncounted.select(F.col("a").alias("set_key")).union(uncounted.select("b")).distinct()
+    whole = listed.select("set_key", "shingle").join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.collect_list("shingle").alias("prefix"))
+    counted = (uncounted.join(whole.withColumnsRenamed({"set_key": "a", "prefix": "x"}), "a").join(whole.withColumnsRenamed({"set_key": "b", "prefix": "y"}), "b")
+               .where("size(array_intersect(x, y)) >= needed"))
+    return met.where("not long").select("a", "b").unionByName(counted.select("a", "b"))
+
+
+def merged_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``set_key`` and ``component`` of all linked sets after more ``links``; only groups that these tie together are searched."""
+    if groups is None:
+        return connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+    ends = links.select(F.col("a").alias("set_key")).union(links.select("b")).distinct()
+    known = groups.unionByName(ends.join(groups, "set_key", "left_anti").withColumn("component", F.col("set_key")))
+    tied = links
+    for end in ("a", "b"):
+        tied = tied.join(known.withColumnsRenamed({"set_key": end, "component": f"g_{end}"}), end)
+    names = connected_components(tied, "g_a", "g_b").select(F.col("node").alias("component"), F.col("component").alias("name"))
+    return known.join(names, "component", "left").select("set_key", F.coalesce("name", "component").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -257,14 +285,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return (side(leaders, "a").join(side(grouped, "b"), "shingle").where(f"g_a <> g_b and {CLOSE}").groupBy("a", "b")
                 .agg(F.count("*").alias("met"), F.min(F.expr(NEEDED)).alias("needed")))
 
-    def regrouped(links: DataFrame, turn: int) -> DataFrame:
+    def regrouped(groups: DataFrame, turn: int) -> DataFrame:
         """Prefixes with the group of their set, without the shingles that only one group holds."""
-        groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
         grouped = postings.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
         split = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
         return stored(grouped.join(split, "shingle").select("shingle", "set_key", "n", "step", "grp"), f"open-prefixes-{turn}")
 
-    grouped, links = postings.withColumn("grp", F.col("set_key")), None
+    grouped, groups = postings.withColumn("grp", F.col("set_key")), None
     for turn in range(LEADER_ROUNDS):
         # Every round draws other leaders, so a set that its first ones missed meets new ones.
         firsts = [F.min_by(F.struct("set_key", "n", "step", "grp"), F.xxhash64(F.lit(turn * LEADERS + k), "set_key")) for k in range(LEADERS)]
@@ -272,11 +299,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         best = (candidates(leaders, grouped).where("2 * met >= needed")
                 .groupBy("b", F.pmod(F.xxhash64("a"), F.lit(LEADERS)).alias("k")).agg(F.max_by("a", "met").alias("a"))
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        found = linked(best, f"leader-{turn}")
-        links = found if links is None else links.unionByName(found)
-        grouped = regrouped(links, turn)
-    more = linked(further_pairs(with_prefix_lists(grouped)), "further")
-    groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "set_key")
+        groups = stored(merged_groups(groups, linked(best, f"leader-{turn}")), f"groups-{turn}")
+        grouped = regrouped(groups, turn)
+    groups = merged_groups(groups, linked(further_pairs(with_prefix_lists(grouped)), "further"))
     named = rows.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
     names = named.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least_id"))
     return named.join(names, "grp", "left").select(

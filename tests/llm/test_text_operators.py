@@ -142,6 +142,12 @@ def test_listed_prefixes_find_the_same_pairs_as_single_shingles(spark):
     assert every and every == none == mixed
 
 
+def test_long_sets_do_not_meet_at_their_common_shingles(spark):
+    rows = [(shingle, k, 1000, 1, k) for k in range(20) for shingle in (100 + k // 2, 7)]
+    listed = near_duplicates.with_prefix_lists(spark.createDataFrame(rows, "shingle long, set_key long, n long, step long, grp long"))
+    assert {(r.shingle == 7, r.open, r.own) for r in listed.collect()} == {(False, 2, None), (True, 1, None)}
+
+
 def test_fingerprints_compare_with_edited_and_next_text(spark):
     rows = {r.doc_id: r for r in signatures.compare_with_edits(documents(spark, ODD)).collect()}
     for i, text in enumerate(ODD):
