@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import run_path, write_parquet
 
+PART_ROWS = 1 << 18
+
 
 def sorted_parts(rows: DataFrame, group: str, value: str) -> DataFrame:
     """``rows`` in stored parts that follow each other by ``group`` and ``value``, numbered in ``_part``.
 
     The functions below make such parts themselves.  Given rows that have them
     already, they use and keep them, so several running values need one sort.
+    There is a part for every ``PART_ROWS`` rows and a task for every part, so
+    what a task sorts stays the same however many rows there are.
     """
     if "_part" in rows.columns:
         return rows
     spark = rows.sparkSession
-    path = write_parquet(rows.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()), run_path(spark, "running-totals"))
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(write_parquet(rows, run_path(spark, "running-rows")))
+    parts = rows.count() // PART_ROWS + 1
+    path = write_parquet(rows.repartitionByRange(parts, group, value).withColumn("_part", F.spark_partition_id()), run_path(spark, "running-totals"))
+    return spark.read.parquet(path).repartition(parts, group, "_part")
 
 
 def running_totals(rows: DataFrame, group: str, value: str, *amounts: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.approx import approx_quantile, distinct_count
+from ledgerlens.operators import ranks
 from ledgerlens.operators.graph import connected_components, pagerank
 
 
@@ -82,6 +83,18 @@ def test_pagerank_never_broadcasts_the_ranks(spark, monkeypatch):
     assert rounds and not any("Broadcast" in p for p in rounds)
 
 
+def test_running_values_sort_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "PART_ROWS", 100)
+    rows = spark.range(2000).select((F.col("id") % 1000 % 3).alias("g"), F.col("id").alias("at"), F.lit(1).alias("n"))
+    parts = [r["count"] for r in ranks.sorted_parts(rows, "g", "at").groupBy("_part").count().collect()]
+    assert sum(parts) == 2000 and max(parts) < 200
+    got = {(r.g, r.at): r.n_upto for r in ranks.running_totals(rows, "g", "at", "n").collect()}
+    seen = {0: 0, 1: 0, 2: 0}
+    for i in range(2000):
+        seen[i % 1000 % 3] += 1
+        assert got[i % 1000 % 3, i] == seen[i % 1000 % 3]
+
+
 def test_quantiles_are_exact_ranks_for_small_groups(spark):
     rows = [("a", float(v)) for v in [5, 1, 4, 2, 3]] + [("b", None), ("b", 7.0)] + [("c", None)]
     df = spark.createDataFrame(rows, "g string, x double")
