@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import byte_bpe, mixing, near_duplicates, quality, toxicity
 from ledgerlens.llm.tables import DOCUMENT_COLUMNS, read_table, stored
 
+BROADCAST_ROWS = 1 << 20
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -44,13 +46,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes its words, to the nearest whole copy.
 
     Texts without words, null ones included, are not in the mix.  The copies
-    are counted for each row by itself, whatever its id.
+    are counted for each row by itself, whatever its id.  Unless there are very
+    many rows, the counts are brought to the texts and no text is moved.
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     sized = mixing.sized(keyed.select(F.col("row_key").alias("doc_id"), "source", "text")).where("size > 0")
-    copies = (mixing.mix(sized).groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
-              .select(F.col("doc_id").alias("row_key"), "copies").where("copies > 0"))
-    return keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
+    copies = stored(mixing.mix(sized).groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+                    .select(F.col("doc_id").alias("row_key"), "copies").where("copies > 0"), "copies")
+    few = copies.count() <= BROADCAST_ROWS
+    return keyed.join(F.broadcast(copies) if few else copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

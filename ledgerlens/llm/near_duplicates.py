@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .tables import read_table, stored
-from .text_arrays import code_points, hash_spans, mix, slices, spans
+from .text_arrays import code_points, hash_spans, in_pieces, mix, slices, spans
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -64,7 +64,7 @@ def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> tuple[np.ndarra
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in in_pieces(batches):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         for part in slices(texts):
             yield (batch.column(0)[part.start:part.stop], *shingle_sets(texts[part]))

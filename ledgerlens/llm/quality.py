@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import id_remainder, read_table, stored, summed_arrays
-from .text_arrays import char_table, code_points, hash_spans, slices, spans, sums_by_text
+from .text_arrays import char_table, code_points, hash_spans, in_pieces, slices, spans, sums_by_text
 
 WORD_BUCKETS, SHAPES, DIMENSIONS = 1 << 13, 16, 32
 BUCKETS = WORD_BUCKETS + SHAPES
@@ -61,7 +61,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
         total = np.zeros(BUCKETS * DIMENSIONS)
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = [t for t in batch.column("text").to_pylist() if t]
             for part in slices(texts):
                 word, shape, first = tokens(texts[part])
@@ -85,7 +85,7 @@ def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             out = np.zeros((len(texts), 2 * DIMENSIONS + 1), np.float32)
             for part in slices(texts):

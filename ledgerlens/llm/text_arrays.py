@@ -11,12 +11,21 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_CHARS = 1 << 18
+PIECE_ROWS = 512
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = PIECE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts at a time become Python strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def slices(texts: Sequence[str], max_chars: int = SLICE_CHARS) -> Iterator[slice]:
     """Consecutive slices of about ``max_chars`` characters; a longer text is a slice of its own."""
     start, chars = 0, 0

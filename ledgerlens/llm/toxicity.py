@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import id_remainder, read_table, stored
-from .text_arrays import char_table, code_points, slices, spans
+from .text_arrays import char_table, code_points, in_pieces, slices, spans
 
 MAX_TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
@@ -248,7 +248,7 @@ def score(docs: DataFrame, automaton: Automaton, weights: np.ndarray) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             x = hit_features(shared.value, [t or "" for t in batch.column("text").to_pylist()])
             p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p), pa.array(p >= THRESHOLD)], [*batch.schema.names, "toxicity", "is_toxic"])

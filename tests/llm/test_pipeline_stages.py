@@ -38,6 +38,15 @@ def test_the_mix_leaves_out_texts_without_words(spark, docs, folder):
     assert corpus_pipeline.mix_sources(spark, docs.limit(0), folder).collect() == []
 
 
+def test_the_mix_moves_no_text_of_a_small_corpus(spark, docs, folder, capsys, monkeypatch):
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    mixed.explain("simple")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(corpus_pipeline, "BROADCAST_ROWS", 0)
+    assert sorted(map(str, corpus_pipeline.mix_sources(spark, docs, folder).collect())) == sorted(map(str, mixed.collect()))
+
+
 def test_every_row_is_tokenized(spark, docs, folder):
     rows = corpus_pipeline.tokenize(spark, docs, folder).collect()
     assert sorted(r.doc_id for r in rows) == sorted(r[0] for r in ROWS)

@@ -11,6 +11,7 @@ import time
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import (
@@ -148,6 +149,13 @@ def test_long_sets_do_not_meet_at_their_common_shingles(spark):
     assert {(r.shingle == 7, r.open, r.own) for r in listed.collect()} == {(False, 2, None), (True, 1, None)}
 
 
+def test_few_texts_at_a_time_become_strings():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(1200)]})
+    parts = list(text_arrays.in_pieces([batch, batch.slice(0, 0)]))
+    assert [p.num_rows for p in parts] == [512, 512, 176]
+    assert [t for p in parts for t in p.column("text").to_pylist()] == batch.column("text").to_pylist()
+
+
 def test_fingerprints_compare_with_edited_and_next_text(spark):
     rows = {r.doc_id: r for r in signatures.compare_with_edits(documents(spark, ODD)).collect()}
     for i, text in enumerate(ODD):
