@@ -114,6 +114,27 @@ def summarise(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, n_shingles long, set_key long, weight long")
 
 
+def commonest(shared: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """About ``most`` shingles with the largest summed ``weight``, in ascending order, and these weights.
+
+    The weight that the last of them has is found from the number of shingles
+    of each weight, so only the chosen ones leave the executors.  Of those with
+    just that weight, a hash picks as many as there is room for.
+    """
+    total = stored(shared.groupBy("set_key").agg(F.sum("weight").alias("weight")), "shared-shingles")
+    sizes = total.groupBy("weight").count().orderBy(F.desc("weight")).toArrow()
+    weight, size = (sizes.column(name).to_numpy() for name in ("weight", "count"))
+    whole = int(np.searchsorted(np.cumsum(size), most, side="right"))
+    chosen = F.lit(True)
+    if whole < len(weight):
+        room = int((most - size[:whole].sum()) * (1 << 30) // size[whole])
+        chosen = (F.col("weight") > int(weight[whole])) | ((F.col("weight") == int(weight[whole])) & (F.pmod(F.xxhash64("set_key"), F.lit(1 << 30)) < room))
+    rows = total.where(chosen).toArrow()
+    value = rows.column("set_key").to_numpy().view(np.uint64)
+    order = np.argsort(value)
+    return value[order], rows.column("weight").to_numpy()[order]
+
+
 def prefixes(docs: DataFrame, common: np.ndarray, weight: np.ndarray) -> DataFrame:
     """``shingle``, ``set_key``, ``n`` and ``step`` for the prefix of every document's set.
 
@@ -236,8 +257,8 @@ def further_pairs(listed: DataFrame) -> DataFrame:
     met = stored(side(listed, "a").join(side(listed, "b"), "shingle").where(f"g_a < g_b and {CLOSE} and least(open_a, open_b) >= {NEEDED} and {once}")
                  .selectExpr("a", "b", f"{long} as long", f"{NEEDED} as needed").distinct(), "met-pairs")
     uncounted = met.where("long")
-    keys = uncounted.select(F.col("a").alias("set_key")).union(uncounted.select("b")).distinct()
-    whole = listed.select("set_key", "shingle").join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.collect_list("shingle").alias("prefix"))
+    # One row for each set, so that the joins below make no row for every shingle of a prefix.
+    whole = listed.groupBy("set_key").agg(F.collect_list("shingle").alias("prefix"))
     counted = (uncounted.join(whole.withColumnsRenamed({"set_key": "a", "prefix": "x"}), "a").join(whole.withColumnsRenamed({"set_key": "b", "prefix": "y"}), "b")
                .where("size(array_intersect(x, y)) >= needed"))
     return met.where("not long").select("a", "b").unionByName(counted.select("a", "b"))
@@ -267,11 +288,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     summary = stored(summarise(docs), "shingle-sets")
     rows = summary.where("n_shingles >= 0").select("doc_id", "n_shingles", "set_key")
-    common = (summary.where("n_shingles < 0").groupBy("set_key").agg(F.sum("weight").alias("weight"))
-              .orderBy(F.desc("weight"), "set_key").limit(COMMON_SHINGLES).toPandas())
-    value = common["set_key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(value)
-    postings = stored(shared_prefixes(prefixes(docs, value[order], common["weight"].to_numpy(np.int64)[order])), "shared-prefixes")
+    postings = stored(shared_prefixes(prefixes(docs, *commonest(summary.where("n_shingles < 0")))), "shared-prefixes")
     first = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:

@@ -46,10 +46,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return undirected(to_min.unionByName(self_to_min), "a", "b")
 
 
-def _digest(e: DataFrame) -> tuple:
-    """Number of edges and two sums of their hashes, whatever their order."""
-    hashes = [F.sum(F.xxhash64(F.lit(seed), "src", "dst").cast("decimal(20,0)")) for seed in (1, 2)]
-    return tuple(e.agg(F.count("*"), *hashes).first())
+def _all_stars(e: DataFrame) -> bool:
+    """Whether every component is a star around its smallest node.
+
+    That holds once each node with a smaller neighbour has no other one.
+    """
+    ends = e.groupBy("src").agg(F.min("dst").alias("m"), F.count("*").alias("n"))
+    return ends.where("m < src and n > 1").count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -58,14 +61,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = undirected(edges, src, dst).checkpoint()
-    before = _digest(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Both edge sets are distinct, so they are equal if their size and two sums of hashes are.
-        now = _digest(nxt)
-        e, before, changed = nxt, now, now != before
-        if not changed:
+        if _all_stars(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Each component is now a star around its smallest node.

@@ -149,6 +149,23 @@ def test_long_sets_do_not_meet_at_their_common_shingles(spark):
     assert {(r.shingle == 7, r.open, r.own) for r in listed.collect()} == {(False, 2, None), (True, 1, None)}
 
 
+def test_only_the_commonest_shingles_leave_the_executors(spark):
+    rows = [(k, 1 + k % 3) for k in range(3000)] + [(5000, 1)] * 9
+    shared = spark.createDataFrame(rows, "set_key long, weight long")
+    value, weight = near_duplicates.commonest(shared, 1500)
+    assert list(value) == sorted(value) and abs(len(value) - 1500) < 100
+    known = dict(zip(value.tolist(), weight.tolist(), strict=True))
+    assert known[5000] == 9 and all(known[k] == 3 for k in range(2, 3000, 3)) and 1 not in known.values()
+    assert len(near_duplicates.commonest(shared, 5000)[0]) == 3001 and len(near_duplicates.commonest(shared.limit(0))[0]) == 0
+
+
+def test_prefixes_of_long_sets_meet_their_pairs_as_one_row(spark, capsys):
+    rows = [(shingle, k, 1000, 1, k) for k in range(20) for shingle in (100 + k // 2, 7)]
+    listed = near_duplicates.with_prefix_lists(spark.createDataFrame(rows, "shingle long, set_key long, n long, step long, grp long"))
+    near_duplicates.further_pairs(listed).explain("simple")
+    assert "LeftSemi" not in capsys.readouterr().out
+
+
 def test_few_texts_at_a_time_become_strings():
     batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(1200)]})
     parts = list(text_arrays.in_pieces([batch, batch.slice(0, 0)]))
