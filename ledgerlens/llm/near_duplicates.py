@@ -269,7 +269,7 @@ def merged_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     if groups is None:
         return connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     ends = links.select(F.col("a").alias("set_key")).union(links.select("b")).distinct()
-    known = groups.unionByName(ends.join(groups, "set_key", "left_anti").withColumn("component", F.col("set_key")))
+    known = stored(groups.unionByName(ends.join(groups, "set_key", "left_anti").withColumn("component", F.col("set_key"))), "known-groups")
     tied = links
     for end in ("a", "b"):
         tied = tied.join(known.withColumnsRenamed({"set_key": end, "component": f"g_{end}"}), end)
@@ -318,7 +318,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         groups = stored(merged_groups(groups, linked(best, f"leader-{turn}")), f"groups-{turn}")
         grouped = regrouped(groups, turn)
-    groups = merged_groups(groups, linked(further_pairs(with_prefix_lists(grouped)), "further"))
+    groups = stored(merged_groups(groups, linked(further_pairs(with_prefix_lists(grouped)), "further")), "groups")
     named = rows.join(groups, "set_key", "left").withColumn("grp", F.coalesce("component", "set_key"))
     names = named.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least_id"))
     return named.join(names, "grp", "left").select(

@@ -22,28 +22,29 @@ from pyspark.sql import functions as F
 from ..sources.sinks import ensure_checkpoint_dir
 
 
-def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct edges in both directions, self-loops removed, as ``(src, dst)``."""
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def undirected(rows: DataFrame, *edges: tuple[str, str]) -> DataFrame:
+    """Distinct edges in both directions, self-loops removed, as ``(src, dst)``.
+
+    ``edges`` names the columns of ``rows`` that hold the ends of each edge.
+    ``rows`` stands in the plan once: a union of the directions would repeat
+    it, and all joins behind it, for every star of a round.
+    """
+    ends = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for pair in edges for a, b in (pair, pair[::-1])]
+    return rows.select(F.inline(F.array(*ends))).where("src <> dst").distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest node of ``u``'s neighbourhood."""
     m = e.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("m", "src"))
-    linked = (e.join(m, "src").where(F.col("dst") > F.col("src"))
-              .select(F.col("dst").alias("a"), F.col("m").alias("b")))
-    return undirected(linked, "a", "b")
+    # Broadcasts would pass the nodes through the driver, several times a round.
+    return undirected(e.join(m.hint("merge"), "src").where(F.col("dst") > F.col("src")), ("dst", "m"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them."""
     smaller = e.where(F.col("dst") < F.col("src"))
     m = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    to_min = smaller.join(m, "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
-    self_to_min = m.select(F.col("src").alias("a"), F.col("m").alias("b"))
-    return undirected(to_min.unionByName(self_to_min), "a", "b")
+    return undirected(smaller.join(m.hint("merge"), "src"), ("dst", "m"), ("src", "m"))
 
 
 def _all_stars(e: DataFrame) -> bool:
@@ -60,7 +61,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """``(node, component)`` for every node on an edge; the component is its smallest node."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = undirected(edges, src, dst).checkpoint()
+    e = undirected(edges, (src, dst)).checkpoint()
     for _ in range(max_rounds):
         if _all_stars(e):
             break

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.approx import approx_quantile, distinct_count
 from ledgerlens.operators import ranks
-from ledgerlens.operators.graph import connected_components, pagerank
+from ledgerlens.operators.graph import _large_star, _small_star, connected_components, pagerank, undirected
 
 
 def _union_find(edges):
@@ -40,6 +40,14 @@ def test_components_match_union_find_on_chains_stars_and_islands(spark):
     assert got == expected
 
 
+def test_a_round_of_components_has_a_small_plan_without_broadcasts(spark, capsys):
+    edges = undirected(spark.createDataFrame([(1, 2), (2, 3), (None, 3)], "a long, b long"), ("a", "b")).checkpoint()
+    _small_star(_large_star(edges)).explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert plan.count("Scan ExistingRDD") <= 4
+
+
 def test_pagerank_matches_power_iteration_with_dangling_nodes(spark):
     rng = random.Random(11)
     nodes = list(range(30))
